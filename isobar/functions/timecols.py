@@ -53,7 +53,7 @@ def yearless_key(ts) -> Column:
 def calendar_date(year, month, day) -> Column:
     """A date built from its parts; invalid parts give null."""
     text = F.format_string("%04d-%02d-%02d", as_col(year), as_col(month), as_col(day))
-    return F.try_to_date(text, F.lit("yyyy-MM-dd"))
+    return F.try_to_date(text, "yyyy-MM-dd")
 
 
 LOCAL_FIELDS = ["local_time", "date", "year", "month", "day", "hour", "minute", "frac_hour"]
