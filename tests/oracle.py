@@ -18,7 +18,9 @@ def duck(root: str, sql: str) -> pd.DataFrame:
     for path in glob.glob(os.path.join(root, "*.parquet")):
         name = os.path.basename(path)[: -len(".parquet")]
         con.execute(f"CREATE VIEW \"{name}\" AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).df()
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return pd.DataFrame(cur.fetchall(), columns=cols, dtype=object)
 
 
 def _norm(v):
@@ -52,15 +54,15 @@ def _close(a, b, rtol=1e-9, atol=1e-9):
 
 def rows(df: pd.DataFrame, cols) -> list[tuple]:
     out = []
-    for rec in df[cols].itertuples(index=False, name=None):
+    for rec in df[cols].astype(object).itertuples(index=False, name=None):
         out.append(tuple(_norm(v) for v in rec))
     return out
 
 
 def compare(spark_df, duck_df: pd.DataFrame, key, rtol=1e-9, atol=1e-9):
     """Same columns, same rows by key, values equal within tolerance."""
-    sp = spark_df.toPandas()
     cols = list(spark_df.columns)
+    sp = pd.DataFrame([tuple(r) for r in spark_df.collect()], columns=cols, dtype=object)
     assert list(duck_df.columns) == cols, (list(duck_df.columns), cols)
     key_idx = [cols.index(k) for k in key]
 
