@@ -41,17 +41,31 @@ def checkpoint_root(spark: SparkSession) -> str:
     storage; a machine-local folder would not survive a lost executor.
     """
     sc = spark.sparkContext
+    conf = sc.getConf().get("spark.checkpoint.dir", None)
+    if not conf:
+        try:
+            conf = spark.conf.get("spark.checkpoint.dir")
+        except Exception:
+            conf = None
     current = sc.getCheckpointDir()
+    if conf:
+        if not current:
+            sc.setCheckpointDir(conf)
+        return conf.rstrip("/")
     if current:
         return current.rstrip("/")
-    conf = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get(
-        "spark.checkpoint.dir", None
-    )
-    path = conf or tempfile.mkdtemp(prefix="isobar-ckpt-")
+    path = tempfile.mkdtemp(prefix="isobar-ckpt-")
     sc.setCheckpointDir(path)
-    # setCheckpointDir adds a per-application subfolder; keep our own files
-    # beside it under the configured root.
-    return path.rstrip("/")
+    return path
+
+
+def local_path(uri: str) -> str:
+    """A ``file:`` URI as a plain path, for code that writes with Python I/O."""
+    if uri.startswith("file://"):
+        return uri[len("file://") :]
+    if uri.startswith("file:"):
+        return uri[len("file:") :]
+    return uri
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
