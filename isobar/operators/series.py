@@ -105,6 +105,20 @@ def with_row_offsets(
     return h.withColumns(exprs).where("_own").drop("_pb", "_own")
 
 
+def prefix_sums(df: DataFrame, cols: Sequence[str], keys: Sequence[str] = KEYS, pos: str = "position", block: int = POSITION_BLOCK) -> DataFrame:
+    """Running sums of ``cols`` by position, computed per position block plus carried block totals."""
+    keys = list(keys)
+    b = df.withColumn("_pb", F.floor((F.col(pos) - 1) / F.lit(block)).cast("long"))
+    totals = b.groupBy(*keys, "_pb").agg(*[F.sum(c).alias(f"_t_{c}") for c in cols])
+    before = Window.partitionBy(*keys).orderBy("_pb").rowsBetween(Window.unboundedPreceding, -1)
+    carry = totals.select(*keys, "_pb", *[F.coalesce(F.sum(f"_t_{c}").over(before), F.lit(0.0)).alias(f"_c_{c}") for c in cols])
+    run = Window.partitionBy(*keys, "_pb").orderBy(pos).rowsBetween(Window.unboundedPreceding, 0)
+    j = b.join(carry, [*keys, "_pb"])
+    return j.withColumns({f"cum_{c}": F.col(f"_c_{c}") + F.sum(c).over(run) for c in cols}).drop(
+        "_pb", *[f"_c_{c}" for c in cols]
+    )
+
+
 def lag_columns(df: DataFrame, col: str, lags: Sequence[int], keys: Sequence[str] = KEYS, prefix: str | None = None):
     prefix = prefix or f"{col}_l"
     return with_row_offsets(df, {f"{prefix}{k}": (col, k) for k in lags}, keys)
@@ -260,3 +274,41 @@ def chronological_split(df: DataFrame, train: float = 0.98) -> DataFrame:
     """Label the first floor(train * n) positions 'train' and the rest 'test'."""
     cut = F.floor(F.lit(train) * F.col("n"))
     return df.withColumn("part", F.when(F.col("position") <= cut, "train").otherwise("test"))
+
+
+def smooth_daily(days: DataFrame, k: int = 5, keys: Sequence[str] = KEYS, value: str = "temp_mean") -> DataFrame:
+    """Recursive smoothing of a daily series, lagged so a day never sees itself.
+
+    With daily values x[0..n-1] in date order: m[0] = mean(x[0..k-1]),
+    m[i] = ((k-1) m[i-1] + x[i+k-1]) / k, and day j gets m[j-k] (null for
+    j < k). The recursion runs per station over its day table, one row per
+    day, so the group is bounded by the length of the record.
+    """
+    import pandas as pd
+
+    keys = list(keys)
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("date")
+        x = pdf[value].to_numpy(dtype=float)
+        out = [None] * len(x)
+        if len(x) >= k:
+            m = float(x[:k].mean())
+            for j in range(k, len(x)):
+                out[j] = m
+                m = ((k - 1) * m + x[j]) / k
+        res = pdf[keys + ["date"]].copy()
+        res[value] = x
+        res["smoothed"] = pd.array(out, dtype="Float64")
+        return res
+
+    schema = ", ".join([f"{c} long" for c in keys] + ["date date", f"{value} double", "smoothed double"])
+    return days.select(*keys, "date", value).groupBy(*keys).applyInPandas(run, schema)
+
+
+def moving_average(days: DataFrame, k: int = 5, keys: Sequence[str] = KEYS, value: str = "temp_mean") -> DataFrame:
+    """Plain mean of the previous k values of a daily series; null until k exist."""
+    w = Window.partitionBy(*keys).orderBy("date").rowsBetween(-k, -1)
+    return days.select(
+        *keys, "date", value, F.when(F.count(value).over(w) == k, F.avg(value).over(w)).alias("moving_avg")
+    )

@@ -302,3 +302,11 @@ def calendar_slice(spark: SparkSession, root: str, year: int = 2020, month: int
 
 CALENDAR_SLICE_SQL = LOCAL_OBSERVATIONS_PREFIX + """
 SELECT source_file, line_no, station_id, epoch, temp, year, month, day FROM lo WHERE year = 2020 AND month = 1"""
+
+
+def daily_mean_interval(spark: SparkSession, root: str, level: float = 0.95, draws: int = 1000, seed: int = 0) -> DataFrame:
+    """Daily mean humidity per station with a bootstrap confidence band."""
+    from isobar.operators.bootstrap import daily_mean_interval as band
+
+    lr = local_readings(spark, root, measures=("humidity_pct",), fields=["date"])
+    return band(lr, "humidity_pct", level, draws, seed)

@@ -7,7 +7,6 @@ a temperature; positions and lags count its rows.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -302,12 +301,7 @@ def moving_average_daily(spark: SparkSession, root: str, k: int = 5) -> DataFram
     The day table has one row per station-day, so this window is bounded by
     the length of the record, not by the reading rate.
     """
-    d = _daily_means(spark, root)
-    w = Window.partitionBy("station_id").orderBy("date").rowsBetween(-k, -1)
-    return d.select(
-        "station_id", "date", "temp_mean",
-        F.when(F.count("temp_mean").over(w) == k, F.avg("temp_mean").over(w)).alias("moving_avg"),
-    )
+    return sr.moving_average(_daily_means(spark, root), k)
 
 
 def smooth_daily(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
@@ -318,24 +312,7 @@ def smooth_daily(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     with weight 1/k seeded by a plain mean; day j gets m[j-k]. The
     recursion runs per station over its day table (one row per day).
     """
-    d = _daily_means(spark, root)
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("date")
-        x = pdf["temp_mean"].to_numpy(dtype=float)
-        out = [None] * len(x)
-        if len(x) >= k:
-            m = float(x[:k].mean())
-            for j in range(k, len(x)):
-                out[j] = m
-                m = ((k - 1) * m + x[j]) / k
-        return pd.DataFrame(
-            {"station_id": pdf["station_id"], "date": pdf["date"], "temp_mean": x, "smoothed": pd.array(out, dtype="Float64")}
-        )
-
-    return d.groupBy("station_id").applyInPandas(
-        run, "station_id long, date date, temp_mean double, smoothed double"
-    )
+    return sr.smooth_daily(_daily_means(spark, root), k)
 
 
 def minmax_scale(spark: SparkSession, root: str, train: float = 0.98) -> DataFrame:
