@@ -72,3 +72,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder name under the checkpoint root."""
     root = checkpoint_root(spark)
     return os.path.join(root, f"{name}-{os.urandom(6).hex()}")
+
+
+def materialize(df):
+    """Cut lineage: write ``df`` to the shared checkpoint folder and read it back.
+
+    Used where a long plan feeds several consumers, so the plan runs once
+    and a lost executor re-reads the checkpoint instead of recomputing.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
