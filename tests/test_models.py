@@ -99,3 +99,37 @@ def test_shapiro_wilk_behaviour(spark, dist, expect_reject):
     r = st.shapiro_wilk(st.value_ranks(df)).first()
     assert 0 < r.w <= 1
     assert (r.p < 0.01) == expect_reject
+
+
+def test_mackinnon_p_value_point():
+    from isobar.operators.adf import mackinnon_p
+
+    assert abs(mackinnon_p(-3.514) - 0.0076) < 5e-4
+
+
+def test_adf_matches_brute_force(spark):
+    from isobar.operators.adf import adf_test
+
+    rng = np.random.default_rng(11)
+    n = 900
+    y = np.zeros(n)
+    for t in range(1, n):
+        y[t] = 0.9 * y[t - 1] + rng.normal()
+    out = adf_test(_series(spark, y), max_lag=12).where("slice = 'all'").first()
+    m = n
+    lag_max = int(min(np.ceil(12 * (m / 100) ** 0.25), m // 2 - 2, 12))
+    dy = np.diff(y)
+    rows = range(lag_max + 1, m)  # 0-based positions t with all lags inside
+    best = None
+    for p in range(lag_max + 1):
+        X = np.array([[1.0, y[t - 1], *[dy[t - 1 - k] for k in range(1, p + 1)]] for t in rows])
+        Y = np.array([dy[t - 1] for t in rows])
+        beta, *_ = np.linalg.lstsq(X, Y, rcond=None)
+        ssr = float(((Y - X @ beta) ** 2).sum())
+        nobs = len(Y)
+        aic = nobs * (np.log(2 * np.pi) + np.log(ssr / nobs) + 1) + 2 * X.shape[1]
+        if best is None or aic < best[0]:
+            se = np.sqrt(ssr / (nobs - X.shape[1]) * np.linalg.inv(X.T @ X)[1, 1])
+            best = (aic, p, beta[1] / se)
+    assert out.lag == best[1]
+    assert abs(out.adf_stat - best[2]) < 1e-8
