@@ -15,6 +15,7 @@ from isobar.operators import climate as cl
 from isobar.operators import evaluate as ev
 from isobar.operators import series as sr
 from isobar.operators.zones import attach_zone
+from isobar.session import materialize
 from isobar.plans.common import LOCAL_READINGS_PREFIX, local_readings, lookup, readings, readings_cte, series
 
 TEMPS = ("temp", "temp_min", "temp_max")
@@ -109,7 +110,7 @@ INTERPOLATE_TIME_SQL = SERIES_PREFIX + "\n" + _interp_sql("epoch", "readings")
 
 
 def _with_slots(spark, root, step=1_800, min_gap=sr.DAY):
-    obs = _all_readings(spark, root)
+    obs = materialize(_all_readings(spark, root))
     slots = sr.missing_slots(obs.select("station_id", "epoch"), step, min_gap).select("station_id", "epoch")
     return obs.withColumn("fill_source", F.lit("observed")).unionByName(
         slots.withColumn("fill_source", F.lit("slot")), allowMissingColumns=True
