@@ -312,3 +312,12 @@ def moving_average(days: DataFrame, k: int = 5, keys: Sequence[str] = KEYS, valu
     return days.select(
         *keys, "date", value, F.when(F.count(value).over(w) == k, F.avg(value).over(w)).alias("moving_avg")
     )
+
+
+def align_series(frames: dict[str, DataFrame], on: Sequence[str], value: str = "temp") -> DataFrame:
+    """Outer-align several series on shared index columns, one value column per frame."""
+    out = None
+    for name, df in frames.items():
+        part = df.select(*on, F.col(value).alias(name))
+        out = part if out is None else out.join(part, list(on), "full")
+    return out

@@ -50,7 +50,7 @@ def series(spark: SparkSession, root: str, value: str = "temp") -> DataFrame:
     return r.where(r[value].isNotNull()).select("station_id", "epoch", value)
 
 
-# DuckDB building blocks for the reference SQL of the jobs. ``readings`` is
+# DuckDB building blocks for the expected-result SQL of the jobs. ``readings`` is
 # the first row per (station_id, epoch) with NaN measures as null;
 # ``local_readings`` adds label, zone and the local calendar.
 def readings_cte(nan_cols=("temp", "humidity_pct")) -> str:

@@ -1,4 +1,4 @@
-"""Run a job in Spark and its reference SQL in DuckDB, and compare."""
+"""Run a job in Spark and its expected-result SQL in DuckDB, and compare."""
 
 from __future__ import annotations
 
