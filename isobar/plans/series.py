@@ -388,3 +388,38 @@ d AS (SELECT station_id, date, avg(temp) AS temp_mean FROM lr GROUP BY station_i
 SELECT station_id, date, temp_mean,
        CASE WHEN count(*) OVER w = 5 THEN avg(temp_mean) OVER w END AS moving_avg
 FROM d WINDOW w AS (PARTITION BY station_id ORDER BY date ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING)"""
+
+
+_CLIMATOLOGY_FILL_CTE = MISSING_SLOTS_SQL.replace(
+    "SELECT station_id, a + k * 1800 AS epoch, p AS gap_start, t AS gap_end FROM k",
+    """,
+zone_of AS (SELECT DISTINCT station AS label, zone FROM station_zones),
+station_lookup AS (
+  SELECT alias AS text, station AS label FROM station_aliases
+  UNION ALL SELECT label, label FROM zone_of WHERE label NOT IN (SELECT alias FROM station_aliases)),
+sz AS (SELECT r.station_id, min(z.zone) AS zone FROM readings r
+       LEFT JOIN station_lookup l ON r.station = l.text
+       JOIN zone_of z ON z.label = coalesce(l.label, r.station) GROUP BY r.station_id),
+u AS (SELECT station_id, epoch, 'observed' AS src, temp, temp_min, temp_max FROM readings
+      UNION ALL SELECT station_id, a + k * 1800, 'slot', NULL, NULL, NULL FROM k),
+ul AS (SELECT u.*, timezone(sz.zone, to_timestamp(epoch)) AS lt FROM u JOIN sz USING (station_id)),
+ul2 AS (SELECT *, month(lt) AS mo, day(lt) AS dy, hour(lt) AS hr, CAST(lt AS DATE) AS date, year(lt)::INT AS year FROM ul),
+don AS (SELECT station_id, mo, dy, hr, avg(temp) AS dm, min(temp) AS dmin, max(temp) AS dmax
+        FROM ul2 WHERE src = 'observed' AND temp IS NOT NULL GROUP BY ALL),
+f AS (SELECT ul2.station_id, epoch, date, year,
+             CASE WHEN src = 'slot' AND dm IS NOT NULL THEN 'climatology' WHEN src = 'slot' THEN 'interpolated' ELSE src END AS fill_source,
+             CASE WHEN src = 'slot' THEN dm ELSE temp END AS temp,
+             CASE WHEN src = 'slot' THEN dmin ELSE temp_min END AS temp_min,
+             CASE WHEN src = 'slot' THEN dmax ELSE temp_max END AS temp_max
+      FROM ul2 LEFT JOIN don USING (station_id, mo, dy, hr))""",
+)
+
+FILL_OUTAGES_CLIMATOLOGY_SQL = _CLIMATOLOGY_FILL_CTE + """,
+p AS (SELECT *, row_number() OVER (PARTITION BY station_id ORDER BY epoch) AS i FROM f)
+SELECT station_id, epoch, fill_source, temp, temp_min, temp_max FROM (""" + _interp_sql("i", "p").replace(
+    "SELECT station_id, epoch,", "SELECT station_id, epoch, fill_source,"
+) + ")"
+
+FILL_COVERAGE_SQL = _CLIMATOLOGY_FILL_CTE + """
+SELECT station_id, year, count(DISTINCT date) FILTER (WHERE fill_source = 'observed') AS days_before,
+       count(DISTINCT date) AS days_after FROM f GROUP BY station_id, year"""
