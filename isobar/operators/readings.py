@@ -110,3 +110,11 @@ def project_columns(df: DataFrame, keep=None, drop=(), rename=None) -> DataFrame
 
 def typed_null(dtype: T.DataType) -> Column:
     return F.lit(None).cast(dtype)
+
+
+def union_archives(frames: Sequence[DataFrame]) -> DataFrame:
+    """UNION ALL by column name; columns missing from a frame become null."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
