@@ -107,25 +107,31 @@ def adf_test(series_pos: DataFrame, value: str = "temp", max_lag: int = 24, keys
     K = len(vec)
     vcols = [f"v{i}" for i in range(K)]
     group = [*keys, "kind", "sid", "m", "slice_start", "_lag"]
-    part_schema = ", ".join([f"{k} long" for k in keys] + ["kind string", "sid long", "m long", "slice_start long", "_lag int", "idx int", "val double"])
+    part_schema = ", ".join(
+        [f"{k} long" for k in keys] + ["kind string", "sid long", "m long", "slice_start long", "_lag int", "g array<double>"]
+    )
 
     def partial(batches):
+        # One partial Gram matrix per slice present in the batch: outer
+        # products of the rows, summed per slice with reduceat.
         for pdf in batches:
             if pdf.empty:
                 continue
-            outs = []
-            for key, g in pdf.groupby(group, sort=False):
-                V = g[vcols].to_numpy(dtype=float)
-                G = (V.T @ V).reshape(-1)
-                out = pd.DataFrame({"idx": np.arange(K * K, dtype=np.int32), "val": G})
-                for name, v in zip(group, key):
-                    out[name] = v
-                outs.append(out)
-            yield pd.concat(outs)[group + ["idx", "val"]]
+            codes = pdf.groupby(group, sort=False).ngroup().to_numpy()
+            order = np.argsort(codes, kind="stable")
+            V = pdf[vcols].to_numpy(dtype=float)[order]
+            cs = codes[order]
+            starts = np.flatnonzero(np.r_[True, cs[1:] != cs[:-1]])
+            G = np.add.reduceat(np.einsum("ni,nj->nij", V, V).reshape(len(V), -1), starts, axis=0)
+            out = pdf.iloc[order[starts]][group].reset_index(drop=True)
+            out["g"] = list(G)
+            yield out
 
     parts = x.mapInPandas(partial, part_schema)
-    gram = parts.groupBy(*group, "idx").agg(F.sum("val").alias("val"))
-    packed = gram.groupBy(*group).agg(F.array_sort(F.collect_list(F.struct("idx", "val"))).alias("g"))
+    zero = F.array_repeat(F.lit(0.0), K * K)
+    packed = parts.groupBy(*group).agg(
+        F.aggregate(F.collect_list("g"), zero, lambda acc, v: F.zip_with(acc, v, lambda a, b: a + b)).alias("g")
+    )
     out_schema = ", ".join(
         [f"{k} long" for k in keys]
         + ["slice string", "slice_id long", "slice_start long", "n long", "n_used long", "lag int", "adf_stat double",
@@ -136,7 +142,7 @@ def adf_test(series_pos: DataFrame, value: str = "temp", max_lag: int = 24, keys
         for pdf in batches:
             rows = []
             for i in range(len(pdf)):
-                G = np.array([e["val"] for e in pdf["g"].iloc[i]]).reshape(K, K)
+                G = np.asarray(pdf["g"].iloc[i], dtype=float).reshape(K, K)
                 lag_max = int(pdf["_lag"].iloc[i])
                 nobs = G[1, 1]
                 best = None
