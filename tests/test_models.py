@@ -133,3 +133,42 @@ def test_adf_matches_brute_force(spark):
             best = (aic, p, beta[1] / se)
     assert out.lag == best[1]
     assert abs(out.adf_stat - best[2]) < 1e-8
+
+
+def test_shapiro_wilk_textbook_example(spark):
+    # Weights of eleven men from the original paper's worked example.
+    x = [148, 154, 158, 160, 161, 162, 166, 170, 182, 195, 236]
+    df = spark.createDataFrame([(1, float(v)) for v in x], "station_id long, temp double")
+    r = st.shapiro_wilk(st.value_ranks(df)).first()
+    assert abs(r.w - 0.7888) < 5e-4
+    assert abs(r.p - 0.0067) < 5e-4
+
+
+def test_qq_and_probability_fit_match_brute_force(spark):
+    from statistics import NormalDist
+
+    rng = np.random.default_rng(3)
+    x = np.round(rng.normal(10, 4, 400), 1)  # ties on purpose
+    df = spark.createDataFrame([(1, float(v)) for v in x], "station_id long, temp double")
+    ranks = st.value_ranks(df)
+    nd = NormalDist()
+    xs = np.sort(x)
+    n = len(xs)
+    qq = sorted((r.i, r.value, r.theoretical) for r in st.qq_points(ranks).collect())
+    assert [v for _, v, _ in qq] == list(xs)
+    assert max(abs(t - nd.inv_cdf(i / (n + 1))) for i, _, t in qq) < 1e-9
+    m = np.array([(i - 0.3175) / (n + 0.365) for i in range(1, n + 1)])
+    m[-1] = 0.5 ** (1 / n)
+    m[0] = 1 - m[-1]
+    q = np.array([nd.inv_cdf(v) for v in m])
+    slope, intercept = np.polyfit(q, xs, 1)
+    r = st.probability_fit(ranks).first()
+    assert abs(r.slope - slope) < 1e-9 and abs(r.intercept - intercept) < 1e-9
+    assert abs(r.r - np.corrcoef(q, xs)[0, 1]) < 1e-12
+
+
+def test_shapiro_wilk_short_and_constant_series(spark):
+    rows = [(1, 5.0), (1, 6.0), (2, 3.0), (2, 3.0), (2, 3.0), (2, 3.0)]
+    df = spark.createDataFrame(rows, "station_id long, temp double")
+    out = {r.station_id: (r.n, r.w, r.p) for r in st.shapiro_wilk(st.value_ranks(df)).collect()}
+    assert out == {1: (2, None, None), 2: (4, None, None)}
