@@ -172,3 +172,14 @@ def test_shapiro_wilk_short_and_constant_series(spark):
     df = spark.createDataFrame(rows, "station_id long, temp double")
     out = {r.station_id: (r.n, r.w, r.p) for r in st.shapiro_wilk(st.value_ranks(df)).collect()}
     assert out == {1: (2, None, None), 2: (4, None, None)}
+
+
+def test_distributed_lambda_matches_local_fit(spark):
+    rng = np.random.default_rng(9)
+    x = rng.gamma(2.0, 3.0, 3_000) - 2  # full precision: every value distinct
+    df = spark.createDataFrame([(1, float(v)) for v in x] + [(2, 4.0)] * 5, "station_id long, temp double")
+    got = {r.station_id: r["lambda"] for r in st.yeo_johnson_lambda(st.value_ranks(df)).collect()}
+    vals, counts = np.unique(x, return_counts=True)
+    want = st.fit_yeo_johnson_lambda(vals, counts.astype(float))
+    assert abs(got[1] - want) < 1e-6
+    assert got[2] is None
