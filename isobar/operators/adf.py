@@ -139,40 +139,62 @@ def adf_test(series_pos: DataFrame, value: str = "temp", max_lag: int = 24, keys
     )
 
     def solve(batches):
+        # All slices of a batch at once: for each lag order p, the normal
+        # equations of every slice allowing p are solved as one stack.
         for pdf in batches:
-            rows = []
-            for i in range(len(pdf)):
-                G = np.asarray(pdf["g"].iloc[i], dtype=float).reshape(K, K)
-                lag_max = int(pdf["_lag"].iloc[i])
-                nobs = G[1, 1]
-                best = None
-                for p in range(lag_max + 1):
-                    cols = [1, 2] + list(range(3, 3 + p))
-                    X = G[np.ix_(cols, cols)]
-                    xy = G[cols, 0]
-                    try:
-                        beta = np.linalg.solve(X, xy)
-                    except np.linalg.LinAlgError:
-                        continue
-                    ssr = G[0, 0] - 2 * beta @ xy + beta @ X @ beta
-                    if ssr <= 0 or nobs <= len(cols):
-                        continue
-                    aic = nobs * (math.log(2 * math.pi) + math.log(ssr / nobs) + 1) + 2 * len(cols)
-                    if best is None or aic < best[0]:
-                        sigma2 = ssr / (nobs - len(cols))
-                        inv = np.linalg.inv(X)
-                        tau = beta[1] / math.sqrt(sigma2 * inv[1, 1]) if inv[1, 1] > 0 else float("nan")
-                        best = (aic, p, tau)
-                if best is None:
+            if pdf.empty:
+                continue
+            G = np.stack([np.asarray(g, dtype=float).reshape(K, K) for g in pdf["g"]])
+            lag_max = pdf["_lag"].to_numpy(dtype=int)
+            nobs = G[:, 1, 1]
+            B = len(pdf)
+            best_aic = np.full(B, np.inf)
+            best_p = np.full(B, -1)
+            best_tau = np.full(B, np.nan)
+            for p in range(int(lag_max.max()) + 1):
+                idx = np.flatnonzero(lag_max >= p)
+                cols = [1, 2] + list(range(3, 3 + p))
+                k = len(cols)
+                X = G[np.ix_(idx, cols, cols)]
+                xy = G[idx][:, cols, 0]
+                ok = (np.abs(np.linalg.det(X)) > 0) & (nobs[idx] > k)
+                if not ok.any():
                     continue
-                aic, p, tau = best
-                crit = critical_values(int(nobs))
-                row = {k: int(pdf[k].iloc[i]) for k in keys}
-                row.update(slice=pdf["kind"].iloc[i], slice_id=int(pdf["sid"].iloc[i]),
-                           slice_start=int(pdf["slice_start"].iloc[i]), n=int(pdf["m"].iloc[i]), n_used=int(nobs),
-                           lag=p, adf_stat=float(tau), p_value=mackinnon_p(tau), aic=float(aic), **crit)
-                rows.append(row)
-            if rows:
-                yield pd.DataFrame(rows)[[c.split()[0] for c in out_schema.split(", ")]]
+                idx, X, xy = idx[ok], X[ok], xy[ok]
+                beta = np.linalg.solve(X, xy[..., None])[..., 0]
+                ssr = G[idx, 0, 0] - 2 * np.einsum("bi,bi->b", beta, xy) + np.einsum("bi,bij,bj->b", beta, X, beta)
+                n_ = nobs[idx]
+                good = ssr > 0
+                aic = np.full(len(idx), np.inf)
+                aic[good] = n_[good] * (math.log(2 * math.pi) + np.log(ssr[good] / n_[good]) + 1) + 2 * k
+                better = aic < best_aic[idx]
+                if not better.any():
+                    continue
+                inv11 = np.linalg.inv(X[better])[:, 1, 1]
+                sigma2 = ssr[better] / (n_[better] - k)
+                with np.errstate(invalid="ignore", divide="ignore"):
+                    tau = beta[better, 1] / np.sqrt(sigma2 * inv11)
+                sel = idx[better]
+                best_aic[sel] = aic[better]
+                best_p[sel] = p
+                best_tau[sel] = tau
+            keep = best_p >= 0
+            if not keep.any():
+                continue
+            out = pdf.loc[keep, keys].copy().reset_index(drop=True)
+            out["slice"] = pdf.loc[keep, "kind"].to_numpy()
+            out["slice_id"] = pdf.loc[keep, "sid"].to_numpy()
+            out["slice_start"] = pdf.loc[keep, "slice_start"].to_numpy()
+            out["n"] = pdf.loc[keep, "m"].to_numpy()
+            n_used = nobs[keep].astype(int)
+            out["n_used"] = n_used
+            out["lag"] = best_p[keep].astype(np.int32)
+            out["adf_stat"] = best_tau[keep]
+            out["p_value"] = [mackinnon_p(t) for t in best_tau[keep]]
+            crit = [critical_values(int(v)) for v in n_used]
+            for name in ("crit_1", "crit_5", "crit_10"):
+                out[name] = [c[name] for c in crit]
+            out["aic"] = best_aic[keep]
+            yield out[[c.split()[0] for c in out_schema.split(", ")]]
 
     return packed.mapInPandas(solve, out_schema)
