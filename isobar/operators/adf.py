@@ -24,6 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isobar.functions.timecols import utc_wallclock
+from isobar.operators.joins import bounded_broadcast
+from isobar.operators.partials import sum_arrays
 from isobar.operators.series import with_row_offsets
 
 KEYS = ("station_id",)
@@ -41,6 +43,8 @@ CRIT = {
 }
 
 SLICES = ("all", "year", "month", "13day", "day")
+# Slices a task holds before it emits its partial Gram matrices.
+FLUSH_SLICES = 4096
 
 
 def _normal_cdf(x: float) -> float:
@@ -89,18 +93,25 @@ def adf_test(series_pos: DataFrame, value: str = "temp", max_lag: int = 24, keys
         return F.col(value) if k == 0 else F.col(f"_y{k}")
 
     d = d.withColumns({f"_d{k}": y(k) - y(k + 1) for k in range(0, L + 1)})
-    starts = series_pos.groupBy(*keys).agg(F.min("epoch").alias("_a"))
-    d = d.join(starts, keys)
+    # Per-station series start (13-day slices count from it) and per-slice
+    # bounds come from the narrow positioned series; both are small tables
+    # joined by a checked broadcast, so the wide lagged rows never shuffle.
+    starts = bounded_broadcast(series_pos.groupBy(*keys).agg(F.min("epoch").alias("_a")))
     ids = slice_ids()
     ids["13day"] = F.floor((F.col("epoch") - F.col("_a")) / F.lit(13 * 86_400)).cast("long")
     kinds = F.array(*[F.struct(F.lit(k).alias("kind"), v.alias("sid")) for k, v in ids.items()])
-    x = d.withColumn("_s", F.explode(kinds)).select("*", "_s.kind", "_s.sid").drop("_s")
-    bounds = x.groupBy(*keys, "kind", "sid").agg(F.min("position").alias("_p0"), F.count("*").alias("m"), F.min("epoch").alias("slice_start"))
-    x = x.join(bounds, [*keys, "kind", "sid"])
+
+    def sliced(df: DataFrame) -> DataFrame:
+        return df.join(starts, keys).withColumn("_s", F.explode(kinds)).select("*", "_s.kind", "_s.sid").drop("_s", "_a")
+
+    bounds = sliced(series_pos.select(*keys, "epoch", "position")).groupBy(*keys, "kind", "sid").agg(
+        F.min("position").alias("_p0"), F.count("*").alias("m"), F.min("epoch").alias("slice_start")
+    )
     # Common sample of a slice: rows whose lags up to the slice's maximum lag
     # stay inside the slice.
     rule = F.least(F.least(F.ceil(12.0 * F.pow(F.col("m") / 100.0, 0.25)), F.floor(F.col("m") / 2) - 2), F.lit(L))
-    x = x.withColumn("_lag", rule.cast("int")).where(F.col("_lag") >= 0)
+    bounds = bounded_broadcast(bounds.withColumn("_lag", rule.cast("int")).where(F.col("_lag") >= 0))
+    x = sliced(d).join(bounds, [*keys, "kind", "sid"])
     x = x.where(F.col("position") - F.col("_p0") >= F.col("_lag") + 1)
     vec = [F.col("_d0"), F.lit(1.0), F.col("_y1")] + [F.col(f"_d{k}") for k in range(1, L + 1)]
     x = x.select(*keys, "kind", "sid", "m", "slice_start", "_lag", *[F.coalesce(v, F.lit(0.0)).alias(f"v{i}") for i, v in enumerate(vec)])
@@ -111,9 +122,16 @@ def adf_test(series_pos: DataFrame, value: str = "temp", max_lag: int = 24, keys
         [f"{k} long" for k in keys] + ["kind string", "sid long", "m long", "slice_start long", "_lag int", "g array<double>"]
     )
 
+    def flush(acc: dict) -> pd.DataFrame:
+        out = pd.DataFrame(list(acc), columns=group)
+        out["g"] = [g.ravel() for g in acc.values()]
+        return out
+
     def partial(batches):
-        # One partial Gram matrix per slice present in the batch: outer
-        # products of the rows, summed per slice with reduceat.
+        # One partial Gram matrix per slice per task: each batch's rows are
+        # grouped by slice and multiplied out (V'V per slice), and slices
+        # met again in later batches of the task are added in place.
+        acc: dict = {}
         for pdf in batches:
             if pdf.empty:
                 continue
@@ -121,17 +139,22 @@ def adf_test(series_pos: DataFrame, value: str = "temp", max_lag: int = 24, keys
             order = np.argsort(codes, kind="stable")
             V = pdf[vcols].to_numpy(dtype=float)[order]
             cs = codes[order]
-            starts = np.flatnonzero(np.r_[True, cs[1:] != cs[:-1]])
-            G = np.add.reduceat(np.einsum("ni,nj->nij", V, V).reshape(len(V), -1), starts, axis=0)
-            out = pdf.iloc[order[starts]][group].reset_index(drop=True)
-            out["g"] = list(G)
-            yield out
-
-    parts = x.mapInPandas(partial, part_schema)
-    zero = F.array_repeat(F.lit(0.0), K * K)
-    packed = parts.groupBy(*group).agg(
-        F.aggregate(F.collect_list("g"), zero, lambda acc, v: F.zip_with(acc, v, lambda a, b: a + b)).alias("g")
-    )
+            starts_at = np.flatnonzero(np.r_[True, cs[1:] != cs[:-1]])
+            ends_at = np.r_[starts_at[1:], len(cs)]
+            heads = pdf.iloc[order[starts_at]][group].itertuples(index=False, name=None)
+            for key, a, b in zip(heads, starts_at, ends_at):
+                g = V[a:b].T @ V[a:b]
+                if key in acc:
+                    acc[key] += g
+                else:
+                    acc[key] = g
+            if len(acc) >= FLUSH_SLICES:
+                yield flush(acc)
+                acc = {}
+        if acc:
+            yield flush(acc)
+
+    packed = sum_arrays(x.mapInPandas(partial, part_schema), group, ["g"])
     out_schema = ", ".join(
         [f"{k} long" for k in keys]
         + ["slice string", "slice_id long", "slice_start long", "n long", "n_used long", "lag int", "adf_stat double",
