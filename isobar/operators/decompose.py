@@ -11,8 +11,10 @@ deseasonalised series; the residual is what remains, so the components
 always add back to the input.
 
 Moving averages are differences of blocked prefix sums read through halo
-rows, and phase means are grouped aggregates, so no step holds a whole
-station in one task. Each period's result is checkpointed to cut lineage.
+rows, and phase means are grouped aggregates joined back by a checked
+broadcast, so no step holds a whole station in one task. The positioned
+series, each phase table and each period's result are checkpointed to cut
+lineage.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from isobar.operators import series as sr
+from isobar.operators.joins import bounded_broadcast
 
 KEYS = ("station_id",)
 
@@ -32,7 +35,7 @@ def regular_series(readings: DataFrame, value: str = "temp", step: int = 1_800,
     keys = list(keys)
     grid = sr.time_grid(readings.select(*keys, "epoch"), step, keys)
     extra = grid.where(~F.col("observed")).select(*keys, "epoch", F.lit(None).cast("double").alias(value), F.lit(True).alias("_on"))
-    starts = sr.series_starts(readings, keys).select(*keys, "first_epoch")
+    starts = bounded_broadcast(sr.series_starts(readings, keys).select(*keys, "first_epoch"))
     obs = readings.join(starts, keys).select(
         *keys, "epoch", value, (((F.col("epoch") - F.col("first_epoch")) % step) == 0).alias("_on")
     )
@@ -43,16 +46,14 @@ def regular_series(readings: DataFrame, value: str = "temp", step: int = 1_800,
 def centred_mean(df: DataFrame, col: str, half: int, keys: Sequence[str] = KEYS) -> DataFrame:
     """Mean of ``col`` over positions [i - half, i + half] clipped to the series, as ``_ma``."""
     keys = list(keys)
-    cum = sr.prefix_sums(df, [col], keys)
-    look = sr.with_row_offsets(cum, {"_right": (f"cum_{col}", -half), "_left": (f"cum_{col}", half + 1)}, keys)
-    totals = df.groupBy(*keys).agg(F.sum(col).alias("_total"))
-    j = look.join(totals, keys)
+    cum = sr.prefix_sums(df, [col], keys, totals=True)
+    j = sr.with_row_offsets(cum, {"_right": (f"cum_{col}", -half), "_left": (f"cum_{col}", half + 1)}, keys)
     hi = F.least(F.col("n"), F.col("position") + half)
     lo = F.greatest(F.lit(1), F.col("position") - half)
-    right = F.coalesce(F.col("_right"), F.col("_total"))
+    right = F.coalesce(F.col("_right"), F.col(f"tot_{col}"))
     left = F.coalesce(F.col("_left"), F.lit(0.0))
     return j.withColumn("_ma", (right - left) / (hi - lo + 1).cast("double")).drop(
-        f"cum_{col}", "_right", "_left", "_total"
+        f"cum_{col}", "_right", "_left", f"tot_{col}"
     )
 
 
@@ -68,14 +69,20 @@ def decompose(
     periods = sorted(periods)
     df = sr.with_positions(regular.where(F.col(value).isNotNull()), keys)
     df = df.where(F.col("n") > 2 * periods[-1]).withColumn("_des", F.col(value))
+    if checkpoint:
+        df = df.checkpoint()
     for p in periods:
         ma = centred_mean(df, "_des", p // 2, keys)
         detr = ma.withColumn("_phase", (F.col("position") - 1) % p)
         phase = detr.groupBy(*keys, "_phase").agg(F.avg(F.col("_des") - F.col("_ma")).alias("_s"))
         phase = phase.withColumn("_s", F.col("_s") - F.avg("_s").over(Window.partitionBy(*keys)))
+        # One row per station and phase: written once, then broadcast after a
+        # size check, so a busy station's rows are not funnelled into p tasks.
+        if checkpoint:
+            phase = phase.checkpoint()
         df = (
             df.withColumn("_phase", (F.col("position") - 1) % p)
-            .join(phase, [*keys, "_phase"])
+            .join(bounded_broadcast(phase), [*keys, "_phase"])
             .withColumn(f"seasonal_{p}", F.col("_s"))
             .withColumn("_des", F.col("_des") - F.col("_s"))
             .drop("_phase", "_s")

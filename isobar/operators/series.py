@@ -105,13 +105,28 @@ def with_row_offsets(
     return h.withColumns(exprs).where("_own").drop("_pb", "_own")
 
 
-def prefix_sums(df: DataFrame, cols: Sequence[str], keys: Sequence[str] = KEYS, pos: str = "position", block: int = POSITION_BLOCK) -> DataFrame:
-    """Running sums of ``cols`` by position, computed per position block plus carried block totals."""
+def prefix_sums(
+    df: DataFrame,
+    cols: Sequence[str],
+    keys: Sequence[str] = KEYS,
+    pos: str = "position",
+    block: int = POSITION_BLOCK,
+    totals: bool = False,
+) -> DataFrame:
+    """Running sums of ``cols`` by position, computed per position block plus carried block totals.
+
+    With ``totals``, each row also gets ``tot_<col>``, the whole series' sum,
+    taken from the same small block table.
+    """
     keys = list(keys)
     b = df.withColumn("_pb", F.floor((F.col(pos) - 1) / F.lit(block)).cast("long"))
-    totals = b.groupBy(*keys, "_pb").agg(*[F.sum(c).alias(f"_t_{c}") for c in cols])
+    blocks = b.groupBy(*keys, "_pb").agg(*[F.sum(c).alias(f"_t_{c}") for c in cols])
     before = Window.partitionBy(*keys).orderBy("_pb").rowsBetween(Window.unboundedPreceding, -1)
-    carry = totals.select(*keys, "_pb", *[F.coalesce(F.sum(f"_t_{c}").over(before), F.lit(0.0)).alias(f"_c_{c}") for c in cols])
+    whole = Window.partitionBy(*keys)
+    extra = [F.sum(f"_t_{c}").over(whole).alias(f"tot_{c}") for c in cols] if totals else []
+    carry = blocks.select(
+        *keys, "_pb", *[F.coalesce(F.sum(f"_t_{c}").over(before), F.lit(0.0)).alias(f"_c_{c}") for c in cols], *extra
+    )
     run = Window.partitionBy(*keys, "_pb").orderBy(pos).rowsBetween(Window.unboundedPreceding, 0)
     j = b.join(carry, [*keys, "_pb"])
     return j.withColumns({f"cum_{c}": F.col(f"_c_{c}") + F.sum(c).over(run) for c in cols}).drop(
