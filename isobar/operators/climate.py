@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from isobar.functions.timecols import season_of
+from isobar.operators.joins import bounded_broadcast, join_small, small_table
 
 KEYS = ("station_id",)
 
@@ -181,7 +182,7 @@ def dominant_year(df: DataFrame, by: Sequence[str] = ("source_file",)) -> DataFr
 def keep_dominant_year(df: DataFrame, by: Sequence[str] = ("source_file",)) -> DataFrame:
     """Rows of each group's dominant local year, dropping the UTC/local spill-over."""
     years = dominant_year(df, by).select(*by, "year")
-    return df.join(years, [*by, "year"], "left_semi")
+    return join_small(df, years, [*by, "year"], "left_semi")
 
 
 def split_at_year(df: DataFrame, year: int = 2019, keys: Sequence[str] = KEYS) -> DataFrame:
@@ -270,13 +271,13 @@ def histogram(df: DataFrame, value: str = "temp", bins: int = 100, keys: Sequenc
     """
     v = F.col(value)
     data = df.where(v.isNotNull())
-    bounds = data.groupBy(*keys).agg(F.min(v).alias("lo"), F.max(v).alias("hi"))
+    bounds = small_table(data.groupBy(*keys).agg(F.min(v).alias("lo"), F.max(v).alias("hi")))
     w = (F.col("hi") - F.col("lo")) / F.lit(float(bins))
     idx = F.when(F.col("hi") == F.col("lo"), F.lit(1)).otherwise(
         F.least(F.floor((v - F.col("lo")) / w).cast("int") + 1, F.lit(bins))
     )
     counts = (
-        data.join(bounds, list(keys))
+        data.join(bounded_broadcast(bounds), list(keys))
         .groupBy(*keys, idx.alias("bin"))
         .agg(F.count("*").alias("count"))
     )

@@ -14,6 +14,7 @@ from isobar.functions.timecols import with_local_calendar
 from isobar.operators import climate as cl
 from isobar.operators import evaluate as ev
 from isobar.operators import series as sr
+from isobar.operators.joins import join_small
 from isobar.operators.zones import attach_zone
 from isobar.session import materialize
 from isobar.plans.common import LOCAL_READINGS_PREFIX, local_readings, lookup, readings, readings_cte, series
@@ -146,7 +147,7 @@ def _climatology_fill(spark, root, step=1_800, min_gap=sr.DAY) -> DataFrame:
     """Readings and outage slots; slots valued from the same local hour of other years."""
     u = _with_slots(spark, root, step, min_gap)
     zones = _station_zones(spark, root)
-    local = with_local_calendar(u.join(zones, "station_id"), fields=["date", "year", "month", "day", "hour"])
+    local = with_local_calendar(join_small(u, zones, "station_id"), fields=["date", "year", "month", "day", "hour"])
     donors = cl.hourly_climatology(local.where(F.col("fill_source") == "observed")).select(
         "station_id", "month", "day", "hour",
         F.col("temp_mean").alias("_d_mean"), F.col("temp_min").alias("_d_min"), F.col("temp_max").alias("_d_max"),
@@ -325,7 +326,7 @@ def minmax_scale(spark: SparkSession, root: str, train: float = 0.98) -> DataFra
         .agg(F.min("temp").alias("lo"), F.max("temp").alias("hi"))
     )
     span = F.col("hi") - F.col("lo")
-    return split.join(params, "station_id").select(
+    return join_small(split, params, "station_id").select(
         "station_id", "position", "part", "lo", "hi",
         F.when(span == 0, F.lit(0.0)).otherwise((F.col("temp") - F.col("lo")) / span).alias("scaled"),
     )
