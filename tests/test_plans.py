@@ -45,3 +45,41 @@ def test_dimension_readers(spark, tmp_path):
     assert [(r.station, r.zone) for r in z] == [("Alpha Field", "Europe/Paris")]
     c = read_station_catalog(spark, str(tmp_path / "cat.json")).first()
     assert (c.id, c.coord.lat) == (1, 48.1)
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_join_small_broadcasts_a_checked_small_side(spark):
+    from isobar.operators.joins import join_small
+
+    big = spark.range(0, 5_000).selectExpr("id % 3 AS station_id", "id AS epoch")
+    small = big.groupBy("station_id").count()
+    out = join_small(big, small, "station_id")
+    assert "BroadcastHashJoin" in _plan(out)
+    assert out.count() == 5_000
+
+
+def test_bounded_broadcast_falls_back_above_the_limit(spark):
+    from isobar.operators.joins import bounded_broadcast
+
+    big = spark.range(0, 5_000).selectExpr("id % 3 AS station_id", "id AS epoch")
+    small = big.groupBy("station_id").count()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        out = big.join(bounded_broadcast(small, limit=2), "station_id")
+        assert "BroadcastHashJoin" not in _plan(out)
+        assert out.count() == 5_000
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+
+
+def test_adf_never_shuffles_lagged_rows_by_slice(spark, data_dir):
+    # Series starts and per-slice bounds reach the wide lagged rows by
+    # broadcast, so the plan holds no shuffle join.
+    plan = _plan(stats.adf_test(spark, os.path.join(data_dir, "sf0.001")))
+    assert "BroadcastHashJoin" in plan
+    assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
