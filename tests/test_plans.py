@@ -83,3 +83,16 @@ def test_adf_never_shuffles_lagged_rows_by_slice(spark, data_dir):
     plan = _plan(stats.adf_test(spark, os.path.join(data_dir, "sf0.001")))
     assert "BroadcastHashJoin" in plan
     assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+
+
+def test_partitioned_writes_are_rebalanced(spark, tmp_path):
+    from isobar.sources.archive import read_archive, rebalanced, with_utc_year, write_archive
+
+    rows = [(f"Station {i % 4}", i, 1_546_300_800 + i * 86_400 * 40) for i in range(40)]
+    df = spark.createDataFrame(rows, "station string, line_no long, epoch long")
+    plan = rebalanced(with_utc_year(df), ["station", "utc_year"])._jdf.queryExecution().optimizedPlan().toString()
+    assert "RebalancePartitions" in plan
+    out = str(tmp_path / "archive")
+    write_archive(df, out)
+    back = read_archive(spark, out, df.schema)
+    assert sorted((r.station, r.line_no, r.epoch) for r in back.collect()) == sorted(rows)
