@@ -83,18 +83,27 @@ def span_codes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarr
     return mix((total[end] - total[start]) * down[start])
 
 
-def words(run: Run, lower: bool = True) -> Words:
-    """Words between white space, hashed after turning A-Z into a-z where ``lower`` is set."""
-    inside = ~SPACE[run.data]
+def spans(run: Run, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the longest stretches of the bytes marked in ``inside`` begin and end; none crosses into the next text."""
+    inside = inside[run.data]
     edge = np.zeros(len(run.data) + 1, bool)
     edge[run.offsets] = True
     start = inside.copy()
     start[1:] &= ~inside[:-1] | edge[1:-1]
     end = inside.copy()
     end[:-1] &= ~inside[1:] | edge[1:-1]
-    start, end = np.flatnonzero(start), np.flatnonzero(end) + 1
-    code = span_codes(LOWER[run.data] if lower else run.data, start, end)
-    return Words(start, end, code, np.searchsorted(run.offsets, start, "right") - 1)
+    return np.flatnonzero(start), np.flatnonzero(end) + 1
+
+
+def text_of(run: Run, at: np.ndarray) -> np.ndarray:
+    """The text that each byte position belongs to."""
+    return np.searchsorted(run.offsets, at, "right") - 1
+
+
+def words(run: Run, lower: bool = True) -> Words:
+    """Words between white space, hashed after turning A-Z into a-z where ``lower`` is set."""
+    start, end = spans(run, ~SPACE)
+    return Words(start, end, span_codes(LOWER[run.data] if lower else run.data, start, end), text_of(run, start))
 
 
 def shingles(found: Words, width: int, texts: int) -> tuple[np.ndarray, np.ndarray]:
