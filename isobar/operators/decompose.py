@@ -70,7 +70,7 @@ def decompose(
     df = sr.with_positions(regular.where(F.col(value).isNotNull()), keys)
     df = df.where(F.col("n") > 2 * periods[-1]).withColumn("_des", F.col(value))
     if checkpoint:
-        df = df.checkpoint()
+        df = materialize(df)
     for p in periods:
         ma = centred_mean(df, "_des", p // 2, keys)
         detr = ma.withColumn("_phase", (F.col("position") - 1) % p)
@@ -79,7 +79,7 @@ def decompose(
         # One row per station and phase: written once, then broadcast after a
         # size check, so a busy station's rows are not funnelled into p tasks.
         if checkpoint:
-            phase = phase.checkpoint()
+            phase = materialize(phase)
         df = (
             df.withColumn("_phase", (F.col("position") - 1) % p)
             .join(bounded_broadcast(phase), [*keys, "_phase"])
@@ -88,7 +88,7 @@ def decompose(
             .drop("_phase", "_s")
         )
         if checkpoint:
-            df = df.checkpoint()
+            df = materialize(df)
     trend = centred_mean(df, "_des", periods[-1] // 2, keys).withColumnRenamed("_ma", "trend")
     seasonal = [F.col(f"seasonal_{p}") for p in periods]
     total = seasonal[0]

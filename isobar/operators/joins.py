@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from isobar.session import checkpoint_root
+from isobar.session import materialize
 
 # Largest dimension (in rows) that is shipped to every task. Station
 # dimensions hold one row per station or spelling, far below this.
@@ -32,8 +32,7 @@ def small_table(df: DataFrame) -> DataFrame:
     check and every later join read the stored rows instead of re-running
     the aggregate over the full data.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return materialize(df)
 
 
 def join_small(big: DataFrame, small: DataFrame, on: Sequence[str] | str, how: str = "inner") -> DataFrame:

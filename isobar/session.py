@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8) -> SparkSession:
@@ -33,20 +33,15 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8) -> SparkS
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder for lineage cuts and streaming checkpoints.
+    """The shared folder for stored intermediates and streaming checkpoints.
 
-    Read from ``spark.checkpoint.dir``. When the setting is absent (a local
-    run, a test) a fresh temporary folder is made and recorded in the
-    session so later calls agree. On a cluster the setting must name shared
-    storage; a machine-local folder would not survive a lost executor.
+    Read from ``spark.checkpoint.dir``. When the setting is absent in a local run (a
+    test, a notebook) a fresh temporary folder is made and recorded in the session
+    so later calls agree. On a cluster executors don't see each other's local
+    folders, so there a missing setting is an error.
     """
     sc = spark.sparkContext
-    conf = sc.getConf().get("spark.checkpoint.dir", None)
-    if not conf:
-        try:
-            conf = spark.conf.get("spark.checkpoint.dir")
-        except Exception:
-            conf = None
+    conf = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
     current = sc.getCheckpointDir()
     if conf:
         if not current:
@@ -54,6 +49,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return conf.rstrip("/")
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local[") and sc.master != "local":
+        raise ValueError("Set spark.checkpoint.dir to a folder that the driver and all executors share.")
     path = tempfile.mkdtemp(prefix="isobar-ckpt-")
     sc.setCheckpointDir(path)
     return path
@@ -74,11 +71,17 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(root, f"{name}-{os.urandom(6).hex()}")
 
 
-def materialize(df):
+def materialize(df: DataFrame) -> DataFrame:
     """Cut lineage: write ``df`` to the shared checkpoint folder and read it back.
 
-    Used where a long plan feeds several consumers, so the plan runs once
-    and a lost executor re-reads the checkpoint instead of recomputing.
+    Used where a long plan feeds several consumers, so the plan runs once and a
+    lost executor re-reads the stored rows instead of recomputing. Later joins see
+    the real size and shuffle both sides, so adaptive execution can split a busy
+    key. The folder is removed when the application ends.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, "stored")
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    df.write.parquet(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    return spark.read.schema(df.schema).parquet(path)
