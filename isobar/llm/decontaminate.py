@@ -23,8 +23,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isobar.llm import bloom
-from isobar.llm.frames import stored, table
+from isobar.llm.frames import table
 from isobar.llm.words import LOWER, Run, mix, runs, span_codes, words
+from isobar.session import materialize
 
 WIDTH, SHORTEST = 8, 5
 # Windows at one alignment from which an item counts as found, or all that it has.
@@ -112,7 +113,7 @@ def find_benchmark_items(
     ``windows`` counts the item's windows found, ``share`` is their part of all it has, and
     ``changed`` tells whether a slot holds another value than in the item.
     """
-    known = stored(benchmark_windows(items, item_col, item_text_col))
+    known = materialize(benchmark_windows(items, item_col, item_text_col))
     seen = docs.sparkSession.sparkContext.broadcast(bloom.build(known.select("template")))
     short = known.select(F.size("item_slots").alias("n")).distinct().toPandas()["n"]  # at most four widths
 

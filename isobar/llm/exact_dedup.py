@@ -20,7 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isobar.llm.frames import stored, table
+from isobar.llm.frames import table
+from isobar.session import materialize
 
 # A filter holds at most 2**28 bits (32 MB). Beyond about 2**24 rows more rows without a
 # copy take the shuffle; the result stays the same.
@@ -91,7 +92,7 @@ def digest(text_col: str) -> Column:
 
 def _judge(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, np.ndarray]:
     spark = docs.sparkSession
-    rows = stored(
+    rows = materialize(
         docs.select(
             F.col(id_col).alias("id"), F.unhex(digest(text_col)).alias("sha"), F.monotonically_increasing_id().alias("row")
         )
@@ -99,7 +100,7 @@ def _judge(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, np.n
     twice = repeat_filter(rows.select(F.xxhash64("sha")), rows.count())
     marked = rows.withColumn("again", may_repeat(spark, twice, F.xxhash64("sha")))
     again = marked.where("again").drop("again")
-    groups = stored(again.groupBy("sha").agg(F.max(F.struct("id", "row")).alias("keep"), F.count("*").alias("group_size")))
+    groups = materialize(again.groupBy("sha").agg(F.max(F.struct("id", "row")).alias("keep"), F.count("*").alias("group_size")))
     judged = again.join(groups, "sha").select(
         "id", F.col("keep.id").alias("keep_id"), "group_size", (F.col("row") == F.col("keep.row")).alias("kept"), "sha"
     )

@@ -1,28 +1,16 @@
-"""Helpers shared by the corpus operators: stored intermediates and bounded samples."""
+"""Helpers shared by the corpus operators: tables, stable splits and bounded samples."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isobar.session import materialize
-
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A parquet table under ``root``."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def stored(df: DataFrame) -> DataFrame:
-    """``df`` written once to the shared checkpoint folder.
-
-    Coalescing to more partitions than there are merges nothing; it only makes Spark
-    forget how the rows were hashed. A later join then shuffles both sides itself, and
-    adaptive execution may split the partition of a busy key.
-    """
-    return materialize(df.coalesce(1_000_000))
-
-
 def remainder(id_col: str, divisor: int) -> Column:
     """crc32 of the id's text modulo ``divisor``: a split that is stable across runs; 0 for a null id."""
     return F.coalesce(F.crc32(F.col(id_col).cast("string")) % divisor, F.lit(0))

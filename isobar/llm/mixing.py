@@ -21,7 +21,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isobar.llm.frames import stored, table
+from isobar.llm.frames import table
+from isobar.session import materialize
 
 # Least share of all tokens that keeps a category apart: at most 500 sources, 50 languages and 50 topics.
 LEAST_SHARE = {"source": 0.002, "lang": 0.02, "topic": 0.02}
@@ -95,7 +96,7 @@ def mix_sources(
     })
     counted = counted.withColumns({f"_{m}": F.coalesce(F.col("_topic" if m == "topic" else m), F.lit("(none)")) for m in margins})
     # Small columns only; the texts are read again when the documents are drawn.
-    cells = stored(counted.groupBy([f"_{m}" for m in margins]).agg(F.sum("_tokens").alias("tokens")))
+    cells = materialize(counted.groupBy([f"_{m}" for m in margins]).agg(F.sum("_tokens").alias("tokens")))
     total = cells.agg(F.sum("tokens")).first()[0] or 0
     for m in margins:
         large = cells.groupBy(f"_{m}").agg(F.sum("tokens").alias("n")).where(F.col("n") >= LEAST_SHARE[m] * total)

@@ -26,8 +26,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isobar.llm.components import components
-from isobar.llm.frames import stored, table
+from isobar.llm.frames import table
 from isobar.llm.words import mix, shingle_sets
+from isobar.session import materialize
 
 # 28 bands of 5 samples miss a pair at similarity 0.8 once in 70,000, at 0.85 once in ten million.
 BANDS, ROWS = 28, 5
@@ -166,17 +167,17 @@ def _linked(members: DataFrame, width: int, percent: int) -> DataFrame:
     """All links needed to connect similar texts of every chain (chain, id, sketch, text)."""
     sizes = members.groupBy("chain").agg(F.count("*").alias("texts"), F.sum(F.length("text")).alias("chars"))
     parts = F.ceil(F.greatest(F.col("texts") / BLOCK_TEXTS, F.col("chars") / BLOCK_CHARS)).cast("int")
-    sizes = stored(sizes.select("chain", parts.alias("parts")))
+    sizes = materialize(sizes.select("chain", parts.alias("parts")))
     members = members.join(sizes, "chain").withColumn("label", F.col("id"))
     in_block = lambda rows, seed: rows.withColumn("block", F.pmod(F.xxhash64("id", F.lit(seed)), "parts").cast("long"))
-    links = stored(_links(in_block(members, 1), width, percent))
+    links = materialize(_links(in_block(members, 1), width, percent))
     large = members.where("parts > 1")
     if not large.take(1):
         return links
-    links = stored(links.unionByName(_links(in_block(_relabel(large, links), 2), width, percent)))
-    large = stored(_relabel(large, links))
+    links = materialize(links.unionByName(_links(in_block(_relabel(large, links), 2), width, percent)))
+    large = materialize(_relabel(large, links))
     counts = large.groupBy("chain", "label").agg(F.count("*").alias("n"))
-    main = stored(counts.groupBy("chain").agg(F.max(F.struct("n", "label"))["label"].alias("main"), F.sum("n").alias("all"), F.max("n").alias("most")))
+    main = materialize(counts.groupBy("chain").agg(F.max(F.struct("n", "label"))["label"].alias("main"), F.sum("n").alias("all"), F.max("n").alias("most")))
     # Texts outside their chain's largest component meet every block of the chain.
     chunks = F.ceil((F.col("all") - F.col("most")) / BLOCK_TEXTS).cast("int")
     left = large.join(main.where("most < all").withColumn("chunks", chunks), "chain")
@@ -195,19 +196,19 @@ def find_near_copies(
     Texts are linked when their sets of ``width``-word shingles have a Jaccard similarity
     of ``percent`` hundredths or more.
     """
-    features = stored(_features(docs, id_col, text_col, width))
+    features = materialize(_features(docs, id_col, text_col, width))
     classes = features.where("n_shingles > 0 and id is not null").groupBy("low", "high")
     # Members of a class have equal sets, so any member's bands and parity map will do.
-    classes = stored(classes.agg(F.min("id").alias("first"), F.any_value("bands").alias("bands"), F.any_value("sketch").alias("sketch")))
+    classes = materialize(classes.agg(F.min("id").alias("first"), F.any_value("bands").alias("bands"), F.any_value("sketch").alias("sketch")))
     bands = classes.select("first", F.explode("bands").alias("band"))
     shared = bands.groupBy("band").agg(F.min("first").alias("least"), F.count("*").alias("n")).where("n > 1").drop("n")
-    chains = components(bands.join(stored(shared), "band").select(F.col("first").alias("a"), F.col("least").alias("b")))
-    chains = stored(chains.select(F.col("node").alias("id"), F.col("component").alias("chain")))
+    chains = components(bands.join(materialize(shared), "band").select(F.col("first").alias("a"), F.col("least").alias("b")))
+    chains = materialize(chains.select(F.col("node").alias("id"), F.col("component").alias("chain")))
     sketch = classes.select(F.col("first").alias("id"), "sketch")
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    members = stored(chains.join(sketch, "id").join(texts, "id").dropDuplicates(["id"]))
+    members = materialize(chains.join(sketch, "id").join(texts, "id").dropDuplicates(["id"]))
     found = components(_linked(members, width, percent)).select(F.col("node").alias("first"), "component")
-    named = stored(classes.select("low", "high", "first").join(found, "first", "left").select(
+    named = materialize(classes.select("low", "high", "first").join(found, "first", "left").select(
         "low", "high", F.coalesce("component", "first").alias("component_id")
     ))
     worded = features.where("n_shingles > 0 and id is not null").select("id", "n_shingles", "low", "high")

@@ -17,7 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from isobar.llm.frames import stored
+from isobar.session import materialize
+
 
 KEY = ["list_id", "message_id"]
 
@@ -46,7 +47,7 @@ def reply_links(messages: DataFrame) -> DataFrame:
     line = line.select(*KEY, "sent", _level(F.col("line")).alias("level"), _folded(F.col("line")).alias("words"))
     line = line.where("words <> ''").select(*KEY, "sent", "level", F.length("words").alias("size"), F.xxhash64("words").alias("code"))
     at = F.struct("sent", "message_id")
-    first = stored(line.where("level = 0").groupBy("list_id", "code").agg(F.min(at).alias("origin")))
+    first = materialize(line.where("level = 0").groupBy("list_id", "code").agg(F.min(at).alias("origin")))
     quoted = line.where("level > 0").join(first, ["list_id", "code"]).where(F.col("origin") < at)
     votes = quoted.groupBy(*KEY, "sent", "level", "origin").agg(F.sum("size").alias("size"))
     best = votes.groupBy(*KEY, "sent").agg(F.max(F.struct((-F.col("level")).alias("near"), "size", "origin"))["origin"].alias("origin"))
@@ -63,14 +64,14 @@ def build_conversations(messages: DataFrame) -> DataFrame:
     messages = messages.select(*KEY, "sent", "sender", F.coalesce("text", F.lit("")).alias("text"))
     named = messages.where("list_id is not null and message_id is not null")
     named = named.groupBy(KEY).agg(F.min(F.struct("sent", "sender", "text")).alias("m")).select(*KEY, "m.*")
-    links = stored(reply_links(named).drop("sent"))
+    links = materialize(reply_links(named).drop("sent"))
     # Every step doubles how far up a row points; rows at their first message stop.
     walk = links.select(*KEY, F.col("parent_id").alias("up"), F.lit(1).alias("depth"))
     while True:
         further = walk.select("list_id", F.col("message_id").alias("up"), F.col("up").alias("next"), F.col("depth").alias("more"))
         joined = walk.join(further, ["list_id", "up"], "left")
         depth = F.col("depth") + F.coalesce("more", F.lit(0))
-        walk = stored(joined.select(*KEY, F.coalesce("next", "up").alias("up"), depth.alias("depth"), F.col("next").isNotNull().alias("moved")))
+        walk = materialize(joined.select(*KEY, F.coalesce("next", "up").alias("up"), depth.alias("depth"), F.col("next").isNotNull().alias("moved")))
         if not walk.where("moved").take(1):
             break
         walk = walk.drop("moved")

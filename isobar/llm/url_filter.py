@@ -20,8 +20,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isobar.llm import bloom
-from isobar.llm.frames import stored, table
+from isobar.llm.frames import table
 from isobar.operators.joins import bounded_broadcast
+from isobar.session import materialize
 
 # Host, path and verdict of each rule.
 DEFAULT_RULES = (
@@ -50,7 +51,7 @@ def filter_urls(pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url
     ``rules`` has the columns host, path and verdict (``block`` or ``allow``).
     """
     rules = rules.dropna(subset=["host", "path", "verdict"]).groupBy("host", "path").agg(F.max("verdict").alias("says"))
-    rules = stored(rules.select(F.col("host").alias("rule_host"), F.col("path").alias("rule_path"), "says"))
+    rules = materialize(rules.select(F.col("host").alias("rule_host"), F.col("path").alias("rule_path"), "says"))
     seen = pages.sparkSession.sparkContext.broadcast(bloom.build(rules.select(F.xxhash64("rule_host", "rule_path"))))
     # Host names have at most 127 labels, so the list has few shapes however many rules it holds.
     shapes = rules.select(_labels(F.col("rule_host")), F.length("rule_path")).distinct().collect()

@@ -25,9 +25,9 @@ import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isobar.llm.frames import stored, table
+from isobar.llm.frames import table
 from isobar.operators.joins import bounded_broadcast
-from isobar.session import scratch_path
+from isobar.session import materialize, scratch_path
 
 # An empty gzip member. It stands between records, which keeps the file a valid gzip file
 # and lets Spark's text reader find where each record ends.
@@ -97,9 +97,9 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
     body = F.coalesce(F.col(body_col), F.lit("")).cast("binary")
     pages = pages.select(F.col(id_col).cast("long").alias("page_id"), F.col(url_col).alias("url"), body.alias("body"))
     pages = pages.withColumn("digest", F.sha1("body"))
-    large = stored(pages.where(F.octet_length("body") >= REVISIT_BYTES).select("page_id", "digest"))
-    first = stored(large.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1").drop("n"))
-    revisits = stored(large.join(first, "digest").where("page_id <> refers_to").select("page_id", "refers_to").distinct())
+    large = materialize(pages.where(F.octet_length("body") >= REVISIT_BYTES).select("page_id", "digest"))
+    first = materialize(large.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1").drop("n"))
+    revisits = materialize(large.join(first, "digest").where("page_id <> refers_to").select("page_id", "refers_to").distinct())
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         at = 0  # a task writes one file
@@ -146,9 +146,9 @@ def build_index(spark: SparkSession, folder: str) -> Index:
                 yield pa.RecordBatch.from_pydict({"first": keys[:1], "last": keys[1:], "block": [zlib.compress("\n".join(lines).encode())]})
 
     members = spark.read.options(**TEXT).text(folder).select(F.col("value").cast("binary"), F.col("_metadata.file_path").alias("file"))
-    captures = stored(members.where(F.octet_length("value") > 0).mapInArrow(read, FIELDS))
+    captures = materialize(members.where(F.octet_length("value") > 0).mapInArrow(read, FIELDS))
     ordered = captures.repartitionByRange("key", "page_id").sortWithinPartitions("key", "page_id")
-    blocks = stored(ordered.mapInArrow(pack, "first string, last string, block binary"))
+    blocks = materialize(ordered.mapInArrow(pack, "first string, last string, block binary"))
     starts = blocks.select("first").distinct()
     share = -(-blocks.count() // DIRECTORY_ENTRIES)
     if share > 1:
@@ -184,7 +184,7 @@ def find_captures(index: Index, urls: DataFrame, url_col: str = "url") -> DataFr
                 yield pa.RecordBatch.from_pylist(out, CAPTURE)
 
     keys = urls.select(key_of(F.col(url_col)).alias("key")).distinct()
-    wanted = stored(keys.withColumn("entry", entry(F.col("key"))).groupBy("entry").agg(F.collect_set("key").alias("wanted")))
+    wanted = materialize(keys.withColumn("entry", entry(F.col("key"))).groupBy("entry").agg(F.collect_set("key").alias("wanted")))
     held = index.blocks.select("block", entry(F.col("first")).alias("a"), entry(F.col("last")).alias("b"))
     held = held.select("block", F.explode(F.sequence("a", "b")).alias("entry"))
     return held.join(wanted, "entry").select("block", "wanted").mapInArrow(search, FIELDS)
