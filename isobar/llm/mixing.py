@@ -55,7 +55,7 @@ def rake(tokens: np.ndarray, codes: list[np.ndarray], targets: list[np.ndarray])
     for _ in range(ROUNDS):
         worst = 0.0
         for code, target in zip(codes, targets):
-            now = np.bincount(code, weight, len(target))
+            now = np.bincount(code, weight, len(target)).astype(float)
             factor = np.divide(target / target.sum(), now, out=np.ones_like(now), where=now > 0)
             worst = max(worst, float(np.abs(factor - 1).max(initial=0)))
             weight = weight * factor[code]

@@ -48,12 +48,18 @@ RECORD = pa.schema([
 ])
 
 
+def one_line(url: str) -> str:
+    """A URL that fits a header line."""
+    return url.replace("\r", "%0D").replace("\n", "%0A")
+
+
 def url_key(url: str | None) -> str:
     """Host labels in reverse, then the rest: ``https://a.example.org/x`` is ``org,example,a)/x``."""
-    found = re.match(r"(?s)[^:/?#]*://([^/?#]*)(.*)", url or "")
+    url = one_line(url or "")
+    found = re.match(r"(?s)[^:/?#]*://([^/?#]*)(.*)", url)
     if not found:
-        return re.sub(r"\s", "+", url or "")
-    return ",".join(reversed(found[1].lower().split("."))) + ")" + re.sub(r"\s", "+", found[2] or "/")
+        return re.sub(r"\s", "+", url)
+    return ",".join(reversed(re.sub(r"\s", "+", found[1].lower()).split("."))) + ")" + re.sub(r"\s", "+", found[2] or "/")
 
 
 def record(page_id: int, url: str | None, payload: bytes, digest: str, refers_to: int | None, offset: int) -> bytes:
@@ -61,7 +67,7 @@ def record(page_id: int, url: str | None, payload: bytes, digest: str, refers_to
     head = [f"WARC-Record-ID: <urn:page:{page_id}>", f"WARC-Date: {CRAWL_DATE}", f"WARC-Payload-Digest: sha1:{digest}",
             f"Payload-Length: {len(payload)}", f"Record-Offset: {offset}"]
     if url is not None:
-        head.append("WARC-Target-URI: " + url.replace("\r", "%0D").replace("\n", "%0A"))
+        head.append("WARC-Target-URI: " + one_line(url))
     if refers_to is None:
         block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n" + payload
         head += ["WARC-Type: response", "Content-Type: application/http; msgtype=response"]
