@@ -1,4 +1,4 @@
-"""isobar: weather-station time series analytics on Spark DataFrames.
+"""isobar: time series analytics for meteorological stations on Spark DataFrames.
 
 The package turns raw station polls (an archive of tab-separated files and
 the JSON feed they come from) into cleaned readings, local-calendar climate

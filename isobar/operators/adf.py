@@ -83,10 +83,14 @@ def _max_lag(m: np.ndarray, cap: int) -> np.ndarray:
     return np.minimum(np.minimum(rule, m // 2 - 2), cap).astype(int)
 
 
-def adf_test(series_pos: DataFrame, value: str = "temp", max_lag: int = 24, keys: Sequence[str] = KEYS) -> DataFrame:
-    """ADF statistic, p-value, chosen lag and critical values per (station, slice)."""
+def adf_test(series_pos: DataFrame, value: str = "temp", max_lag: int | None = None, keys: Sequence[str] = KEYS) -> DataFrame:
+    """ADF statistic, p-value, chosen lag and critical values per (station, slice).
+
+    Lags up to 12 (m / 100)^(1/4) are tried for a slice of m rows, or up to ``max_lag``.
+    """
     keys = list(keys)
-    L = max_lag
+    longest = series_pos.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+    L = max(1, int(_max_lag(np.array([max(longest, 4)]), max_lag or longest)[0]))
     d = with_row_offsets(series_pos, {f"_y{k}": (value, k) for k in range(1, L + 2)}, keys)
 
     def y(k):

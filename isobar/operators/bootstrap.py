@@ -3,8 +3,8 @@
 Each station-day's values travel as one array (at most one value per
 second of the day after deduplication), and the resampling runs vectorised
 in NumPy inside the tasks. The generator of a day is seeded from
-(seed, station, date), so results do not depend on partitioning and equal
-seeds give equal results.
+(seed, station, date) and draws from the sorted values, so results do not
+depend on partitioning and equal seeds give equal results.
 """
 
 from __future__ import annotations
@@ -24,21 +24,23 @@ def _band(values: np.ndarray, rng: np.random.Generator, level: float, draws: int
     if n == 1 or np.all(values == values[0]):
         m = float(values.mean())
         return m, m
-    idx = rng.integers(0, n, size=(draws, n))
-    means = values[idx].mean(axis=1)
+    # A chunk of draws holds about a million values, however many the day has.
+    chunk = max(1, 1_000_000 // n)
+    sizes = [min(chunk, draws - k) for k in range(0, draws, chunk)]
+    means = np.concatenate([values[rng.integers(0, n, size=(size, n))].mean(axis=1) for size in sizes])
     lo, hi = np.quantile(means, [(1 - level) / 2, (1 + level) / 2])
     return float(lo), float(hi)
 
 
 def daily_mean_interval(
-    df: DataFrame, value: str = "humidity_pct", level: float = 0.95, draws: int = 1000, seed: int = 0, keys: Sequence[str] = KEYS
+    df: DataFrame, value: str = "humidity_pct", level: float = 0.95, draws: int = 5000, seed: int = 0, keys: Sequence[str] = KEYS
 ) -> DataFrame:
     """Per (keys, date): n, exact mean, and the bootstrap quantiles of the mean."""
     keys = list(keys)
     days = (
         df.where(F.col(value).isNotNull())
         .groupBy(*keys, "date")
-        .agg(F.count(value).alias("n"), F.avg(value).alias("mean"), F.collect_list(value).alias("_v"))
+        .agg(F.count(value).alias("n"), F.avg(value).alias("mean"), F.sort_array(F.collect_list(value)).alias("_v"))
     )
     schema = ", ".join([f"{k} long" for k in keys] + ["date date", "n long", "mean double", "lower double", "upper double"])
 

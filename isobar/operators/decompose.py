@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from isobar.operators import series as sr
 from isobar.operators.joins import bounded_broadcast
+from isobar.session import materialize
 
 KEYS = ("station_id",)
 
@@ -62,13 +63,13 @@ def decompose(
 ) -> DataFrame:
     """Trend, one seasonal column per period, and residual for each regular series.
 
-    Periods count rows. Series no longer than twice the largest period are
-    skipped.
+    Periods count rows. A period that a series doesn't cover more than twice has
+    no seasonal component there: it is null and counts as 0.
     """
     keys = list(keys)
     periods = sorted(periods)
     df = sr.with_positions(regular.where(F.col(value).isNotNull()), keys)
-    df = df.where(F.col("n") > 2 * periods[-1]).withColumn("_des", F.col(value))
+    df = df.withColumn("_des", F.col(value))
     if checkpoint:
         df = materialize(df)
     for p in periods:
@@ -83,14 +84,14 @@ def decompose(
         df = (
             df.withColumn("_phase", (F.col("position") - 1) % p)
             .join(bounded_broadcast(phase), [*keys, "_phase"])
-            .withColumn(f"seasonal_{p}", F.col("_s"))
-            .withColumn("_des", F.col("_des") - F.col("_s"))
+            .withColumn(f"seasonal_{p}", F.when(F.col("n") > 2 * p, F.col("_s")))
+            .withColumn("_des", F.col("_des") - F.coalesce(f"seasonal_{p}", F.lit(0.0)))
             .drop("_phase", "_s")
         )
         if checkpoint:
             df = materialize(df)
     trend = centred_mean(df, "_des", periods[-1] // 2, keys).withColumnRenamed("_ma", "trend")
-    seasonal = [F.col(f"seasonal_{p}") for p in periods]
+    seasonal = [F.coalesce(f"seasonal_{p}", F.lit(0.0)) for p in periods]
     total = seasonal[0]
     for c in seasonal[1:]:
         total = total + c

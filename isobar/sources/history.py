@@ -25,7 +25,8 @@ def parse_daily_lines(lines: DataFrame, text: str = "line") -> DataFrame:
     month = F.get(F.col("_f"), 0).try_cast("int")
     day = F.get(F.col("_f"), 1).try_cast("int")
     year = F.get(F.col("_f"), 2).try_cast("int")
-    value = F.get(F.col("_f"), 3).try_cast("double")
+    number = F.get(F.col("_f"), 3)
+    value = F.when(number.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"), number.try_cast("double"))
     keep = [c for c in lines.columns if c != text]
     out = p.where(four).select(
         *keep,

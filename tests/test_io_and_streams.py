@@ -71,13 +71,13 @@ def test_tsv_reader_keeps_text_and_numbers_lines(spark):
     assert rows[0].temp is None and rows[0].description is None
 
 
-def _body(station_id, name, dt_, temp, rain=None, weather=True):
+def _body(station_id, name, dt_, temp, rain=None, conditions=True):
     import json
 
     b = {"coord": {"lon": 1.0, "lat": 2.0}, "main": {"temp": temp, "temp_min": temp, "temp_max": temp, "humidity": 50,
          "pressure": 1000}, "wind": {"speed": 1.5}, "clouds": {"all": 10}, "dt": dt_,
          "sys": {"country": "FR", "sunrise": 1, "sunset": 2}, "id": station_id, "name": name, "cod": 200,
-         "weather": [{"main": "Clear", "description": "clear sky", "icon": "01d"}] if weather else []}
+         "weather": [{"main": "Clear", "description": "clear sky", "icon": "01d"}] if conditions else []}
     if rain is not None:
         b["rain"] = {"1h": rain}
     return json.dumps(b)
@@ -91,7 +91,7 @@ def _land(spark, root, batches):
 
 def test_flatten_keeps_nulls_and_defaults_fill_zeros(spark):
     t = dt.datetime(2021, 1, 1)
-    rows = [("f", 1, t, _body(1, "A", 100, 5.0, weather=False)), ("f", 2, t, '{"cod": "404", "message": "x"}'),
+    rows = [("f", 1, t, _body(1, "A", 100, 5.0, conditions=False)), ("f", 2, t, '{"cod": "404", "message": "x"}'),
             ("f", 3, t, '{"coord": {"lon": 1')]
     landed = spark.createDataFrame(rows, payloads.LANDED_SCHEMA)
     flat = payloads.flatten_payloads(landed).orderBy("line_no").collect()
