@@ -35,7 +35,7 @@ def _readings(spark):
         rows.append((1, t0 + k * STEP, float(10 + 3 * np.sin(k / 4) + rng.normal())))
         if k % 7 == 3:
             rows.append((1, t0 + k * STEP + 600, float(rng.normal())))  # off-grid reading
-    # A series too short for the largest period is left out.
+    # A series too short for the largest period goes without it.
     rows += [(2, t0 + k * STEP, float(k)) for k in range(10)]
     return spark.createDataFrame(rows, "station_id long, epoch long, temp double")
 
@@ -53,7 +53,8 @@ def test_decompose_matches_direct_computation(spark):
     periods = (4, 12)
     reg = regular_series(_readings(spark), "temp", STEP)
     got = decompose(reg, periods, checkpoint=False).orderBy("station_id", "position").toPandas()
-    assert set(got.station_id) == {1}
+    short, got = got[got.station_id == 2], got[got.station_id == 1].reset_index(drop=True)
+    assert len(short) == 10 and short.seasonal_12.isna().all() and short.seasonal_4.notna().all()
     y = reg.where("station_id = 1").orderBy("epoch").toPandas().temp.to_numpy()
     trend, seasonal, resid = _brute(y, periods)
     assert np.allclose(got.value, y)

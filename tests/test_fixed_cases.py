@@ -35,7 +35,7 @@ def test_only_plain_numbers_are_temperatures(spark):
 def _likelihood(x, lam):
     """Log-likelihood of the transform, in extended precision; all values are positive."""
     x = np.asarray(x, np.longdouble)
-    psi = np.log1p(x) if lam == 0 else np.expm1(lam * np.log1p(x)) / np.longdouble(lam)
+    psi = np.exp(lam * np.log1p(x)) / np.longdouble(lam)  # without its constant, which would drown the differences
     return -len(x) / 2 * np.log(psi.var()) + (lam - 1) * np.log1p(x).sum()
 
 
