@@ -47,6 +47,22 @@ SELECT station_id, date, count(humidity_pct) AS n_humidity, min(humidity_pct) AS
 FROM lr GROUP BY station_id, date"""
 
 
+def daily_temperature_humidity(spark: SparkSession, root: str) -> DataFrame:
+    """Daily temperature and humidity statistics side by side; a measure without values on a day is null."""
+    rows = local_readings(spark, root, measures=("temp", "humidity_pct"), fields=["date"])
+    stats = {"min": F.min, "mean": F.avg, "max": F.max}
+    return rows.groupBy("station_id", "date").agg(
+        *[f("temp").alias(f"temp_{k}") for k, f in stats.items()],
+        *[f("humidity_pct").alias(f"humidity_{k}") for k, f in stats.items()],
+    )
+
+
+DAILY_TEMPERATURE_HUMIDITY_SQL = LOCAL_READINGS_PREFIX + """
+SELECT station_id, date, min(temp) AS temp_min, avg(temp) AS temp_mean, max(temp) AS temp_max,
+       min(humidity_pct) AS humidity_min, avg(humidity_pct) AS humidity_mean, max(humidity_pct) AS humidity_max
+FROM lr GROUP BY station_id, date"""
+
+
 def monthly_temperature(spark: SparkSession, root: str) -> DataFrame:
     """Monthly temperature statistics over readings per station."""
     return cl.monthly_temperature(local_readings(spark, root, fields=["year", "month"]))

@@ -16,7 +16,8 @@ from isobar.operators import evaluate as ev
 from isobar.operators import series as sr
 from isobar.operators.joins import join_small
 from isobar.operators.zones import attach_zone
-from isobar.session import materialize
+from isobar.session import materialize, scratch_path
+from isobar.sources.archive import persist_evaluation
 from isobar.plans.common import LOCAL_READINGS_PREFIX, local_readings, lookup, readings, readings_cte, series
 
 TEMPS = ("temp", "temp_min", "temp_max")
@@ -171,6 +172,24 @@ def fill_outages_climatology(spark: SparkSession, root: str) -> DataFrame:
     return sr.fill_linear(pos, TEMPS).select("station_id", "epoch", "fill_source", *TEMPS)
 
 
+def filled_daily_extremes(spark: SparkSession, root: str) -> DataFrame:
+    """Daily temperature extremes as observed and after the linear and the climatology fill.
+
+    Both fills add the same slots, so one pass over the rows interpolates them side by side.
+    """
+    rows = _climatology_fill(spark, root)
+    observed = F.col("fill_source") == "observed"
+    rows = rows.select(
+        "station_id", "epoch", "date", observed.alias("is_reading"), F.when(observed, F.col("temp")).alias("observed"),
+        F.when(observed, F.col("temp")).alias("linear"), F.col("temp").alias("climatology"),
+    )
+    filled = sr.fill_linear(sr.with_positions(materialize(rows)), ["linear", "climatology"])
+    return filled.groupBy("station_id", "date").agg(
+        F.count_if(~F.col("is_reading")).alias("n_slots"),
+        *[f(c).alias(f"{c}_{k}") for c in ("observed", "linear", "climatology") for k, f in (("min", F.min), ("max", F.max))],
+    )
+
+
 def fill_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Observed local days per station and year before and after the climatology fill."""
     filled = _climatology_fill(spark, root)
@@ -191,6 +210,17 @@ CHRONOLOGICAL_SPLIT_SQL = SERIES_PREFIX + """
 SELECT station_id, position, epoch, temp, CASE WHEN position <= floor(0.98 * n) THEN 'train' ELSE 'test' END AS part FROM s"""
 
 
+def train_test_overlay(spark: SparkSession, root: str, train: float = 0.98) -> DataFrame:
+    """Training and test temperatures of each station as two columns on one time axis."""
+    part = lambda name: F.when(F.col("part") == name, F.col("temp")).alias(name)
+    return chronological_split(spark, root, train).select("station_id", "epoch", part("train"), part("test"))
+
+
+TRAIN_TEST_OVERLAY_SQL = SERIES_PREFIX + """
+SELECT station_id, epoch, CASE WHEN position <= floor(0.98 * n) THEN temp END AS train,
+       CASE WHEN position > floor(0.98 * n) THEN temp END AS test FROM s"""
+
+
 def earliest_readings(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     """The first n readings of each station in time order, missing temperatures included."""
     pos = sr.with_positions(_all_readings(spark, root, ("temp",)))
@@ -377,6 +407,28 @@ def forecasts_to_wide(spark: SparkSession, root: str, horizon: int = 48) -> Data
     return ev.forecasts_to_wide(_standin(spark, root), horizon)
 
 
+def forecast_evaluation(spark: SparkSession, root: str, out: str | None = None, horizon: int = 48) -> DataFrame:
+    """Every prediction with the value observed at its target and their relative error, saved as CSV and read back.
+
+    ``out`` defaults to a fresh folder under the session's checkpoint root; an earlier
+    evaluation there is replaced.
+    """
+    pos = materialize(_series_pos(spark, root))
+    wide = ev.forecasts_to_wide(ev.seasonal_naive_forecasts(pos, horizon), horizon)
+    start = pos.select("station_id", F.col("position").alias("origin"), F.col("epoch").alias("origin_epoch"))
+    long = ev.forecasts_to_long(wide.join(start, ["station_id", "origin"]), horizon, ["station_id", "origin_epoch"])
+    error = F.abs(F.col("prediction") - F.col("actual")) / F.abs(F.col("actual"))
+    scored = ev.attach_actuals(long, pos).select(
+        "station_id", "origin", "h", "origin_epoch", "prediction", "actual", F.when(F.col("actual") != 0, error).alias("ape")
+    )
+    return persist_evaluation(scored, out or scratch_path(spark, "evaluation"))
+
+
+FORECAST_EVALUATION_SQL = STANDIN_PREFIX + """
+SELECT f.station_id, f.origin, f.h, o.epoch AS origin_epoch, prediction, actual,
+       CASE WHEN actual <> 0 THEN abs(prediction - actual) / abs(actual) END AS ape
+FROM f JOIN s o ON o.station_id = f.station_id AND o.position = f.origin"""
+
 FORECASTS_TO_WIDE_SQL = STANDIN_PREFIX + """
 SELECT station_id, origin, max(actual) FILTER (WHERE h = 1) AS actual_h1, """ + ", ".join(
     f"max(prediction) FILTER (WHERE h = {h}) AS p{h}" for h in range(1, 49)
@@ -424,3 +476,14 @@ SELECT station_id, epoch, fill_source, temp, temp_min, temp_max FROM (""" + _int
 FILL_COVERAGE_SQL = _CLIMATOLOGY_FILL_CTE + """
 SELECT station_id, year, count(DISTINCT date) FILTER (WHERE fill_source = 'observed') AS days_before,
        count(DISTINCT date) AS days_after FROM f GROUP BY station_id, year"""
+
+FILLED_DAILY_EXTREMES_SQL = _CLIMATOLOGY_FILL_CTE + """,
+pc AS (SELECT *, row_number() OVER (PARTITION BY station_id ORDER BY epoch) AS i FROM f),
+c AS (""" + _interp_sql("i", "pc") + """),
+pl AS (SELECT *, row_number() OVER (PARTITION BY station_id ORDER BY epoch) AS i FROM u),
+l AS (""" + _interp_sql("i", "pl") + """)
+SELECT f.station_id, f.date, count(*) FILTER (WHERE f.fill_source <> 'observed') AS n_slots,
+       min(u.temp) AS observed_min, max(u.temp) AS observed_max, min(l.temp) AS linear_min, max(l.temp) AS linear_max,
+       min(c.temp) AS climatology_min, max(c.temp) AS climatology_max
+FROM f JOIN u USING (station_id, epoch) JOIN l USING (station_id, epoch) JOIN c USING (station_id, epoch)
+GROUP BY f.station_id, f.date"""

@@ -17,9 +17,13 @@ CATALOG_SCHEMA = T.StructType(
 
 
 def read_station_zones(spark: SparkSession, path: str, name_col: str = "City_name", zone_col: str = "Time_Zone") -> DataFrame:
-    """Station-to-zone CSV (headed) as (station, zone); repeated rows collapse."""
-    raw = spark.read.option("header", True).csv(path)
-    return raw.select(F.col(name_col).alias("station"), F.col(zone_col).alias("zone")).distinct()
+    """Station-to-zone CSV (headed) as (station, zone); repeated rows collapse.
+
+    Text comes back as written, spaces and line breaks in quoted fields included; an empty field is empty text.
+    """
+    raw = spark.read.options(header=True, multiLine=True, quote='"', escape='"').csv(path)
+    text = lambda c: F.coalesce(F.col(c), F.lit(""))
+    return raw.select(text(name_col).alias("station"), text(zone_col).alias("zone")).distinct()
 
 
 def read_station_catalog(spark: SparkSession, path: str) -> DataFrame:

@@ -43,6 +43,10 @@ def test_dimension_readers(spark, tmp_path):
     (tmp_path / "cat.json").write_text('[{"id": 1, "name": "Alpha Field", "country": "FR", "coord": {"lon": 2.5, "lat": 48.1}}]')
     z = read_station_zones(spark, str(tmp_path / "zones.csv")).collect()
     assert [(r.station, r.zone) for r in z] == [("Alpha Field", "Europe/Paris")]
+    # Other column order, a further column, and text that must come back as it stands.
+    (tmp_path / "odd.csv").write_text('Time_Zone,note,City_name\nEurope/Paris,x," A, ""B""\nC "\n,y,Beta\n')
+    z = read_station_zones(spark, str(tmp_path / "odd.csv")).collect()
+    assert {(r.station, r.zone) for r in z} == {(' A, "B"\nC ', "Europe/Paris"), ("Beta", "")}
     c = read_station_catalog(spark, str(tmp_path / "cat.json")).first()
     assert (c.id, c.coord.lat) == (1, 48.1)
 
