@@ -14,6 +14,8 @@ form a circle; a null time is the earliest. Of equally good originals the latest
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -65,17 +67,19 @@ def build_conversations(messages: DataFrame) -> DataFrame:
     named = messages.where("list_id is not null and message_id is not null")
     named = named.groupBy(KEY).agg(F.min(F.struct("sent", "sender", "text")).alias("m")).select(*KEY, "m.*")
     links = materialize(reply_links(named).drop("sent"))
-    # Every step doubles how far up a row points; rows at their first message stop.
-    walk = links.select(*KEY, F.col("parent_id").alias("up"), F.lit(1).alias("depth"))
-    while True:
-        further = walk.select("list_id", F.col("message_id").alias("up"), F.col("up").alias("next"), F.col("depth").alias("more"))
-        joined = walk.join(further, ["list_id", "up"], "left")
+    # Every step doubles how far up a row points. Rows that reach their first message leave the loop.
+    ended, walk = [], links.select(*KEY, F.col("parent_id").alias("up"), F.lit(1).alias("depth"), F.lit(False).alias("ended"))
+    while walk.take(1):
+        further = reduce(DataFrame.unionByName, ended, walk).select(
+            "list_id", F.col("message_id").alias("up"), F.col("up").alias("next"), F.col("depth").alias("more"), F.col("ended").alias("last")
+        )
         depth = F.col("depth") + F.coalesce("more", F.lit(0))
-        walk = materialize(joined.select(*KEY, F.coalesce("next", "up").alias("up"), depth.alias("depth"), F.col("next").isNotNull().alias("moved")))
-        if not walk.where("moved").take(1):
-            break
-        walk = walk.drop("moved")
-    placed = links.join(walk.drop("moved"), KEY)
+        step = materialize(walk.join(further, ["list_id", "up"], "left").select(
+            *KEY, F.coalesce("next", "up").alias("up"), depth.alias("depth"), F.coalesce("last", F.lit(True)).alias("ended")
+        ))
+        ended.append(step.where("ended"))
+        walk = step.where("not ended")
+    placed = links.join(reduce(DataFrame.unionByName, ended, walk).drop("ended"), KEY)
     bodies = named.select(*KEY, "sent", "sender", own_text(F.col("text")).alias("body")).join(placed, KEY, "left")
     alone = messages.where("list_id is null or message_id is null").select(*KEY, "sent", "sender", own_text(F.col("text")).alias("body"))
     rows = bodies.unionByName(alone, allowMissingColumns=True)

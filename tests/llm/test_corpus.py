@@ -79,3 +79,15 @@ def test_conversations(spark):
         1: (1, 0, None, "Shall we meet?\nI have time on Monday."), 2: (1, 1, 1, "Yes."), 3: (1, 2, 2, "Good."),
         4: (4, 0, None, ""), 5: (5, 0, None, "other list"), None: (None, 0, None, "lost"),
     }
+
+
+def test_long_threads_and_mail_without_quotes(spark):
+    # Made-up mail: one thread of 21 replies beside one of two.
+    long = [(1, k, k, "a", f"> line {k - 1}\nline {k}") for k in range(22)]
+    rows = [*long, (2, 0, 0, "b", "first"), (2, 1, 1, "b", "> first\nsecond")]
+    mail = spark.createDataFrame(rows, "list_id long, message_id long, sent long, sender string, text string")
+    found = {(r.list_id, r.message_id): (r.conversation_id, r.depth) for r in build_conversations(mail).collect()}
+    assert found == {(r[0], r[1]): (0, r[1]) for r in rows}
+    plain = build_conversations(mail.where("message_id = 0")).collect()
+    assert sorted((r.list_id, r.conversation_id, r.depth) for r in plain) == [(1, 0, 0), (2, 0, 0)]
+    assert build_conversations(mail.limit(0)).count() == 0
