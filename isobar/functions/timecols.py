@@ -26,11 +26,6 @@ def local_wallclock(epoch="epoch", zone="zone") -> Column:
     return F.convert_timezone(F.lit("UTC"), as_col(zone), utc_wallclock(epoch))
 
 
-def format_local_time(epoch, pattern: str, zone) -> Column:
-    """Format an instant as text in a named zone."""
-    return F.date_format(local_wallclock(epoch, zone), pattern)
-
-
 def utc_text(epoch="epoch") -> Column:
     """``yyyy-MM-dd HH:mm:ss`` text of an epoch in UTC."""
     return F.date_format(utc_wallclock(epoch), "yyyy-MM-dd HH:mm:ss")
@@ -40,16 +35,6 @@ def utc_year(epoch="epoch") -> Column:
     return F.year(utc_wallclock(epoch))
 
 
-def date_prefix(text) -> Column:
-    """The text before the first space; on a ``time_utc`` value, the UTC date."""
-    return F.substring_index(as_col(text), " ", 1)
-
-
-def yearless_key(ts) -> Column:
-    """Timestamp text without its year (``MM-dd HH:mm:ss``)."""
-    return F.date_format(as_col(ts), "MM-dd HH:mm:ss")
-
-
 def calendar_date(year, month, day) -> Column:
     """A date built from its parts; invalid parts give null."""
     text = F.format_string("%04d-%02d-%02d", as_col(year), as_col(month), as_col(day))

@@ -1,4 +1,4 @@
-"""Unit conversions and number parsing."""
+"""Unit conversions and missing numbers."""
 
 from __future__ import annotations
 
@@ -17,8 +17,3 @@ def nan_to_null(col) -> Column:
     """NaN becomes null, so aggregates skip it instead of turning NaN."""
     c = as_col(col)
     return F.when(F.isnan(c), F.lit(None).cast("double")).otherwise(c)
-
-
-def to_number(col) -> Column:
-    """Text or number to double; unparseable input and NaN become null."""
-    return nan_to_null(as_col(col).try_cast("double"))

@@ -3,8 +3,8 @@
 The series is first made regular: a grid anchored at each station's first
 reading, valued by linear interpolation in time between the bracketing
 readings. Then, for each period in ascending order, a centred moving
-average (window 2*(period//2)+1, shrinking at the ends) estimates the
-trend, the per-phase mean of the detrended values (centred to sum to zero)
+average over one period (an even period's two end rows count half;
+windows shrink at the ends of the series) estimates the trend, the per-phase mean of the detrended values (centred to sum to zero)
 is that period's seasonal component, and it is removed before the next
 period. The final trend is the centred moving average of the fully
 deseasonalised series; the residual is what remains, so the components
@@ -44,26 +44,37 @@ def regular_series(readings: DataFrame, value: str = "temp", step: int = 1_800,
     return filled.where("_on").select(*keys, "epoch", value)
 
 
-def centred_mean(df: DataFrame, col: str, half: int, keys: Sequence[str] = KEYS) -> DataFrame:
-    """Mean of ``col`` over positions [i - half, i + half] clipped to the series, as ``_ma``."""
+def centred_mean(df: DataFrame, col: str, period: int, keys: Sequence[str] = KEYS) -> DataFrame:
+    """Mean of ``col`` over the ``period`` rows around each row, clipped to the series, as ``_ma``.
+
+    An even period takes one more row and counts the first and last half, so that every
+    phase of the period has the same weight.
+    """
     keys = list(keys)
+    half = period // 2
     cum = sr.prefix_sums(df, [col], keys, totals=True)
-    j = sr.with_row_offsets(cum, {"_right": (f"cum_{col}", -half), "_left": (f"cum_{col}", half + 1)}, keys)
+    offsets = {"_right": (f"cum_{col}", -half), "_left": (f"cum_{col}", half + 1)}
+    if period % 2 == 0:
+        offsets |= {"_first": (col, half), "_last": (col, -half)}
+    j = sr.with_row_offsets(cum, offsets, keys)
     hi = F.least(F.col("n"), F.col("position") + half)
     lo = F.greatest(F.lit(1), F.col("position") - half)
     right = F.coalesce(F.col("_right"), F.col(f"tot_{col}"))
     left = F.coalesce(F.col("_left"), F.lit(0.0))
-    return j.withColumn("_ma", (right - left) / (hi - lo + 1).cast("double")).drop(
-        f"cum_{col}", "_right", "_left", f"tot_{col}"
-    )
+    total, weight = right - left, (hi - lo + 1).cast("double")
+    if period % 2 == 0:
+        for end in ("_first", "_last"):
+            total = total - F.coalesce(F.col(end), F.lit(0.0)) / 2
+            weight = weight - F.when(F.col(end).isNotNull(), 0.5).otherwise(0.0)
+    return j.withColumn("_ma", total / weight).drop(f"cum_{col}", f"tot_{col}", *offsets)
 
 
 def decompose(
-    regular: DataFrame, periods: Sequence[int] = (24, 672), value: str = "temp", keys: Sequence[str] = KEYS, checkpoint: bool = True
+    regular: DataFrame, periods: Sequence[int] = (48, 672), value: str = "temp", keys: Sequence[str] = KEYS, checkpoint: bool = True
 ) -> DataFrame:
     """Trend, one seasonal column per period, and residual for each regular series.
 
-    Periods count rows. A period that a series doesn't cover more than twice has
+    Periods count rows; on a half-hour grid the defaults are a day and two weeks. A period that a series doesn't cover more than twice has
     no seasonal component there: it is null and counts as 0.
     """
     keys = list(keys)
@@ -73,7 +84,7 @@ def decompose(
     if checkpoint:
         df = materialize(df)
     for p in periods:
-        ma = centred_mean(df, "_des", p // 2, keys)
+        ma = centred_mean(df, "_des", p, keys)
         detr = ma.withColumn("_phase", (F.col("position") - 1) % p)
         phase = detr.groupBy(*keys, "_phase").agg(F.avg(F.col("_des") - F.col("_ma")).alias("_s"))
         phase = phase.withColumn("_s", F.col("_s") - F.avg("_s").over(Window.partitionBy(*keys)))
@@ -90,7 +101,7 @@ def decompose(
         )
         if checkpoint:
             df = materialize(df)
-    trend = centred_mean(df, "_des", periods[-1] // 2, keys).withColumnRenamed("_ma", "trend")
+    trend = centred_mean(df, "_des", periods[-1], keys).withColumnRenamed("_ma", "trend")
     seasonal = [F.coalesce(f"seasonal_{p}", F.lit(0.0)) for p in periods]
     total = seasonal[0]
     for c in seasonal[1:]:

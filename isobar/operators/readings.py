@@ -13,7 +13,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from isobar.functions.units import nan_to_null
 
@@ -68,20 +67,6 @@ def drop_incomplete(df: DataFrame, cols: Sequence[str] | None = None) -> DataFra
     return df.where(complete_row(df, cols))
 
 
-def drop_sentinels(df: DataFrame, col: str, values=(-99,)) -> DataFrame:
-    """Remove rows whose value numerically equals a missing-value marker."""
-    return df.where(~F.col(col).isin(*[float(v) for v in values]) | F.col(col).isNull())
-
-
-def filter_threshold(df: DataFrame, col: str, below=None, above=None) -> DataFrame:
-    """Strict comparison on a measure."""
-    if below is not None:
-        df = df.where(F.col(col) < F.lit(below))
-    if above is not None:
-        df = df.where(F.col(col) > F.lit(above))
-    return df
-
-
 def missing_as_null(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """NaN measures become null so that they count as missing."""
     return df.withColumns({c: nan_to_null(c) for c in cols})
@@ -95,26 +80,3 @@ def readings(obs: DataFrame, measures: Sequence[str] = ("temp",)) -> DataFrame:
 def series(obs: DataFrame, value: str = "temp") -> DataFrame:
     """Readings with a value, the input of every series operator."""
     return readings(obs, (value,)).where(F.col(value).isNotNull())
-
-
-def project_columns(df: DataFrame, keep=None, drop=(), rename=None) -> DataFrame:
-    """Select, drop and rename columns in one projection."""
-    if keep is not None:
-        df = df.select(*keep)
-    if drop:
-        df = df.drop(*drop)
-    if rename:
-        df = df.withColumnsRenamed(dict(rename))
-    return df
-
-
-def typed_null(dtype: T.DataType) -> Column:
-    return F.lit(None).cast(dtype)
-
-
-def union_archives(frames: Sequence[DataFrame]) -> DataFrame:
-    """UNION ALL by column name; columns missing from a frame become null."""
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
-    return out

@@ -65,10 +65,10 @@ def halo_blocks(
     Adds ``_pb`` (the block a copy belongs to) and ``_own`` (true for the
     original row). A window partitioned by (keys, ``_pb``) and ordered by
     position then sees ``before`` rows ahead of and ``after`` rows behind
-    every own row. Only ``(before + after) / block`` of the rows are copied.
+    every own row. Only ``(before + after) / block`` of the rows are copied. A block
+    grows to the widest halo, so any distance works.
     """
-    if before > block or after > block:
-        raise ValueError("halo wider than a block")
+    block = max(block, before, after)
     p0 = F.col(pos) - 1
     pb = F.floor(p0 / F.lit(block)).cast("long")
     off = p0 - pb * F.lit(block)
@@ -134,11 +134,6 @@ def prefix_sums(
     )
 
 
-def lag_columns(df: DataFrame, col: str, lags: Sequence[int], keys: Sequence[str] = KEYS, prefix: str | None = None):
-    prefix = prefix or f"{col}_l"
-    return with_row_offsets(df, {f"{prefix}{k}": (col, k) for k in lags}, keys)
-
-
 def fill_linear(
     df: DataFrame,
     cols: Sequence[str],
@@ -327,12 +322,3 @@ def moving_average(days: DataFrame, k: int = 5, keys: Sequence[str] = KEYS, valu
     return days.select(
         *keys, "date", value, F.when(F.count(value).over(w) == k, F.avg(value).over(w)).alias("moving_avg")
     )
-
-
-def align_series(frames: dict[str, DataFrame], on: Sequence[str], value: str = "temp") -> DataFrame:
-    """Outer-align several series on shared index columns, one value column per frame."""
-    out = None
-    for name, df in frames.items():
-        part = df.select(*on, F.col(value).alias(name))
-        out = part if out is None else out.join(part, list(on), "full")
-    return out

@@ -18,7 +18,7 @@ from isobar.operators.joins import join_small
 from isobar.operators.zones import attach_zone
 from isobar.session import materialize, scratch_path
 from isobar.sources.archive import persist_evaluation
-from isobar.plans.common import LOCAL_READINGS_PREFIX, local_readings, lookup, readings, readings_cte, series
+from isobar.plans.common import LOCAL_READINGS_PREFIX, local_readings, lookup, observations, readings, readings_cte, series
 
 TEMPS = ("temp", "temp_min", "temp_max")
 
@@ -138,31 +138,35 @@ SELECT station_id, epoch, fill_source, temp, temp_min, temp_max FROM (""" + _int
 
 
 def _station_zones(spark, root) -> DataFrame:
-    """Zone of every station id, from the labels of its readings."""
-    r = readings(spark, root, measures=(), extra=["station"]).select("station_id", "station")
-    z = attach_zone(r.select("station_id", "station").distinct(), lookup(spark, root))
+    """Zone of every station id, from the distinct spellings of its name."""
+    z = attach_zone(observations(spark, root, ["station_id", "station"]).distinct(), lookup(spark, root))
     return z.groupBy("station_id").agg(F.min("zone").alias("zone"))
 
 
+def _local_with_slots(spark, root, step=1_800, min_gap=sr.DAY) -> DataFrame:
+    """Readings and outage slots with their station's local calendar."""
+    rows = join_small(_with_slots(spark, root, step, min_gap), _station_zones(spark, root), "station_id")
+    return with_local_calendar(rows, fields=["date", "year", "month", "day", "hour"])
+
+
 def _climatology_fill(spark, root, step=1_800, min_gap=sr.DAY) -> DataFrame:
-    """Readings and outage slots; slots valued from the same local hour of other years."""
-    u = _with_slots(spark, root, step, min_gap)
-    zones = _station_zones(spark, root)
-    local = with_local_calendar(join_small(u, zones, "station_id"), fields=["date", "year", "month", "day", "hour"])
-    donors = cl.hourly_climatology(local.where(F.col("fill_source") == "observed")).select(
+    """Readings and outage slots; slots valued from the same local hour of other years.
+
+    Only slots are joined to the donor hours; readings pass by unchanged.
+    """
+    local = _local_with_slots(spark, root, step, min_gap)
+    observed = local.where(F.col("fill_source") == "observed")
+    donors = cl.hourly_climatology(observed).select(
         "station_id", "month", "day", "hour",
         F.col("temp_mean").alias("_d_mean"), F.col("temp_min").alias("_d_min"), F.col("temp_max").alias("_d_max"),
     )
-    j = local.join(donors, ["station_id", "month", "day", "hour"], "left")
-    slot = F.col("fill_source") == "slot"
-    has = F.col("_d_mean").isNotNull()
-    return j.select(
-        "station_id", "epoch", "date", "year",
-        F.when(slot & has, "climatology").when(slot, "interpolated").otherwise(F.col("fill_source")).alias("fill_source"),
-        F.when(slot, F.col("_d_mean")).otherwise(F.col("temp")).alias("temp"),
-        F.when(slot, F.col("_d_min")).otherwise(F.col("temp_min")).alias("temp_min"),
-        F.when(slot, F.col("_d_max")).otherwise(F.col("temp_max")).alias("temp_max"),
+    slots = local.where(F.col("fill_source") == "slot").join(donors, ["station_id", "month", "day", "hour"], "left")
+    valued = slots.select(
+        "station_id", "epoch", "date",
+        F.when(F.col("_d_mean").isNotNull(), "climatology").otherwise("interpolated").alias("fill_source"),
+        F.col("_d_mean").alias("temp"), F.col("_d_min").alias("temp_min"), F.col("_d_max").alias("temp_max"),
     )
+    return observed.select("station_id", "epoch", "date", "fill_source", *TEMPS).unionByName(valued)
 
 
 def fill_outages_climatology(spark: SparkSession, root: str) -> DataFrame:
@@ -192,11 +196,10 @@ def filled_daily_extremes(spark: SparkSession, root: str) -> DataFrame:
 
 def fill_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Observed local days per station and year before and after the climatology fill."""
-    filled = _climatology_fill(spark, root)
-    return filled.groupBy("station_id", "year").agg(
-        F.count_distinct(F.when(F.col("fill_source") == "observed", F.col("date"))).alias("days_before"),
-        F.count_distinct("date").alias("days_after"),
+    days = _local_with_slots(spark, root).groupBy("station_id", "year", "date").agg(
+        F.bool_or(F.col("fill_source") == "observed").alias("seen")
     )
+    return days.groupBy("station_id", "year").agg(F.count_if("seen").alias("days_before"), F.count("*").alias("days_after"))
 
 
 def chronological_split(spark: SparkSession, root: str, train: float = 0.98) -> DataFrame:
@@ -222,11 +225,14 @@ SELECT station_id, epoch, CASE WHEN position <= floor(0.98 * n) THEN temp END AS
 
 
 def earliest_readings(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
-    """The first n readings of each station in time order, missing temperatures included."""
-    pos = sr.with_positions(_all_readings(spark, root, ("temp",)))
-    return pos.where(F.col("position") <= n).select(
-        "station_id", F.col("position").cast("int").alias("rank"), "epoch", "temp"
-    )
+    """The first n readings of each station in time order, missing temperatures included.
+
+    Spark applies the rank limit in each task before the shuffle, so a station's task
+    gets at most n rows from every other.
+    """
+    rank = F.row_number().over(Window.partitionBy("station_id").orderBy("epoch"))
+    ranked = _all_readings(spark, root, ("temp",)).withColumn("rank", rank)
+    return ranked.where(F.col("rank") <= n).select("station_id", "rank", "epoch", "temp")
 
 
 EARLIEST_READINGS_SQL = SERIES_PREFIX + """
@@ -296,22 +302,26 @@ FROM s QUALIFY position + 48 <= n"""
 def rolling_time_mean(spark: SparkSession, root: str, seconds: int = 172_800) -> DataFrame:
     """Mean temperature over the ``seconds`` up to each reading, the reading included.
 
-    Rows are blocked by time (8 windows per block) and the last window of
-    each block is copied into the next, so the range frame never needs a
-    whole station.
+    Each temperature is added to a running sum at its instant and taken off again
+    ``seconds`` later, so the work doesn't depend on how many readings a window holds.
+    Rows are blocked by time (8 windows per block) and the last window of each block is
+    copied into the next, so no sum needs a whole station.
     """
     s = series(spark, root)
     block = 8 * seconds
     b = F.floor(F.col("epoch") / F.lit(block)).cast("long")
     tail = (F.col("epoch") - b * F.lit(block)) >= F.lit(block - seconds)
-    h = s.withColumn("_b", F.explode(F.when(tail, F.array(b, b + 1)).otherwise(F.array(b)))).withColumn(
-        "_own", F.col("_b") == b
-    )
-    w = Window.partitionBy("station_id", "_b").orderBy("epoch").rangeBetween(-(seconds - 1), 0)
-    return (
-        h.withColumns({"n_window": F.count("temp").over(w), "rolling_mean": F.avg("temp").over(w)})
-        .where("_own")
-        .select("station_id", "epoch", "n_window", "rolling_mean")
+    copies = s.select("station_id", "epoch", "temp", b.alias("_home"), F.explode(F.when(tail, F.array(b, b + 1)).otherwise(F.array(b))).alias("_b"))
+    enter = F.struct(F.col("epoch").alias("epoch"), F.col("temp").alias("change"), F.lit(1).alias("step"))
+    leave = F.struct((F.col("epoch") + seconds).alias("epoch"), (-F.col("temp")).alias("change"), F.lit(-1).alias("step"))
+    changes = copies.select("station_id", "_home", "_b", F.inline(F.array(enter, leave)))
+    # Readings that leave after the end of their block concern no row in it.
+    changes = changes.where(F.floor(F.col("epoch") / F.lit(block)) <= F.col("_b"))
+    # A range frame takes in everything at the same instant, whichever comes first.
+    w = Window.partitionBy("station_id", "_b").orderBy("epoch").rangeBetween(Window.unboundedPreceding, 0)
+    sums = changes.withColumns({"n_window": F.sum("step").over(w), "_sum": F.sum("change").over(w)})
+    return sums.where((F.col("step") == 1) & (F.col("_home") == F.col("_b"))).select(
+        "station_id", "epoch", "n_window", (F.col("_sum") / F.col("n_window")).alias("rolling_mean")
     )
 
 

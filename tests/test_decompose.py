@@ -7,21 +7,28 @@ from isobar.operators.decompose import decompose, regular_series
 STEP = 1_800
 
 
-def _centred(x, half):
-    n = len(x)
-    return np.array([x[max(0, i - half) : min(n, i + half + 1)].mean() for i in range(n)])
+def _centred(x, period):
+    n, half = len(x), period // 2
+    weights = np.ones(2 * half + 1)
+    if period % 2 == 0:
+        weights[[0, -1]] = 0.5
+    out = []
+    for i in range(n):
+        lo, hi = max(0, i - half), min(n, i + half + 1)
+        out.append(np.average(x[lo:hi], weights=weights[lo - i + half : hi - i + half]))
+    return np.array(out)
 
 
 def _brute(y, periods):
     des = y.copy()
     seasonal = {}
     for p in sorted(periods):
-        detr = des - _centred(des, p // 2)
+        detr = des - _centred(des, p)
         phase = np.arange(len(y)) % p
         means = np.array([detr[phase == k].mean() for k in range(p)])
         seasonal[p] = (means - means.mean())[phase]
         des = des - seasonal[p]
-    trend = _centred(des, max(periods) // 2)
+    trend = _centred(des, max(periods))
     return trend, seasonal, y - trend - sum(seasonal.values())
 
 
@@ -50,11 +57,25 @@ def test_regular_series_interpolates_onto_grid(spark):
 
 
 def test_decompose_matches_direct_computation(spark):
-    periods = (4, 12)
+    _check(spark, (4, 12))
+
+
+def test_odd_period_matches_direct_computation(spark):
+    _check(spark, (5, 12))
+
+
+def test_constant_season_leaves_no_trace_in_trend(spark):
+    rows = [(1, k * STEP, float(k % 4)) for k in range(80)]
+    reg = spark.createDataFrame(rows, "station_id long, epoch long, temp double")
+    got = decompose(reg, (4,), checkpoint=False).where("position between 3 and 78").toPandas()
+    assert np.allclose(got.trend, 1.5, atol=0.05)
+
+
+def _check(spark, periods):
     reg = regular_series(_readings(spark), "temp", STEP)
     got = decompose(reg, periods, checkpoint=False).orderBy("station_id", "position").toPandas()
     short, got = got[got.station_id == 2], got[got.station_id == 1].reset_index(drop=True)
-    assert len(short) == 10 and short.seasonal_12.isna().all() and short.seasonal_4.notna().all()
+    assert len(short) == 10 and short.seasonal_12.isna().all() and short[f"seasonal_{periods[0]}"].notna().all() == (len(short) > 2 * periods[0])
     y = reg.where("station_id = 1").orderBy("epoch").toPandas().temp.to_numpy()
     trend, seasonal, resid = _brute(y, periods)
     assert np.allclose(got.value, y)
@@ -62,4 +83,4 @@ def test_decompose_matches_direct_computation(spark):
     for p in periods:
         assert np.allclose(got[f"seasonal_{p}"], seasonal[p], atol=1e-9)
     assert np.allclose(got.resid, resid, atol=1e-9)
-    assert np.allclose(got.trend + got.seasonal_4 + got.seasonal_12 + got.resid, got.value)
+    assert np.allclose(got.trend + got[f"seasonal_{periods[0]}"] + got.seasonal_12 + got.resid, got.value)

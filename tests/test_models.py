@@ -183,3 +183,31 @@ def test_distributed_lambda_matches_local_fit(spark):
     want = st.fit_yeo_johnson_lambda(vals, counts.astype(float))
     assert abs(got[1] - want) < 1e-6
     assert got[2] is None
+
+
+def test_variance_ratio_p_at_tabled_points(spark):
+    """Upper 2.5 and 0.5 percent points of the F distribution for equal degrees of freedom."""
+    from isobar.functions.normal import variance_ratio_p
+
+    rows = [(10, 3.717, 0.05), (30, 2.074, 0.05), (60, 1.667, 0.05), (30, 2.628, 0.01), (30, 1.0, 1.0), (30, 1 / 2.074, 0.05)]
+    df = spark.createDataFrame(rows, "size int, ratio double, p double")
+    for row in df.withColumn("got", variance_ratio_p(df["ratio"], df["size"])).collect():
+        assert abs(row.got - row.p) < 0.001, row
+
+
+def test_diagnostics_match_residuals(spark):
+    """Residual tests and criteria against a direct computation from the fitted residuals."""
+    noise = np.random.default_rng(8).normal(size=600)
+    rows = [(1, i + 1, 600, float(10 + 4 * np.sin(i * np.pi / 24) + noise[i] + 0.5 * noise[i - 1])) for i in range(600)]
+    pos = spark.createDataFrame(rows, "station_id long, position long, n long, temp double")
+    got = sa.model_diagnostics(pos).collect()[0]
+    e = sa.residuals(pos, sa.fit_sarima(pos), "temp", ["station_id"]).orderBy("position").toPandas().resid.to_numpy()
+    n, d, third = len(e), e - e.mean(), len(e) // 3
+    r = np.array([(d[k:] * d[:-k]).sum() for k in range(1, 11)]) / (d @ d)
+    skew, kurtosis = (d**3).mean() / (d**2).mean() ** 1.5, (d**4).mean() / (d**2).mean() ** 2
+    assert got.n_used == n
+    assert np.isclose(got.ljung_box, n * (n + 2) * (r**2 / (n - np.arange(1, 11))).sum(), rtol=1e-6)
+    assert np.isclose(got.jarque_bera, n / 6 * (skew**2 + (kurtosis - 3) ** 2 / 4), rtol=1e-6)
+    assert np.isclose(got.heteroskedasticity_h, (e[-third:] ** 2).sum() / (e[:third] ** 2).sum(), rtol=1e-6)
+    llf = -n / 2 * (np.log(2 * np.pi * (e**2).mean()) + 1)
+    assert np.isclose(got.llf, llf, rtol=1e-6) and np.isclose(got.aic, 12 - 2 * llf, rtol=1e-6)

@@ -45,3 +45,13 @@ def test_fills_keep_observed_values(spark, data_dir):
         assert j.where(F.col("fill_source") != "observed").count() == 0
         slots = out.where(F.col("fill_source") != "observed")
         assert slots.join(obs, ["station_id", "epoch"], "left_semi").count() == 0
+
+
+def test_offsets_reach_beyond_a_block(spark):
+    """A lag of more rows than a block holds finds its row."""
+    from isobar.operators.series import with_row_offsets
+
+    rows = spark.range(1, 25_001).selectExpr("1L AS station_id", "id AS position", "CAST(id AS DOUBLE) AS temp")
+    got = with_row_offsets(rows, {"back": ("temp", 10_000), "ahead": ("temp", -9_000)})
+    assert got.count() == 25_000
+    assert got.where("back <=> IF(position > 10000, temp - 10000, NULL) AND ahead <=> IF(position <= 16000, temp + 9000, NULL)").count() == 25_000
