@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from isobar.operators.joins import bounded_broadcast
+from isobar.operators.joins import bounded_broadcast, join_small
 
 
 def file_stem(path="source_file") -> Column:
@@ -36,14 +36,14 @@ def scan_station_files(df: DataFrame, spellings: DataFrame) -> DataFrame:
     """Rows stored under a named station in either layout, labelled with its name.
 
     ``spellings`` maps every accepted spelling (``text``) to its canonical
-    name (``label``). Matching is exact on text. A path contributes two
-    candidate names, the flat file's stem and the yearly file's folder, and
-    each is equi-joined to the small spelling table.
+    name (``label``). Matching is exact on text. Each distinct path contributes two
+    candidate names, the flat file's stem and the yearly file's folder, which are
+    equi-joined to the small spelling table; rows then find their label by path.
     """
     below = F.regexp_replace(F.col("source_file"), r"^[^/]*/", "")
     flat = F.regexp_extract(below, r"^(.*)\.tab$", 1)
     yearly = F.regexp_extract(below, r"^(.*)/[^/]*\.tab$", 1)
     cand = F.array_distinct(F.array(flat, yearly))
-    exploded = df.withColumn("_cand", F.explode(F.filter(cand, lambda c: c != F.lit(""))))
+    paths = df.select("source_file").distinct().withColumn("_cand", F.explode(F.filter(cand, lambda c: c != F.lit(""))))
     sp = bounded_broadcast(spellings.select(F.col("text").alias("_cand"), F.col("label").alias("station_label")).distinct())
-    return exploded.join(sp, "_cand").select("station_label", *df.columns)
+    return join_small(df, paths.join(sp, "_cand").drop("_cand"), "source_file").select("station_label", *df.columns)
