@@ -3,8 +3,9 @@
 Words lose the marks around them and their case. Numbers, units and capitalised words become
 typed slots. Every eight words in a row form a template window, whose hash is looked up among
 the benchmark's windows: a Bloom filter lets possible hits through, a hash join removes the
-false ones. Hits of one item at one alignment must agree on what stands in each slot: one
-value here for one value there. Then the text holds the item, as it is or with other values.
+false ones. Hits of one item at one alignment must mostly agree on what stands in its slots:
+the same value here wherever the item repeats a value. Then the text holds the item, as it is
+or with other values. Windows whose values equal the item's own need no such check.
 
 Defined cases: a null or empty text holds nothing. Items of fewer than eight words are one
 window; those of fewer than five can't be told from ordinary text and are left out. A window
@@ -15,6 +16,7 @@ without an id are left out; a document without an id is reported with a null id.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,6 +32,8 @@ from isobar.session import materialize
 WIDTH, SHORTEST = 8, 5
 # Windows at one alignment from which an item counts as found, or all that it has.
 LEAST_WINDOWS = 5
+# Part of an item's slots that must agree, so an edit of one of several equal values doesn't hide a copy.
+LEAST_AGREEING = 0.5
 NUMBER, NAME, UNIT = 1, 2, 3
 UNITS = (
     "mm cm m km mg g kg ml l ms s min h hz mb gb w kw v percent degrees cent cents dollar dollars euro euros "
@@ -105,6 +109,17 @@ def benchmark_windows(items: DataFrame, id_col: str, text_col: str) -> DataFrame
     return first.select("template", F.col("first.id").alias("item"), F.col("first.at").alias("item_at"), F.col("first.slots").alias("item_slots"))
 
 
+def agreeing(there: pa.Array, here: pa.Array) -> pa.Array:
+    """Part of the slots that hold the most frequent of the values that stand for their item's value."""
+    out = []
+    for item, doc in zip(there.to_pylist(), here.to_pylist()):
+        most: dict[int, int] = {}
+        for (value, _), n in Counter(zip(item, doc)).items():
+            most[value] = max(most.get(value, 0), n)
+        out.append(sum(most.values()) / len(item) if item else 1.0)
+    return pa.array(out, pa.float64())
+
+
 def find_benchmark_items(
     docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text"
 ) -> DataFrame:
@@ -124,15 +139,19 @@ def find_benchmark_items(
     kind = docs.schema[id_col].dataType.simpleString()
     possible = docs.select(id_col, text_col).mapInArrow(build, f"id {kind}, at long, template long, slots array<long>")
     sizes = known.groupBy("item").agg(F.count("*").alias("all"))
-    pairs = F.arrays_zip(F.col("item_slots").alias("there"), F.col("slots").alias("here"))
-    found = possible.join(known, "template").select("id", "item", (F.col("at") - F.col("item_at")).alias("shift"), "item_at", pairs.alias("pairs"))
+    slots = F.transform("item_slots", lambda v, k: F.struct((F.col("item_at") + k).alias("place"), v.alias("there"), F.get("slots", k).alias("here")))
+    found = possible.join(known, "template").select(
+        "id", "item", (F.col("at") - F.col("item_at")).alias("shift"), "item_at",
+        F.filter(slots, lambda p: p["there"] != 0).alias("pairs"), (F.col("slots") == F.col("item_slots")).alias("same"),
+    )
     aligned = found.groupBy("id", "item", "shift").agg(
-        F.countDistinct("item_at").alias("windows"), F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("pairs")
+        F.size(F.collect_set("item_at")).alias("windows"), F.size(F.collect_set(F.when(F.col("same"), F.col("item_at")))).alias("same"),
+        F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("pairs"),
     )
-    there, here = (F.size(F.array_distinct(F.col(f"pairs.{c}"))) for c in ("there", "here"))
-    agreed = aligned.where((there == F.size("pairs")) & (here == F.size("pairs")))
+    least = F.least(F.lit(LEAST_WINDOWS), F.col("all"))
+    enough = aligned.join(sizes, "item").where(F.col("windows") >= least)
+    enough = enough.where((F.col("same") >= least) | (F.arrow_udf(agreeing, "double")(F.col("pairs.there"), F.col("pairs.here")) >= LEAST_AGREEING))
     changed = F.exists("pairs", lambda p: p["there"] != p["here"])
-    enough = agreed.join(sizes, "item").where(F.col("windows") >= F.least(F.lit(LEAST_WINDOWS), F.col("all")))
     best = enough.groupBy("id", "item").agg(F.max("windows").alias("windows"), F.max("all").alias("all"), F.min(changed).alias("changed"))
     return best.select(F.col("id").alias(id_col), F.col("item").alias(item_col), "windows", (F.col("windows") / F.col("all")).alias("share"), "changed")
 

@@ -67,6 +67,16 @@ def test_benchmark_items(spark):
     assert find_benchmark_items(docs, items.limit(0)).count() == 0
 
 
+def test_benchmark_items_with_an_edited_or_merged_value(spark):
+    # Made-up questions: one of two equal names is edited, and two different numbers become equal.
+    names = "The farmer sells all of his old sheep at noon and The baker buys some of them before the rain starts"
+    numbers = "if there are 3 apples and 5 pears in the basket how many of them are left after lunch today"
+    docs = [(1, names.replace("The baker", "Our baker")), (2, numbers.replace("3", "4").replace("5", "4"))]
+    docs = spark.createDataFrame(docs, "doc_id long, text string")
+    items = spark.createDataFrame([(7, names), (8, numbers)], "item_id long, text string")
+    assert {(r.doc_id, r.item_id, r.changed) for r in find_benchmark_items(docs, items).collect()} == {(1, 7, True), (2, 8, True)}
+
+
 def test_conversations(spark):
     # Made-up mail.
     rows = [
