@@ -9,9 +9,10 @@ or with other values. Windows whose values equal the item's own need no such che
 
 Defined cases: a null or empty text holds nothing. Items of fewer than eight words are one
 window; those of fewer than five can't be told from ordinary text and are left out. A window
-that several items have counts for the one with the smallest id, so of items with equal
-templates that one is named. Windows with more slots than plain words are passed over. Items
-without an id are left out; a document without an id is reported with a null id.
+that several items have counts for each of them. Where one of them stands unchanged, those
+that begin at the same word and only fit with other values are not named, unless more of their
+windows are found. Windows with more slots than plain words are passed over. Items without an
+id are left out; a document without an id is reported with a null id.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from isobar.llm import bloom
@@ -96,7 +97,7 @@ def _rows(ids: pa.Array, texts: pa.Array, widths: list[int] | None, seen: np.nda
 
 
 def benchmark_windows(items: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Distinct template windows of the items, each with its first item, position and slot values."""
+    """Distinct template windows and slot values of every item, each with its first position."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -105,8 +106,7 @@ def benchmark_windows(items: DataFrame, id_col: str, text_col: str) -> DataFrame
     kind = items.schema[id_col].dataType.simpleString()
     items = items.where(F.col(id_col).isNotNull()).select(id_col, text_col)
     found = items.mapInArrow(build, f"id {kind}, at long, template long, slots array<long>")
-    first = found.groupBy("template").agg(F.min(F.struct("id", "at", "slots")).alias("first"))
-    return first.select("template", F.col("first.id").alias("item"), F.col("first.at").alias("item_at"), F.col("first.slots").alias("item_slots"))
+    return found.groupBy("template", F.col("id").alias("item"), F.col("slots").alias("item_slots")).agg(F.min("at").alias("item_at"))
 
 
 def agreeing(there: pa.Array, here: pa.Array) -> pa.Array:
@@ -151,8 +151,10 @@ def find_benchmark_items(
     least = F.least(F.lit(LEAST_WINDOWS), F.col("all"))
     enough = aligned.join(sizes, "item").where(F.col("windows") >= least)
     enough = enough.where((F.col("same") >= least) | (F.arrow_udf(agreeing, "double")(F.col("pairs.there"), F.col("pairs.here")) >= LEAST_AGREEING))
-    changed = F.exists("pairs", lambda p: p["there"] != p["here"])
-    best = enough.groupBy("id", "item").agg(F.max("windows").alias("windows"), F.max("all").alias("all"), F.min(changed).alias("changed"))
+    enough = enough.withColumn("changed", F.exists("pairs", lambda p: p["there"] != p["here"]))
+    unchanged = F.max(F.when(~F.col("changed"), F.col("windows"))).over(Window.partitionBy("id", "shift"))
+    named = enough.withColumn("unchanged", unchanged).where(~F.col("changed") | F.col("unchanged").isNull() | (F.col("windows") > F.col("unchanged")))
+    best = named.groupBy("id", "item").agg(F.max("windows").alias("windows"), F.max("all").alias("all"), F.min("changed").alias("changed"))
     return best.select(F.col("id").alias(id_col), F.col("item").alias(item_col), "windows", (F.col("windows") / F.col("all")).alias("share"), "changed")
 
 

@@ -77,6 +77,15 @@ def test_benchmark_items_with_an_edited_or_merged_value(spark):
     assert {(r.doc_id, r.item_id, r.changed) for r in find_benchmark_items(docs, items).collect()} == {(1, 7, True), (2, 8, True)}
 
 
+def test_benchmark_items_of_one_template(spark):
+    # Made-up questions that differ only in their numbers.
+    ask = "if there are {} apples and {} pears in the basket how many of them are left after lunch today"
+    items = spark.createDataFrame([(1, ask.format(3, 3)), (2, ask.format(3, 5)), (3, ask.format(8, 9))], "item_id long, text string")
+    docs = spark.createDataFrame([(1, ask.format(3, 5)), (2, ask.format(3, 3)), (3, ask.format(6, 7))], "doc_id long, text string")
+    found = {(r.doc_id, r.item_id, r.changed) for r in find_benchmark_items(docs, items).collect()}
+    assert {f for f in found if f[0] < 3} == {(1, 2, False), (2, 1, False)} and {(3, 2, True), (3, 3, True)} <= found
+
+
 def test_conversations(spark):
     # Made-up mail.
     rows = [
