@@ -5,14 +5,15 @@ typed slots. Every eight words in a row form a template window, whose hash is lo
 the benchmark's windows: a Bloom filter lets possible hits through, a hash join removes the
 false ones. Hits of one item at one alignment must mostly agree on what stands in its slots:
 the same value here wherever the item repeats a value. Then the text holds the item, as it is
-or with other values. Windows whose values equal the item's own need no such check.
+or with other values. Windows are also looked up by their plain words, whatever their case, so
+a literal copy is found without slots and needs no such check.
 
 Defined cases: a null or empty text holds nothing. Items of fewer than eight words are one
 window; those of fewer than five can't be told from ordinary text and are left out. A window
 that several items have counts for each of them. Where one of them stands unchanged, those
 that begin at the same word and only fit with other values are not named, unless more of their
-windows are found. Windows with more slots than plain words are passed over. Items without an
-id are left out; a document without an id is reported with a null id.
+windows are found. Windows with more slots than plain words are only looked up by their plain
+words. Items without an id are left out; a document without an id is reported with a null id.
 """
 
 from __future__ import annotations
@@ -46,6 +47,28 @@ INNER = np.isin(np.arange(256), [*range(48, 58), *range(65, 91), *range(97, 123)
 _units = np.frombuffer(" ".join(UNITS).encode(), np.uint8)
 UNIT_CODES = np.sort(words(Run(0, _units, np.array([0, len(_units)]))).code)
 
+# The small letter of every character up to U+FFFF, where UTF-8 writes both in as many bytes.
+_small = [chr(i).lower() for i in range(1 << 16)]
+_bytes = lambda i: 1 + (i >= 0x80) + (i >= 0x800)
+SMALL = np.array([ord(c) if len(c) == 1 and _bytes(ord(c)) == _bytes(i) else i for i, c in enumerate(_small)])
+
+
+def folded(data: np.ndarray) -> np.ndarray:
+    """UTF-8 bytes with every capital letter turned into its small one."""
+    out = LOWER[data]
+    for lead, top, size in ((0xC0, 0xE0, 2), (0xE0, 0xF0, 3)):
+        at = np.flatnonzero((data[: len(data) - size + 1] >= lead) & (data[: len(data) - size + 1] < top))
+        code = data[at].astype(np.int64) - lead
+        for k in range(1, size):
+            code = code << 6 | data[at + k] & 63
+        small = SMALL[code]
+        at, small = at[small != code], small[small != code]
+        for k in range(size - 1, 0, -1):
+            out[at + k] = 0x80 | small & 63
+            small = small >> 6
+        out[at] = lead | small
+    return out
+
 
 def tokens(run: Run) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash, slot type (0 for a plain word) and text of every word of a run that has a letter or digit."""
@@ -54,7 +77,7 @@ def tokens(run: Run) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     lo, hi = np.searchsorted(inner, found.start), np.searchsorted(inner, found.end)
     full = hi > lo
     start, end, text = inner[lo[full]], inner[hi[full] - 1] + 1, found.text[full]
-    code = span_codes(LOWER[run.data], start, end)
+    code = span_codes(folded(run.data), start, end)
     head, second = run.data[start], run.data[np.minimum(start + 1, len(run.data) - 1)] if len(start) else run.data[:0]
     kind = np.zeros(len(code), np.int8)
     # UTF-8 writes the capitals from À to Þ as C3 80 to C3 9E.
@@ -65,16 +88,25 @@ def tokens(run: Run) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return code, kind, text
 
 
-def windows(code: np.ndarray, kind: np.ndarray, text: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """First word and template hash of each window of ``width`` words within a text."""
+def windows(code: np.ndarray, kind: np.ndarray, text: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First word and hash of each window of ``width`` words within a text, and whether its slots count as such.
+
+    A window with slots has a row for its template, unless most of its words are slots, and one for its plain words.
+    """
     n = max(0, len(code) - width + 1)
-    plain = np.where(kind > 0, kind.astype(np.uint64), code)
-    total, slots = np.full(n, width, np.uint64), np.zeros(n, np.int64)
+    slots = np.zeros(n, np.int64)
     for k in range(width):
-        total = mix(total + plain[k : n + k]) if k % 4 == 3 else total * np.uint64(0x9E3779B97F4A7C15) + plain[k : n + k]
         slots += kind[k : n + k] > 0
-    keep = np.flatnonzero((text[:n] == text[width - 1 : n + width - 1]) & (2 * slots <= width))
-    return keep, mix(total[keep])
+    whole = text[:n] == text[width - 1 : n + width - 1]
+    at, template = [], []
+    for words_, keep in ((np.where(kind > 0, kind.astype(np.uint64), code), whole & (2 * slots <= width)), (code, whole & (slots > 0))):
+        total = np.full(n, width, np.uint64)
+        for k in range(width):
+            total = total * np.uint64(0x9E3779B97F4A7C15) + words_[k : n + k]
+            total = mix(total) if k % 4 == 3 else total
+        at.append(np.flatnonzero(keep))
+        template.append(mix(total[at[-1]]))
+    return np.concatenate(at), np.concatenate(template), np.repeat([True, False], [len(a) for a in at])
 
 
 def _rows(ids: pa.Array, texts: pa.Array, widths: list[int] | None, seen: np.ndarray | None) -> Iterator[pa.RecordBatch]:
@@ -84,16 +116,16 @@ def _rows(ids: pa.Array, texts: pa.Array, widths: list[int] | None, seen: np.nda
         first = np.searchsorted(text, np.arange(len(run.offsets)))
         size = np.diff(first)
         for width in widths or range(SHORTEST, WIDTH + 1):
-            at, template = windows(code, kind, text, width)
+            at, template, typed = windows(code, kind, text, width)
             keep = bloom.hits(seen, template) if widths else (size[text[at]] == width) | (width == WIDTH)
-            at, template = at[keep], template[keep]
+            at, template, typed = at[keep], template[keep], typed[keep]
             around = at[:, None] + np.arange(width)
             # A plain word's slot value is 0 on both sides, so it never disagrees.
-            value = np.where(kind[around] > 0, code[around], np.uint64(0)).view(np.int64)
+            value = np.where((kind[around] > 0) & typed[:, None], code[around], np.uint64(0)).view(np.int64)
             yield pa.RecordBatch.from_arrays([
                 ids.take(pa.array(text[at] + run.first)), pa.array(at - first[text[at]]), pa.array(template.view(np.int64)),
-                pa.ListArray.from_arrays(np.arange(0, len(at) * width + 1, width, dtype=np.int32), value.ravel()),
-            ], ["id", "at", "template", "slots"])
+                pa.ListArray.from_arrays(np.arange(0, len(at) * width + 1, width, dtype=np.int32), value.ravel()), pa.array(typed),
+            ], ["id", "at", "template", "slots", "typed"])
 
 
 def benchmark_windows(items: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -105,8 +137,10 @@ def benchmark_windows(items: DataFrame, id_col: str, text_col: str) -> DataFrame
 
     kind = items.schema[id_col].dataType.simpleString()
     items = items.where(F.col(id_col).isNotNull()).select(id_col, text_col)
-    found = items.mapInArrow(build, f"id {kind}, at long, template long, slots array<long>")
-    return found.groupBy("template", F.col("id").alias("item"), F.col("slots").alias("item_slots")).agg(F.min("at").alias("item_at"))
+    found = items.mapInArrow(build, f"id {kind}, at long, template long, slots array<long>, typed boolean")
+    return found.groupBy("template", F.col("id").alias("item"), F.col("slots").alias("item_slots")).agg(
+        F.min("at").alias("item_at"), F.max("typed").alias("typed")
+    )
 
 
 def agreeing(there: pa.Array, here: pa.Array) -> pa.Array:
@@ -137,20 +171,26 @@ def find_benchmark_items(
             yield from _rows(batch.column(0), batch.column(1), [int(n) for n in short], seen.value)
 
     kind = docs.schema[id_col].dataType.simpleString()
-    possible = docs.select(id_col, text_col).mapInArrow(build, f"id {kind}, at long, template long, slots array<long>")
-    sizes = known.groupBy("item").agg(F.count("*").alias("all"))
+    possible = docs.select(id_col, text_col).mapInArrow(build, f"id {kind}, at long, template long, slots array<long>, typed boolean")
+    # Windows without slot values stand for their plain words.
+    known = known.withColumn("literal", F.forall("item_slots", lambda v: v == 0))
+    sizes = known.groupBy("item").agg(
+        F.countDistinct("item_at").alias("all"), F.count_if("literal").alias("all_literal"), F.count_if("typed").alias("all_typed")
+    )
     slots = F.transform("item_slots", lambda v, k: F.struct((F.col("item_at") + k).alias("place"), v.alias("there"), F.get("slots", k).alias("here")))
-    found = possible.join(known, "template").select(
+    found = possible.drop("typed").join(known, "template").select(
         "id", "item", (F.col("at") - F.col("item_at")).alias("shift"), "item_at",
-        F.filter(slots, lambda p: p["there"] != 0).alias("pairs"), (F.col("slots") == F.col("item_slots")).alias("same"),
+        F.filter(slots, lambda p: p["there"] != 0).alias("pairs"), "literal", "typed",
     )
+    places = lambda which: F.size(F.collect_set(F.when(F.col(which), F.col("item_at"))))
     aligned = found.groupBy("id", "item", "shift").agg(
-        F.size(F.collect_set("item_at")).alias("windows"), F.size(F.collect_set(F.when(F.col("same"), F.col("item_at")))).alias("same"),
+        F.size(F.collect_set("item_at")).alias("windows"), places("literal").alias("literal"), places("typed").alias("typed"),
         F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("pairs"),
     )
-    least = F.least(F.lit(LEAST_WINDOWS), F.col("all"))
-    enough = aligned.join(sizes, "item").where(F.col("windows") >= least)
-    enough = enough.where((F.col("same") >= least) | (F.arrow_udf(agreeing, "double")(F.col("pairs.there"), F.col("pairs.here")) >= LEAST_AGREEING))
+    reached = lambda n: (F.col(n) > 0) & (F.col(n) >= F.least(F.lit(LEAST_WINDOWS), F.col(f"all_{n}")))
+    enough = aligned.join(sizes, "item").where(reached("literal") | reached("typed"))
+    agreed = F.arrow_udf(agreeing, "double")(F.col("pairs.there"), F.col("pairs.here")) >= LEAST_AGREEING
+    enough = enough.where(reached("literal") | agreed)
     enough = enough.withColumn("changed", F.exists("pairs", lambda p: p["there"] != p["here"]))
     unchanged = F.max(F.when(~F.col("changed"), F.col("windows"))).over(Window.partitionBy("id", "shift"))
     named = enough.withColumn("unchanged", unchanged).where(~F.col("changed") | F.col("unchanged").isNull() | (F.col("windows") > F.col("unchanged")))

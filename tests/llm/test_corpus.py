@@ -86,6 +86,15 @@ def test_benchmark_items_of_one_template(spark):
     assert {f for f in found if f[0] < 3} == {(1, 2, False), (2, 1, False)} and {(3, 2, True), (3, 3, True)} <= found
 
 
+def test_literal_copies_of_benchmark_items(spark):
+    # Made-up items: names, a sum, and plain text, copied in other letters.
+    texts = ["Ask Anna Berg and Émile Roux or Tom Lee about Old Mill Road near Ürzig before May", "12 + 7 + 30 + 4 + 5 + 6 = 64", "ONE MORE LINE IN CAPITALS THAT SAYS NOTHING AT ALL"]
+    items = spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
+    docs = [(3 * k + i, change(t)) for i, t in enumerate(texts) for k, change in enumerate((str, str.lower, str.upper))]
+    found = find_benchmark_items(spark.createDataFrame(docs, "doc_id long, text string"), items).collect()
+    assert {(r.doc_id, r.item_id, r.share, r.changed) for r in found} == {(d, d % 3, 1.0, False) for d in range(9)}
+
+
 def test_conversations(spark):
     # Made-up mail.
     rows = [
