@@ -84,6 +84,18 @@ def _fields(data: bytes) -> dict[str, str]:
     return dict(line.split(": ", 1) for line in data.partition(b"\r\n\r\n")[0].decode().split("\r\n")[1:])
 
 
+def _head(member: bytes) -> bytes:
+    """The start of a gzipped record, up to the blank line after its header or beyond."""
+    unpacker = zlib.decompressobj(31)
+    data = unpacker.decompress(member, 1 << 16)
+    while b"\r\n\r\n" not in data and not unpacker.eof:
+        more = unpacker.decompress(unpacker.unconsumed_tail, len(data))
+        if not more:
+            raise ValueError("A record ends within its header.")
+        data += more
+    return data
+
+
 def unpack(member: bytes) -> dict:
     """What a gzipped record says of its page."""
     data = zlib.decompress(member, 31)
@@ -137,7 +149,7 @@ def build_index(spark: SparkSession, folder: str) -> Index:
             out = []
             for value, file in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 # The header comes first, so most of a payload needn't be unpacked.
-                fields = _fields(zlib.decompressobj(31).decompress(value, 1 << 16))
+                fields = _fields(_head(value))
                 page = int(fields["WARC-Record-ID"].removeprefix("<urn:page:").removesuffix(">"))
                 out.append({"key": url_key(fields.get("WARC-Target-URI")), "page_id": page, "file": file,
                             "offset": int(fields["Record-Offset"]), "length": len(value)})

@@ -33,6 +33,14 @@ def test_archives_round_trip(spark, tmp_path):
     assert [r.page_id for r in one.collect()] == [4]
 
 
+def test_pages_with_long_urls_are_found(spark, tmp_path):
+    urls = ["data:text/plain," + "ab" * 40_000, "http://a.org/" + "ü" * 100_000, "http://a.org/x" + "ü" * 100_000]
+    pages = spark.createDataFrame([(i, u, "body", "x") for i, u in enumerate(urls)], PAGES)
+    warc.write_archives(pages, str(tmp_path / "warc"))
+    found = warc.find_captures(warc.build_index(spark, str(tmp_path / "warc")), pages).collect()
+    assert {r.page_id: r.key for r in found} == {i: warc.url_key(u) for i, u in enumerate(urls)}
+
+
 def test_url_rules(spark):
     rules = spark.createDataFrame([("net", "/", "block"), ("example.net", "/en/", "allow"), (None, "/", "block")], "host string, path string, verdict string")
     urls = ["http://A.Example.NET/en/1?q", "http://x.net/de", "http://net", "http://annet/", None, "no scheme", "http://x.net/" + "a." * 50_000]
