@@ -7,8 +7,8 @@ each of its documents is drawn. A cell that would need more than all its documen
 all of them, and the others make up for it.
 
 Defined cases: a null text has no tokens, and its document is drawn like its cell. Null
-sources, languages and topics are categories of their own. Categories with a very small
-share of all tokens count as one, so there are few cells however many sources there are.
+sources, languages and topics are categories of their own. Every category is raked to its own
+share, however small. Up to ``MOST_CELLS`` cells are raked in memory, more of them by Spark.
 A document is drawn by a hash of its id (of its text, if it has no id), so repeated rows
 are drawn together and a second run draws the same ones.
 """
@@ -24,9 +24,9 @@ from pyspark.sql import functions as F
 from isobar.llm.frames import table
 from isobar.session import materialize
 
-# Least share of all tokens that keeps a category apart: at most 500 sources, 50 languages and 50 topics.
-LEAST_SHARE = {"source": 0.002, "lang": 0.02, "topic": 0.02}
-REST = "(rest)"
+MARGINS = ("source", "lang", "topic")
+# Most cells that are raked in memory.
+MOST_CELLS = 100_000
 # Targets are the present shares to this power, which lifts rare categories.
 FLATTEN = 0.7
 # Part of all tokens to keep.
@@ -79,6 +79,69 @@ def calibrate(tokens: np.ndarray, weight: np.ndarray, keep: float) -> np.ndarray
     return np.where(tokens > 0, np.clip(chance, 0, 1), keep)
 
 
+def _in_memory(cells: DataFrame, targets: Mapping[str, Mapping[str, float]], keep: float) -> DataFrame:
+    """``cells`` with the probability of their documents."""
+    few = cells.toPandas()
+    tokens = few["tokens"].to_numpy(float)
+    codes, wanted = [], []
+    for m in MARGINS:
+        names, code = np.unique(few[f"_{m}"].to_numpy(str), return_inverse=True)
+        now = np.bincount(code, tokens, len(names)) / max(tokens.sum(), 1)
+        given = targets.get(m, {})
+        codes.append(code)
+        wanted.append(np.array([given.get(n, s**FLATTEN) for n, s in zip(names, now)]))
+    few["probability"] = calibrate(tokens, rake(tokens, codes, wanted), keep)
+    names = [f"_{m}" for m in MARGINS]
+    return cells.sparkSession.createDataFrame(few[[*names, "probability"]].values.tolist(), ", ".join(f"{n} string" for n in names) + ", probability double")
+
+
+def _by_spark(cells: DataFrame, targets: Mapping[str, Mapping[str, float]], keep: float) -> DataFrame:
+    """The same as ``_in_memory`` for any number of cells: only sums reach the driver.
+
+    A cell's weight is its tokens times one factor per margin, so a step of raking stores the
+    factors of one margin.
+    """
+    full = cells.where("tokens > 0")
+    total = full.agg(F.sum("tokens")).first()[0] or 0
+    factors = {}
+    for m in MARGINS:
+        given = cells.sparkSession.createDataFrame([(k, float(v)) for k, v in targets.get(m, {}).items()], f"_{m} string, given double")
+        now = full.groupBy(f"_{m}").agg((F.sum("tokens") / F.lit(float(total))).alias("now")).join(given, f"_{m}", "left")
+        goal = materialize(now.select(f"_{m}", F.coalesce("given", F.col("now") ** FLATTEN).alias("goal")))
+        whole = goal.agg(F.sum("goal")).first()[0] or 1.0
+        factors[m] = goal.select(f"_{m}", (F.col("goal") / F.lit(whole)).alias("goal"), F.lit(1.0).alias(f"by_{m}"))
+
+    def scaled(margins: list[str]) -> DataFrame:
+        """Cells with the product of their factors in some margins."""
+        out, ratio = full, F.lit(1.0)
+        for m in margins:
+            out, ratio = out.join(factors[m].drop("goal"), f"_{m}"), ratio * F.col(f"by_{m}")
+        return out.select(*full.columns, ratio.alias("ratio"))
+
+    for _ in range(ROUNDS):
+        worst = 0.0
+        for m in MARGINS:
+            sums = scaled([o for o in MARGINS if o != m]).groupBy(f"_{m}").agg((F.sum(F.col("tokens") * F.col("ratio")) / F.lit(float(total))).alias("now"))
+            by = F.coalesce(F.try_divide("goal", "now"), F.lit(1.0))
+            step = materialize(factors[m].join(sums, f"_{m}").select(f"_{m}", "goal", by.alias(f"by_{m}"), F.col(f"by_{m}").alias("before")))
+            worst = max(worst, step.agg(F.max(F.abs(F.try_divide(F.col(f"by_{m}"), F.col("before")) - 1))).first()[0] or 0.0)
+            factors[m] = step.drop("before")
+        if worst < TOLERANCE:
+            break
+    rated = materialize(scaled(list(MARGINS)))
+    # Cells that would need more than all their documents give all, and the scale of the others grows.
+    scale, given_all = 0.0, -1
+    while True:
+        over = F.col("ratio") * F.lit(scale) > 1
+        now_all, rest = rated.agg(
+            F.coalesce(F.sum(F.when(over, F.col("tokens"))), F.lit(0)), F.coalesce(F.sum(F.when(~over, F.col("tokens") * F.col("ratio"))), F.lit(0.0))
+        ).first()
+        if now_all == given_all or not rest:
+            break
+        scale, given_all = (keep * total - now_all) / rest, now_all
+    return rated.select(*(f"_{m}" for m in MARGINS), F.least(F.lit(1.0), F.col("ratio") * F.lit(scale)).alias("probability"))
+
+
 def mix_sources(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", topic: Column | None = None,
     targets: Mapping[str, Mapping[str, float]] | None = None, keep: float = KEEP,
@@ -89,35 +152,16 @@ def mix_sources(
     margins not named there get their present share to the power of ``FLATTEN``.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    margins = list(LEAST_SHARE)
     counted = docs.withColumns({
         "_tokens": F.regexp_count(text, F.lit(r"\S+")).cast("long"), "_topic": topic_of(text) if topic is None else topic,
         "_luck": F.shiftrightunsigned(F.xxhash64(F.lit("draw"), F.coalesce(F.col(id_col).cast("string"), text)), 11) / 2.0**53,
     })
-    counted = counted.withColumns({f"_{m}": F.coalesce(F.col("_topic" if m == "topic" else m), F.lit("(none)")) for m in margins})
+    counted = counted.withColumns({f"_{m}": F.coalesce(F.col("_topic" if m == "topic" else m), F.lit("(none)")) for m in MARGINS})
     # Small columns only; the texts are read again when the documents are drawn.
-    cells = materialize(counted.groupBy([f"_{m}" for m in margins]).agg(F.sum("_tokens").alias("tokens")))
-    total = cells.agg(F.sum("tokens")).first()[0] or 0
-    for m in margins:
-        large = cells.groupBy(f"_{m}").agg(F.sum("tokens").alias("n")).where(F.col("n") >= LEAST_SHARE[m] * total)
-        cells = cells.join(F.broadcast(large.select(f"_{m}", F.col(f"_{m}").alias(m))), f"_{m}", "left").fillna(REST, [m])
-    few = cells.groupBy(margins).agg(F.sum("tokens").alias("tokens")).toPandas()
-    tokens = few["tokens"].to_numpy(float)
-    codes, wanted = [], []
-    for m in margins:
-        names, code = np.unique(few[m].to_numpy(str), return_inverse=True)
-        now = np.bincount(code, tokens, len(names)) / max(tokens.sum(), 1)
-        given = (targets or {}).get(m, {})
-        codes.append(code)
-        wanted.append(np.array([given.get(n, s**FLATTEN) for n, s in zip(names, now)]))
-    few["probability"] = calibrate(tokens, rake(tokens, codes, wanted), keep)
-    spark = docs.sparkSession
-    drawn_by = spark.createDataFrame(few[[*margins, "probability"]].values.tolist(), "_s string, _l string, _t string, probability double")
-    out = counted
-    for m, short in zip(margins, ("_s", "_l", "_t")):
-        large = [str(n) for n in few[m].unique()]
-        out = out.withColumn(short, F.when(F.col(f"_{m}").isin(large), F.col(f"_{m}")).otherwise(REST))
-    out = out.join(F.broadcast(drawn_by), ["_s", "_l", "_t"], "left")
+    cells = materialize(counted.groupBy([f"_{m}" for m in MARGINS]).agg(F.sum("_tokens").alias("tokens")))
+    few = cells.count() <= MOST_CELLS
+    drawn_by = F.broadcast(_in_memory(cells, targets or {}, keep)) if few else _by_spark(cells, targets or {}, keep)
+    out = counted.join(drawn_by, [f"_{m}" for m in MARGINS], "left")
     chance = F.least(F.coalesce("probability", F.lit(keep)), F.lit(1.0))
     extra = {"tokens": F.col("_tokens"), "topic": F.col("_topic"), "probability": chance, "drawn": F.col("_luck") < chance}
     return out.select(*(F.col(c) for c in docs.columns if c not in extra), *(v.alias(k) for k, v in extra.items()))

@@ -5,7 +5,7 @@ import gzip
 import numpy as np
 from pyspark.sql import functions as F
 
-from isobar.llm import warc
+from isobar.llm import mixing, warc
 from isobar.llm.decontaminate import drop_contaminated, find_benchmark_items
 from isobar.llm.mixing import draw_mixture, mix_sources, rake
 from isobar.llm.quotes import build_conversations
@@ -62,6 +62,21 @@ def test_mixture_meets_its_targets(spark):
     assert draw_mixture(docs).columns == docs.columns and draw_mixture(docs.limit(0)).count() == 0
 
 
+def test_small_categories_meet_their_own_targets(spark, monkeypatch):
+    # 1 in 100 documents is Welsh, and 1 in 1000 is from a small source.
+    rows = [(i, "word " * (5 + i % 7), "cy" if i % 100 == 0 else "en" if i % 3 else "fr", "small" if i % 1000 == 1 else f"s{i % 4}") for i in range(20_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    found = []
+    for most in (mixing.MOST_CELLS, 0):
+        monkeypatch.setattr(mixing, "MOST_CELLS", most)
+        mixed = mix_sources(docs, keep=0.3, targets={"lang": {"cy": 0.02, "en": 0.49, "fr": 0.49}, "source": {"small": 0.002, **{f"s{k}": 0.2495 for k in range(4)}}})
+        kept = mixed.groupBy("lang", "source").agg(F.sum(F.col("tokens") * F.col("probability")).alias("n")).toPandas()
+        share = lambda of, name: kept.n[kept[of] == name].sum() / kept.n.sum()
+        assert np.allclose([share("lang", "cy"), share("source", "small"), kept.n.sum() / mixed.agg(F.sum("tokens")).first()[0]], [0.02, 0.002, 0.3], rtol=1e-3)
+        found.append(kept.sort_values(["lang", "source"]).n.to_numpy())
+    assert np.allclose(*found, rtol=1e-4)
+
+
 def test_benchmark_items(spark):
     item = "Anna buys 12 apples for 3 euros and then gives half of them to Peter before the market closes"
     changed = item.replace("Anna", "Maria").replace("12", "40").replace("Peter", "Tom")
