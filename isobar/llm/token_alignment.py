@@ -18,7 +18,7 @@ from __future__ import annotations
 import hashlib
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import accumulate
 from typing import NamedTuple
@@ -29,15 +29,16 @@ import sentencepiece
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StringType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from isobar.llm.frames import table
+from isobar.llm.words import runs
 from isobar.session import materialize
 
 # How the byte tokenizer cuts a text before it merges bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPACE_MARK = "▁"
-COLUMNS = "a_ids array<int>, b_ids array<int>, a_ends array<int>, b_ends array<int>"
 
 
 class Tokenizers(NamedTuple):
@@ -47,6 +48,17 @@ class Tokenizers(NamedTuple):
     b: sentencepiece.SentencePieceProcessor
     a_bytes: list[bytes]
     b_bytes: list[bytes]
+    a_size: list[int]
+    b_size: list[int]
+
+
+class Alignment(NamedTuple):
+    """Token ids of both tokenizers, and how many of each come before the end of each group."""
+
+    a_ids: np.ndarray
+    b_ids: np.ndarray
+    a_ends: np.ndarray
+    b_ends: np.ndarray
 
 
 @lru_cache(maxsize=2)
@@ -64,48 +76,48 @@ def load(byte_bpe: bytes, pieces: bytes) -> Tokenizers:
         a_bytes[i] = token
     b = sentencepiece.SentencePieceProcessor(model_proto=pieces)
     b_bytes = [bytes([int(p[3:5], 16)]) if b.is_byte(i) else p.replace(SPACE_MARK, " ").encode() for i, p in enumerate(map(b.id_to_piece, range(len(b))))]
-    return Tokenizers(tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}), b, a_bytes, b_bytes)
+    return Tokenizers(tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}), b, a_bytes, b_bytes, list(map(len, a_bytes)), list(map(len, b_bytes)))
 
 
 def common_ends(a: list[int], b: list[int]) -> tuple[list[int], list[int]]:
     """Where two rising lists with the same last value hold equal values: the positions after them in each list."""
-    i, j, size = 0, 0, len(a)
+    end = len(a)
+    a, b = [*a, -1], [*b, -2]  # the lists differ behind their ends, which stops every run there
     a_ends, b_ends = [], []
-    while i < size:
+    i = j = 0
+    while i < end:
         if a[i] == b[j]:
-            run, step = 1, 2
-            while a[i + run : i + run + step] == b[j + run : j + run + step] and i + run < size:
-                run, step = min(run + step, size - i), 2 * step
-            # The stretch that differs is halved until its equal start is used up.
-            while step := step // 2:
-                if i + run + step <= size and a[i + run : i + run + step] == b[j + run : j + run + step]:
-                    run += step
-            a_ends += range(i + 1, i + run + 1)
-            b_ends += range(j + 1, j + run + 1)
-            i, j = i + run, j + run
-            continue
-        while a[i] != b[j]:
-            if a[i] < b[j]:
-                i += 1
-            else:
-                j += 1
+            shift, to, step = j - i, i + 1, 4
+            while a[to : to + step] == b[to + shift : to + shift + step]:
+                to, step = to + step, 2 * step
+            while step > 8:  # halve the stretch that differs
+                step //= 2
+                if a[to : to + step] == b[to + shift : to + shift + step]:
+                    to += step
+            while a[to] == b[to + shift]:
+                to += 1
+            a_ends += range(i + 1, to + 1)
+            b_ends += range(j + 1, to + shift + 1)
+            i, j = to, to + shift
+        elif a[i] < b[j]:
+            i += 1
+        else:
+            j += 1
     return a_ends, b_ends
 
 
-def align(text: str | None, both: Tokenizers) -> tuple[list[int], list[int], list[int], list[int]]:
-    """Token ids of both tokenizers, and how many tokens of each come before the end of each group."""
-    if not text:
-        return [], [], [], []
-    data = b" " + text.encode()
-    a, b = both.a.encode_ordinary(" " + text), both.b.encode(text)
-    a_parts, b_parts = [both.a_bytes[i] for i in a], [both.b_bytes[i] for i in b]
-    if b"".join(b_parts) != data or b"".join(a_parts) != data:
-        return [], [], [], []
-    return a, b, *common_ends(list(accumulate(map(len, a_parts))), list(accumulate(map(len, b_parts))))
+def align(text: str, both: Tokenizers) -> Alignment:
+    """The tokens of both tokenizers, and how many tokens of each come before the end of each group."""
+    # The byte tokenizer gives back any text; the piece tokenizer may change it.
+    a, b = (both.a.encode_ordinary(" " + text), both.b.encode(text)) if text else ([], [])
+    if b"".join(map(both.b_bytes.__getitem__, b)) != (" " + text).encode():
+        a, b = [], []
+    ends = [list(accumulate(map(size.__getitem__, ids))) for size, ids in ((both.a_size, a), (both.b_size, b))]
+    return Alignment(*(np.array(x, np.int32) for x in (a, b, *common_ends(*ends))))
 
 
-def align_tokens(docs: DataFrame, byte_bpe: str, pieces: str, text_col: str = "text") -> DataFrame:
-    """``docs`` with ``a_ids``, ``b_ids``, ``a_ends`` and ``b_ends``: the tokens of both, and where groups end.
+def describe_alignments(docs: DataFrame, byte_bpe: str, pieces: str, describe: Callable[[Alignment], tuple], schema: str, text_col: str = "text") -> DataFrame:
+    """``docs`` with the columns of ``schema``, which ``describe`` derives from the alignment of each text.
 
     ``byte_bpe`` and ``pieces`` name the tokenizers' files, which are sent to the tasks.
     """
@@ -114,46 +126,48 @@ def align_tokens(docs: DataFrame, byte_bpe: str, pieces: str, text_col: str = "t
         with open(path, "rb") as file:
             files.append(file.read())
     shared = docs.sparkSession.sparkContext.broadcast(files)
+    added = StructType.fromDDL(schema)
+    docs = docs.select(F.col(text_col).alias("_text"), *(c for c in docs.columns if c not in added.names))
+    kept, types = docs.columns[1:], to_arrow_schema(added)
 
-    @F.arrow_udf(f"struct<{COLUMNS.replace(' ', ': ').replace(',:', ',')}>")
-    def cut(texts: pa.Array) -> pa.Array:
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         both = load(*shared.value)
-        # One text at a time, so that only compact arrays pile up.
-        found = [[pa.array(x, pa.int32()) for x in align(t.as_py(), both)] for t in texts]
-        lists = []
-        for column in zip(*found, strict=True):
-            ends = np.cumsum([0, *map(len, column)]).astype(np.int32)
-            lists.append(pa.ListArray.from_arrays(ends, pa.concat_arrays(column)))
-        return pa.StructArray.from_arrays(lists or [pa.array([], pa.list_(pa.int32()))] * 4, ["a_ids", "b_ids", "a_ends", "b_ends"])
+        for batch in batches:
+            for run in runs(batch.column(0)):  # pieces of about two million bytes, which keeps their tokens few
+                texts = [run.data[i:j].tobytes().decode() for i, j in zip(run.offsets, run.offsets[1:])]
+                found = zip(*(describe(align(t, both)) for t in texts), strict=True)
+                columns = [pa.array(c, t.type) for c, t in zip(found, types, strict=True)]
+                yield pa.RecordBatch.from_arrays(batch.slice(run.first, len(texts)).columns[1:] + columns, [*kept, *types.names])
 
-    names = ["a_ids", "b_ids", "a_ends", "b_ends"]
-    return docs.drop(*names).withColumn("_cut", cut(F.col(text_col))).select("*", "_cut.*").drop("_cut")
+    return docs.mapInArrow(build, StructType([*docs.schema.fields[1:], *added.fields]))
 
 
-def groups_text(a: list[int], b: list[int], a_ends: list[int], b_ends: list[int]) -> str:
-    """Groups as text: ids joined by commas, both sides by ``|``, and groups by ``;``."""
-    a, b = list(map(str, a)), list(map(str, b))
-    parts, i, j = [], 0, 0
-    for k, m in zip(a_ends, b_ends, strict=True):
-        parts.append((a[i] if k == i + 1 else ",".join(a[i:k])) + "|" + (b[j] if m == j + 1 else ",".join(b[j:m])))
-        i, j = k, m
-    return ";".join(parts)
+def align_tokens(docs: DataFrame, byte_bpe: str, pieces: str, text_col: str = "text") -> DataFrame:
+    """``docs`` with ``a_ids``, ``b_ids``, ``a_ends`` and ``b_ends``: the tokens of both, and where groups end."""
+    return describe_alignments(docs, byte_bpe, pieces, tuple, "a_ids array<int>, b_ids array<int>, a_ends array<int>, b_ends array<int>", text_col)
 
 
-@F.arrow_udf(StringType())
-def groups_digest(a_ids: pa.Array, b_ids: pa.Array, a_ends: pa.Array, b_ends: pa.Array) -> pa.Array:
-    """SHA-256 of the groups' text; empty for a document without tokens."""
-    rows = zip(a_ids, b_ids, a_ends, b_ends, strict=True)
-    return pa.array([hashlib.sha256(groups_text(*(x.values.to_pylist() for x in r)).encode()).hexdigest() if len(r[0].values) else "" for r in rows], pa.string())
+@lru_cache(maxsize=1)
+def _digits(ids: int) -> np.ndarray:
+    """The decimal digits of all numbers below ``ids`` as characters, with zero bytes behind."""
+    return np.arange(ids).astype("S").view(np.uint8).reshape(ids, -1)
 
 
-@F.arrow_udf(ArrayType(LongType()))
-def linked_pairs(a_ids: pa.Array, b_ids: pa.Array, a_ends: pa.Array, b_ends: pa.Array) -> pa.Array:
-    """For each group the pair of tokens that end it, as one number: a's id * 2**32 + b's id."""
-    start = a_ends.offsets.to_numpy()
-    doc = np.repeat(np.arange(len(a_ids)), np.diff(start))
-    last = lambda ids, ends: ids.values.to_numpy()[ids.offsets.to_numpy()[doc] + ends.flatten().to_numpy() - 1].astype(np.int64)
-    return pa.ListArray.from_arrays(pa.array(start - start[0], pa.int32()), (last(a_ids, a_ends) << 32) + last(b_ids, b_ends))
+def groups_text(found: Alignment) -> bytes:
+    """Groups as text: ids joined by commas, both sides by ``|``, and groups by ``;``."""
+    a_size, b_size = (np.diff(ends, prepend=0) for ends in (found.a_ends, found.b_ends))
+    a_at = np.arange(len(found.a_ids)) + np.repeat(found.b_ends - b_size, a_size)
+    b_at = np.arange(len(found.b_ids)) + np.repeat(found.a_ends, b_size)
+    ids, mark = np.empty(len(a_at) + len(b_at), np.int64), np.full(len(a_at) + len(b_at), ord(","), np.uint8)
+    ids[a_at], ids[b_at] = found.a_ids, found.b_ids
+    mark[a_at[found.a_ends - 1]], mark[b_at[found.b_ends - 1]] = ord("|"), ord(";")
+    text = np.column_stack([_digits(1 << 16)[ids] if ids.max(initial=0) < 1 << 16 else ids.astype("S").view(np.uint8).reshape(len(ids), -1), mark])
+    return text[text > 0][:-1].tobytes()
+
+
+def links(found: Alignment) -> np.ndarray:
+    """The pairs of tokens that end together, one for each group, as numbers: a's id * 2**32 + b's id."""
+    return (found.a_ids[found.a_ends - 1].astype(np.int64) << 32) + found.b_ids[found.b_ends - 1]
 
 
 def count_links(aligned: DataFrame) -> DataFrame:
@@ -184,15 +198,15 @@ def score_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
     return aligned.withColumn("_sums", add("links")).select("*", "_sums.*").drop("_sums")
 
 
+def _row(found: Alignment) -> tuple:
+    sizes = len(found.a_ids), len(found.b_ids), len(found.a_ends), len(found.a_ends)
+    return *sizes, hashlib.sha256(groups_text(found)).hexdigest() if len(found.a_ids) else "", links(found)
+
+
 def aligned_documents(spark: SparkSession, root: str) -> DataFrame:
     """Token groups and links of every document, with the tokenizers that ``TOKENIZER_DIR`` holds."""
     folder = os.environ["TOKENIZER_DIR"]
     docs = table(spark, root, "documents").select("doc_id", "text")
-    found = align_tokens(docs, f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
-    arrays = ["a_ids", "b_ids", "a_ends", "b_ends"]
-    aligned = materialize(found.select(
-        "doc_id", *(F.size(c).cast("long").alias(n) for c, n in zip(arrays, ("n_a", "n_b", "n_groups"))),
-        groups_digest(*arrays).alias("groups_sha256"), linked_pairs(*arrays).alias("links"),
-    ))
-    scored = score_links(aligned.withColumn("n_links", F.size("links").cast("long")), count_links(aligned))
-    return scored.drop("links")
+    schema = "n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, links array<long>"
+    aligned = materialize(describe_alignments(docs, f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model", _row, schema))
+    return score_links(aligned, count_links(aligned)).drop("links")

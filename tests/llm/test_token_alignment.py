@@ -6,7 +6,9 @@ import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
 
-from isobar.llm.token_alignment import align_tokens, common_ends, count_links, groups_text, linked_pairs, load, score_links
+from isobar.llm.token_alignment import (
+    Alignment, align_tokens, common_ends, count_links, describe_alignments, groups_text, links, load, score_links,
+)
 
 FILES = [os.path.join(os.environ["TOKENIZER_DIR"], f) for f in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
 
@@ -35,7 +37,7 @@ def test_groups_cover_the_same_bytes(spark):
         ends = [np.cumsum([len(part[k]) for k in ids]) for part, ids in ((both.a_bytes, r.a_ids), (both.b_bytes, r.b_ids))]
         common = np.intersect1d(*ends)
         assert [ends[0][k - 1] for k in r.a_ends] == [ends[1][k - 1] for k in r.b_ends] == common.tolist()
-    linked = aligned.withColumn("links", linked_pairs("a_ids", "b_ids", "a_ends", "b_ends")).select("id", "links")
+    linked = describe_alignments(docs, *FILES, lambda found: (links(found),), "links array<long>")
     scored = {r.id: r for r in score_links(linked, count_links(linked)).collect()}
     pairs = {i: [(r.a_ids[k - 1] << 32) + r.b_ids[m - 1] for k, m in zip(r.a_ends, r.b_ends, strict=True)] for i, r in rows.items()}
     every = [p for found in pairs.values() for p in found]
@@ -46,4 +48,5 @@ def test_groups_cover_the_same_bytes(spark):
 
 
 def test_text_of_groups():
-    assert groups_text([1, 2, 3], [4, 5, 6], [2, 3], [1, 3]) == "1,2|4;3|5,6"
+    assert groups_text(Alignment(*map(np.array, ([1, 20, 0], [4, 5, 60_000], [2, 3], [1, 3])))) == b"1,20|4;0|5,60000"
+    assert groups_text(Alignment(*map(np.array, ([70_000], [4], [1], [1])))) == b"70000|4"
