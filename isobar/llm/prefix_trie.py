@@ -68,12 +68,12 @@ def turn_blocks(turns: DataFrame, members: DataFrame) -> DataFrame:
     ids = [F.xxhash64("place", "role", "text"), F.xxhash64(F.lit(7), "text", "role", "place")]
     placed = placed.select("conv_id", "place", ids[0].alias("left"), ids[1].alias("right"), words.alias("words"))
     slot = F.struct("left", "right", "words")
-    blocks = placed.groupBy("conv_id", F.expr(f"place div {WIDTH}").alias("block")).agg(
+    blocks = materialize(placed).groupBy("conv_id", F.expr(f"place div {WIDTH}").alias("block")).agg(
         *(F.max(F.when(F.col("place") % WIDTH == k, slot)).alias(c) for k, c in enumerate(SLOTS)),
         F.bit_xor("left").alias("l"), F.bit_xor("right").alias("r"), F.sum("words").alias("w"), F.count("*").alias("n"),
     ).withColumn("section", F.expr(f"block div {SECTION}"))
     totals = {"left": (F.bit_xor, F.col("l")), "right": (F.bit_xor, F.col("r")), "told": (F.sum, F.col("w"))}
-    blocks = with_totals_before(blocks, "conv_id", [F.col("block")], totals).drop("section")
+    blocks = with_totals_before(materialize(blocks), "conv_id", [F.col("block")], totals).drop("section")
     silent = members.join(blocks.select("conv_id").distinct(), "conv_id", "left_anti")
     zero = {c: F.lit(0).cast("long") for c in ("block", "l", "r", "w", "n", "left", "right", "told")}
     return materialize(blocks.unionByName(silent.withColumns(zero), allowMissingColumns=True))
@@ -111,8 +111,9 @@ def build_trie(turns: DataFrame, members: DataFrame | None = None) -> tuple[Data
     members = (turns if members is None else members).select("conv_id").where("conv_id is not null").distinct()
     blocks = turn_blocks(turns, members)
     nodes = materialize(_prefixes(blocks))
-    own = nodes.groupBy("conv_id").agg(F.min("depth").alias("from"))
+    own = materialize(nodes.groupBy("conv_id").agg(F.min("depth").alias("from")))
     ended = blocks.groupBy("conv_id").agg(F.sum("n").alias("depth"), F.struct(F.bit_xor("l").alias("left"), F.bit_xor("r").alias("right")).alias("node"))
+    ended = materialize(ended)
     # Copies are counted before the join, so that a conversation held by many doesn't gather in one task.
     stops = ended.groupBy("depth", "node").agg(F.count("*").alias("stops"))
     leaves = nodes.join(stops, ["depth", "node"]).where("stops = n_convs").select("conv_id", F.lit(1).alias("leaf"))
@@ -128,6 +129,7 @@ def build_trie(turns: DataFrame, members: DataFrame | None = None) -> tuple[Data
     tops = nodes.join(own.withColumnRenamed("from", "depth"), ["conv_id", "depth"]).where("depth > 0")
     tops = tops.join(above, ["depth", "above"]).select("conv_id", "depth", "parent_conv_id")
     placed = nodes.join(tops, ["conv_id", "depth"], "left").withColumn("parent_conv_id", F.when(F.col("depth") > 0, F.coalesce("parent_conv_id", "conv_id")))
+    placed = materialize(placed)
     children = placed.where("depth > 0").groupBy(F.col("parent_conv_id").alias("conv_id"), (F.col("depth") - 1).alias("depth")).agg(F.count("*").alias("n_children"))
     self_shared = shares.select("conv_id", F.col("shared").alias("own_shared"))
     placed = placed.join(children, ["conv_id", "depth"], "left").join(self_shared, "conv_id")
