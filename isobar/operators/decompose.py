@@ -1,34 +1,41 @@
-"""Additive multi-seasonal decomposition of regular station series.
-
-The series is first made regular: a grid anchored at each station's first
-reading, valued by linear interpolation in time between the bracketing
-readings. Then, for each period in ascending order, a centred moving
-average over one period (an even period's two end rows count half;
-windows shrink at the ends of the series) estimates the trend, the per-phase mean of the detrended values (centred to sum to zero)
-is that period's seasonal component, and it is removed before the next
-period. The final trend is the centred moving average of the fully
-deseasonalised series; the residual is what remains, so the components
-always add back to the input.
-
-Moving averages are differences of blocked prefix sums read through halo
-rows, and phase means are grouped aggregates joined back by a checked
-broadcast, so no step holds a whole station in one task. The positioned
-series, each phase table and each period's result are checkpointed to cut
-lineage.
+"""Additive decomposition of regular station series with several seasons, by local regression.
+
+The series is first made regular: a grid anchored at each station's first reading, valued by
+linear interpolation in time between the bracketing readings.
+
+The seasons are then taken out in ascending order of their period, twice over (MSTL, Bandara
+and others 2021). Each season comes from an STL run (Cleveland and others 1990): the values of
+each phase are smoothed over the cycles, the part of them that varies slowly is removed, and
+what is left without the season is smoothed to the trend. All smoothing is local regression
+with tricube weights. The final trend is the one found with the longest period, and the
+residual is what remains, so the components add up to the series.
+
+No component depends on values beyond a distance that follows from the smoothing windows. So a
+long series is cut into position blocks, each with that many rows borrowed on both sides. The
+blocks are worked on independently, give the same result as the whole series, and keep a task's
+size constant however long a record is.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from functools import lru_cache
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from isobar.operators import series as sr
 from isobar.operators.joins import bounded_broadcast
-from isobar.session import materialize
 
 KEYS = ("station_id",)
+# Rounds over all seasons, and steps inside one STL run.
+PASSES, STEPS = 2, 5
+# Rows of a block without the borrowed ones: about 60 years of half hours.
+BLOCK_ROWS = 1 << 20
 
 
 def regular_series(readings: DataFrame, value: str = "temp", step: int = 1_800, keys: Sequence[str] = KEYS) -> DataFrame:
@@ -44,69 +51,144 @@ def regular_series(readings: DataFrame, value: str = "temp", step: int = 1_800,
     return filled.where("_on").select(*keys, "epoch", value)
 
 
-def centred_mean(df: DataFrame, col: str, period: int, keys: Sequence[str] = KEYS) -> DataFrame:
-    """Mean of ``col`` over the ``period`` rows around each row, clipped to the series, as ``_ma``.
+def season_window(rank: int) -> int:
+    """Cycles that a phase is smoothed over: 11 for the shortest period, 4 more for each longer one."""
+    return 11 + 4 * rank
+
+
+def trend_window(period: int, cycles: int) -> int:
+    """The least odd number of rows that keeps the season out of the trend."""
+    return math.ceil(1.5 * period / (1 - 1.5 / cycles)) | 1
+
+
+def reach(periods: Sequence[int]) -> int:
+    """How many rows away a value can still have an influence."""
+    rows = 0
+    for rank, p in enumerate(sorted(periods)):
+        cycles = season_window(rank)
+        # The smoothing of phases and one more cycle, three moving averages, and two local regressions.
+        rows += cycles * p + (p + 1) + (p + 1) + trend_window(p, cycles)
+    return PASSES * STEPS * rows
+
 
-    An even period takes one more row and counts the first and last half, so that every
-    phase of the period has the same weight.
+def local_weights(window: int, size: int, at: float, degree: int, length: int) -> np.ndarray:
+    """How much each of ``size`` equally spaced values adds to the regression at place ``at``.
+
+    Series shorter than the window have fewer values; their weights then fall off as slowly as
+    the full window's would. Where the weights spread over less than a thousandth of the whole
+    series' ``length``, the fit stays level.
     """
-    keys = list(keys)
-    half = period // 2
-    cum = sr.prefix_sums(df, [col], keys, totals=True)
-    offsets = {"_right": (f"cum_{col}", -half), "_left": (f"cum_{col}", half + 1)}
-    if period % 2 == 0:
-        offsets |= {"_first": (col, half), "_last": (col, -half)}
-    j = sr.with_row_offsets(cum, offsets, keys)
-    hi = F.least(F.col("n"), F.col("position") + half)
-    lo = F.greatest(F.lit(1), F.col("position") - half)
-    right = F.coalesce(F.col("_right"), F.col(f"tot_{col}"))
-    left = F.coalesce(F.col("_left"), F.lit(0.0))
-    total, weight = right - left, (hi - lo + 1).cast("double")
-    if period % 2 == 0:
-        for end in ("_first", "_last"):
-            total = total - F.coalesce(F.col(end), F.lit(0.0)) / 2
-            weight = weight - F.when(F.col(end).isNotNull(), 0.5).otherwise(0.0)
-    return j.withColumn("_ma", total / weight).drop(f"cum_{col}", f"tot_{col}", *offsets)
-
-
-def decompose(
-    regular: DataFrame, periods: Sequence[int] = (48, 672), value: str = "temp", keys: Sequence[str] = KEYS, checkpoint: bool = True
-) -> DataFrame:
+    x = np.arange(size)
+    far = max(at, size - 1 - at) + (window - size) // 2
+    distance = np.abs(x - at)
+    weight = np.where(distance <= 0.001 * far, 1.0, (1 - (distance / max(far, 1)) ** 3) ** 3)
+    weight[distance > 0.999 * far] = 0
+    if not weight.any():
+        weight[np.argmin(distance)] = 1
+    weight /= weight.sum()
+    if degree:
+        centre = weight @ x
+        spread = weight @ (x - centre) ** 2
+        if math.sqrt(spread) > 0.001 * (length - 1):
+            weight *= 1 + (at - centre) * (x - centre) / spread
+    return weight
+
+
+@lru_cache(maxsize=32)
+def regression_weights(window: int, n: int, degree: int, length: int, more: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Weights for places near the start of ``n`` values, inside them, and near their end.
+
+    Inside, all windows have the same weights, so only the ends need their own.
+    """
+    size, half = min(window, n), (window - 1) // 2
+    first = range(-more, min(half, n))
+    last = range(max(n - half, min(half, n)), n + more)
+    left, right = ([local_weights(window, size, i - start, degree, length) for i in at] for at, start in ((first, 0), (last, n - size)))
+    inside = local_weights(window, size, half, degree, length)[::-1] if n > 2 * half else np.zeros(0)
+    return np.array(left).reshape(-1, size).T, inside, np.array(right).reshape(-1, size).T
+
+
+def local_regression(y: np.ndarray, window: int, degree: int, length: int, more: int = 0) -> np.ndarray:
+    """Smooth the rows of ``y``, each a series, over ``window`` values; ``more`` values are added at both ends.
+
+    ``y`` may be a part of series of ``length`` values.
+    """
+    left, inside, right = regression_weights(window, y.shape[1], degree, length, more)
+    middle = [np.array([np.convolve(row, inside, "valid") for row in y])] if len(inside) else []
+    return np.hstack([y[:, : len(left)] @ left, *middle, y[:, -len(right) :] @ right])
+
+
+def _moving_average(y: np.ndarray, width: int) -> np.ndarray:
+    total = np.cumsum(np.concatenate([[0.0], y]))
+    return (total[width:] - total[:-width]) / width
+
+
+def smooth_phases(y: np.ndarray, period: int, cycles: int) -> np.ndarray:
+    """Each phase of the period smoothed over the cycles, and continued by one cycle at both ends."""
+    n = len(y)
+    out = np.empty(n + 2 * period)
+    whole, rest = divmod(n, period)
+    # The first phases may have one value more than the others.
+    for phases, count in ((range(rest), whole + 1), (range(rest, period), whole)):
+        if len(phases):
+            at = np.arange(count)[None] * period + np.array(phases)[:, None]
+            later = np.arange(count + 2)[None] * period + np.array(phases)[:, None]
+            out[later] = local_regression(y[at], cycles, 0, count, more=1)
+    return out
+
+
+def take_season(y: np.ndarray, period: int, cycles: int, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The season of one period, and the trend of ``y`` without it."""
+    trend = np.zeros(len(y))
+    for _ in range(STEPS):
+        phases = smooth_phases(y - trend, period, cycles)
+        slow = _moving_average(_moving_average(_moving_average(phases, period), period), 3)
+        season = phases[period:-period] - local_regression(slow[None], (period + 1) | 1, 1, length)[0]
+        trend = local_regression((y - season)[None], trend_window(period, cycles), 1, length)[0]
+    return season, trend
+
+
+def split_components(y: np.ndarray, periods: Sequence[int], length: int) -> tuple[np.ndarray, dict[int, np.ndarray]]:
+    """Trend and seasons of a part of a series of ``length`` values."""
+    seasons = {p: np.zeros(len(y)) for p in periods}
+    left, trend = y.copy(), None
+    for _ in range(PASSES):
+        for rank, p in enumerate(periods):
+            left += seasons[p]
+            seasons[p], trend = take_season(left, p, season_window(rank), length)
+            left -= seasons[p]
+    return trend, seasons
+
+
+def decompose(regular: DataFrame, periods: Sequence[int] = (48, 672), value: str = "temp", keys: Sequence[str] = KEYS, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Trend, one seasonal column per period, and residual for each regular series.
 
-    Periods count rows; on a half-hour grid the defaults are a day and two weeks. A period that a series doesn't cover more than twice has
-    no seasonal component there: it is null and counts as 0.
+    Periods count rows; on a half-hour grid the defaults are a day and two weeks. A period that
+    a series doesn't cover more than twice has no seasonal component there: it is null and counts
+    as 0. Without any season, the trend is smoothed as for the shortest period.
     """
-    keys = list(keys)
-    periods = sorted(periods)
-    df = sr.with_positions(regular.where(F.col(value).isNotNull()), keys)
-    df = df.withColumn("_des", F.col(value))
-    if checkpoint:
-        df = materialize(df)
-    for p in periods:
-        ma = centred_mean(df, "_des", p, keys)
-        detr = ma.withColumn("_phase", (F.col("position") - 1) % p)
-        phase = detr.groupBy(*keys, "_phase").agg(F.avg(F.col("_des") - F.col("_ma")).alias("_s"))
-        phase = phase.withColumn("_s", F.col("_s") - F.avg("_s").over(Window.partitionBy(*keys)))
-        # One row per station and phase: written once, then broadcast after a
-        # size check, so a busy station's rows are not funnelled into p tasks.
-        if checkpoint:
-            phase = materialize(phase)
-        df = (
-            df.withColumn("_phase", (F.col("position") - 1) % p)
-            .join(bounded_broadcast(phase), [*keys, "_phase"])
-            .withColumn(f"seasonal_{p}", F.when(F.col("n") > 2 * p, F.col("_s")))
-            .withColumn("_des", F.col("_des") - F.coalesce(f"seasonal_{p}", F.lit(0.0)))
-            .drop("_phase", "_s")
-        )
-        if checkpoint:
-            df = materialize(df)
-    trend = centred_mean(df, "_des", periods[-1], keys).withColumnRenamed("_ma", "trend")
-    seasonal = [F.coalesce(f"seasonal_{p}", F.lit(0.0)) for p in periods]
-    total = seasonal[0]
-    for c in seasonal[1:]:
-        total = total + c
-    return trend.select(
-        *keys, "epoch", "position", F.col(value).alias("value"), "trend", *[f"seasonal_{p}" for p in periods],
-        (F.col(value) - F.col("trend") - total).alias("resid"),
-    )
+    keys, periods = list(keys), sorted(periods)
+    borrowed = reach(periods)
+    rows = sr.with_positions(regular.where(F.col(value).isNotNull()), keys).select(*keys, "epoch", "position", "n", F.col(value).cast("double").alias("value"))
+    spot = F.col("position") - 1
+    nearest = [F.floor(x / block_rows) for x in (F.greatest(spot - borrowed, F.lit(0)), F.least(spot + borrowed, F.col("n") - 1))]
+    rows = rows.withColumn("_block", F.explode(F.sequence(*nearest)))
+    seasonal = [f"seasonal_{p}" for p in periods]
+    out = StructType([*(rows.schema[c] for c in (*keys, "epoch", "position", "value")), *(StructField(c, DoubleType()) for c in ("trend", *seasonal, "resid"))])
+
+    def solve(block: pd.DataFrame) -> pd.DataFrame:
+        block = block.sort_values("position", ignore_index=True)
+        y, n = block["value"].to_numpy(), int(block["n"].iloc[0])
+        covered = [p for p in periods if n > 2 * p]
+        if covered:
+            trend, seasons = split_components(y, covered, n)
+        else:
+            trend, seasons = local_regression(y[None], trend_window(periods[0], season_window(0)), 1, n)[0], {}
+        block["trend"], block["resid"] = trend, y - trend - sum(seasons.values())
+        for p, name in zip(periods, seasonal, strict=True):
+            block[name] = seasons.get(p, np.nan)
+        return block.loc[(block["position"] - 1) // block_rows == block["_block"], out.names]
+
+    found = rows.groupBy(*keys, "_block").applyInPandas(solve, out)
+    # A missing season arrives as NaN.
+    return found.withColumns({c: F.when(~F.isnan(c), F.col(c)) for c in seasonal})

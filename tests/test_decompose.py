@@ -1,34 +1,51 @@
-"""Moving-average decomposition against a direct NumPy computation."""
+"""Seasonal decomposition against one that fits every point on its own."""
 
 import numpy as np
 
-from isobar.operators.decompose import decompose, regular_series
+from isobar.operators.decompose import decompose, reach, regular_series
 
 STEP = 1_800
 
 
-def _centred(x, period):
-    n, half = len(x), period // 2
-    weights = np.ones(2 * half + 1)
-    if period % 2 == 0:
-        weights[[0, -1]] = 0.5
-    out = []
-    for i in range(n):
-        lo, hi = max(0, i - half), min(n, i + half + 1)
-        out.append(np.average(x[lo:hi], weights=weights[lo - i + half : hi - i + half]))
-    return np.array(out)
+def _at(y, x, window, degree):
+    """Local regression of the values y_0, y_1, ... at place x, straight from its definition."""
+    n = len(y)
+    size = min(window, n)
+    start = int(min(max(x - (window - 1) // 2, 0), n - size))
+    i = np.arange(start, start + size)
+    far = max(x - start, start + size - 1 - x) + (window - size) // 2
+    w = np.clip(1 - (np.abs(i - x) / far) ** 3, 0, None) ** 3 * (np.abs(i - x) <= 0.999 * far)
+    root = np.sqrt(w)
+    terms = np.vander(i - x, degree + 1, increasing=True)
+    return np.linalg.lstsq(terms * root[:, None], y[i] * root, rcond=None)[0][0]
+
+
+def _smooth(y, window):
+    return np.array([_at(y, x, window, 1) for x in range(len(y))])
+
+
+def _one_season(y, p, cycles):
+    trend = np.zeros(len(y))
+    for _ in range(5):
+        phases = np.empty(len(y) + 2 * p)
+        for k in range(p):
+            one = (y - trend)[k::p]
+            phases[k::p] = [_at(one, x, cycles, 0) for x in range(-1, len(one) + 1)]
+        slow = phases
+        for width in (p, p, 3):
+            slow = np.convolve(slow, np.ones(width) / width, "valid")
+        season = phases[p:-p] - _smooth(slow, p + 1 if p % 2 == 0 else p + 2)
+        rows = int(np.ceil(1.5 * p / (1 - 1.5 / cycles)))
+        trend = _smooth(y - season, rows + (rows % 2 == 0))
+    return season, trend
 
 
 def _brute(y, periods):
-    des = y.copy()
-    seasonal = {}
-    for p in sorted(periods):
-        detr = des - _centred(des, p)
-        phase = np.arange(len(y)) % p
-        means = np.array([detr[phase == k].mean() for k in range(p)])
-        seasonal[p] = (means - means.mean())[phase]
-        des = des - seasonal[p]
-    trend = _centred(des, max(periods))
+    seasonal = {p: np.zeros(len(y)) for p in periods}
+    for _ in range(2):
+        for p, cycles in zip(sorted(periods), (11, 15)):
+            others = sum(s for q, s in seasonal.items() if q != p)
+            seasonal[p], trend = _one_season(y - others, p, cycles)
     return trend, seasonal, y - trend - sum(seasonal.values())
 
 
@@ -67,13 +84,29 @@ def test_odd_period_matches_direct_computation(spark):
 def test_constant_season_leaves_no_trace_in_trend(spark):
     rows = [(1, k * STEP, float(k % 4)) for k in range(80)]
     reg = spark.createDataFrame(rows, "station_id long, epoch long, temp double")
-    got = decompose(reg, (4,), checkpoint=False).where("position between 3 and 78").toPandas()
-    assert np.allclose(got.trend, 1.5, atol=0.05)
+    got = decompose(reg, (4,)).toPandas()
+    assert np.allclose(got.trend, 1.5, atol=1e-6) and np.allclose(got.resid, 0, atol=1e-6)
+
+
+def test_blocks_give_the_result_of_the_whole_series(spark):
+    rng = np.random.default_rng(5)
+    y = rng.normal(size=6_000).cumsum() + 4 * np.sin(np.arange(6_000) * np.pi / 2)
+    reg = spark.createDataFrame([(1, k * STEP, float(v)) for k, v in enumerate(y)], "station_id long, epoch long, temp double")
+    assert reach((4, 6)) < 3_000
+    whole, blocks = (decompose(reg, (4, 6), block_rows=rows).orderBy("position").toPandas() for rows in (10_000, 500))
+    assert len(blocks) == 6_000 and np.allclose(whole, blocks, atol=1e-9)
+
+
+def test_empty_and_single_rows(spark):
+    reg = spark.createDataFrame([(1, 0, 3.5), (2, 0, None)], "station_id long, epoch long, temp double")
+    row = decompose(reg, (4, 12)).collect()
+    assert [(r.station_id, r.trend, r.seasonal_4, r.resid) for r in row] == [(1, 3.5, None, 0.0)]
+    assert decompose(reg.limit(0)).count() == 0
 
 
 def _check(spark, periods):
     reg = regular_series(_readings(spark), "temp", STEP)
-    got = decompose(reg, periods, checkpoint=False).orderBy("station_id", "position").toPandas()
+    got = decompose(reg, periods).orderBy("station_id", "position").toPandas()
     short, got = got[got.station_id == 2], got[got.station_id == 1].reset_index(drop=True)
     assert len(short) == 10 and short.seasonal_12.isna().all() and short[f"seasonal_{periods[0]}"].notna().all() == (len(short) > 2 * periods[0])
     y = reg.where("station_id = 1").orderBy("epoch").toPandas().temp.to_numpy()
