@@ -10,12 +10,14 @@ stops, which is how scheduled runs and tests drive the jobs.
 
 from __future__ import annotations
 
+import math
 import os
+from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from isobar.functions.timecols import local_wallclock
@@ -24,6 +26,9 @@ from isobar.sources import payloads as pl
 from isobar.sources.archive import PARTITIONS
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
+
 def landed_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(pl.LANDED_SCHEMA)
     if files_per_batch:
@@ -67,74 +72,99 @@ def feed_readings(landed: DataFrame) -> DataFrame:
     return flat.withColumn("event_time", F.timestamp_seconds("epoch"))
 
 
+HOUR = 3_600
+READING = "station_id long, epoch long, station string, temp double, pressure_hpa double, wind_speed_ms double, received_at timestamp"
+
+
+# Groups that a busy station's readings are spread over, hour by hour.
+LANES = 8
+
+
+def _new_readings(key, batches, state):
+    """Readings of one station that no earlier batch had: of each, the copy received first."""
+    if state.hasTimedOut:
+        state.remove()
+        return
+    watermark = state.getCurrentWatermarkMs()
+    rows = pd.concat(list(batches)).sort_values("received_at", kind="stable").drop_duplicates("epoch")
+    seen = state.get[0] if state.exists else []
+    # What the watermark has passed may be forgotten already.
+    rows = rows[(rows["epoch"] * 1000 >= watermark) & ~rows["epoch"].isin(seen)]
+    seen = [e for e in [*seen, *rows["epoch"].tolist()] if e * 1000 >= watermark]
+    if seen:
+        state.update((seen,))
+        state.setTimeoutTimestamp(max(seen) * 1000 + 1)
+    yield rows[[c.split()[0] for c in READING.split(", ")]]
+
+
 def dedup_feed(spark: SparkSession, landing: str, out: str, checkpoint: str, lateness: str = "2 hours", files_per_batch=None) -> None:
     """Drop repeated readings on arrival: one row per (station_id, epoch).
 
-    A reading whose instant is behind the watermark (largest instant seen
-    minus ``lateness``) may be dropped; a batch deduplication of the archive
-    recovers such rows. State for a key expires once the watermark passes
-    it, so state stays bounded by the lateness window.
+    Of the copies in one batch, the one received first is kept, whatever the order of files. A
+    reading whose instant is behind the watermark (largest instant seen minus ``lateness``) is
+    dropped; a batch deduplication of the archive recovers such rows. The instants seen are
+    kept by station, and forgotten once the watermark passes them.
     """
     rows = feed_readings(landed_stream(spark, landing, files_per_batch)).select(
         "station_id", "epoch", "station", "temp", "pressure_hpa", "wind_speed_ms", "received_at", "event_time"
     )
     dedup = (
         rows.withWatermark("event_time", lateness)
-        .dropDuplicatesWithinWatermark(["station_id", "epoch"])
-        .drop("event_time")
+        .withColumn("lane", F.floor(F.col("epoch") / HOUR) % LANES)
+        .groupBy("station_id", "lane")
+        .applyInPandasWithState(_new_readings, READING, "seen array<long>", "append", GroupStateTimeout.EventTimeTimeout)
     )
     run_until_done(_sink(dedup, out, checkpoint))
 
 
-DAY_STATE = "n long, s double, lo double, hi double, rain double, day_end long, seen array<long>"
 DAY_OUT = "station_id long, date date, n_temp long, temp_min double, temp_mean double, temp_max double, rain_1h_total double"
 
 
-def _day_state(key, batches, state):
-    """Running statistics of one station-day; emitted once when the day closes."""
-    station_id, date = key
-    if state.hasTimedOut:
-        n, s, lo, hi, rain, _, _ = state.get
-        state.remove()
-        yield pd.DataFrame(
-            {
-                "station_id": [station_id],
-                "date": [date],
-                "n_temp": [n],
-                "temp_min": [lo if n else None],
-                "temp_mean": [s / n if n else None],
-                "temp_max": [hi if n else None],
-                "rain_1h_total": [rain],
-            }
-        )
-        return
-    if state.exists:
-        n, s, lo, hi, rain, day_end, seen = state.get
-        seen = set(seen)
-    else:
-        n, s, lo, hi, rain, day_end, seen = 0, 0.0, None, None, 0.0, None, set()
-    for pdf in batches:
-        if day_end is None and len(pdf):
-            day_end = int(pdf["day_end"].iloc[0])
-        watermark = state.getCurrentWatermarkMs()
-        if day_end is not None and day_end * 1000 <= watermark:
-            return  # the day is already closed; late rows do not reopen it
-        pdf = pdf.sort_values(["received_at", "epoch"]).drop_duplicates("epoch")
-        pdf = pdf[~pdf["epoch"].isin(seen)]
-        seen.update(int(e) for e in pdf["epoch"])
-        t = pdf["temp"].to_numpy(dtype=float)
-        t = t[~np.isnan(t)]
-        if len(t):
-            n += len(t)
-            s += float(t.sum())
-            lo = float(t.min()) if lo is None else min(lo, float(t.min()))
-            hi = float(t.max()) if hi is None else max(hi, float(t.max()))
-        r = pdf["rain_1h_mm"].to_numpy(dtype=float)
-        rain += float(np.nansum(r))
-    if day_end is None:
-        return
-    state.update((n, s, lo, hi, rain, day_end, sorted(seen)))
-    state.setTimeoutTimestamp(day_end * 1000)
+class DaySummary(StatefulProcessor):
+    """Running statistics of one station and local day, emitted by a timer when the day closes.
+
+    The instants seen are stored by hour, so a batch writes only the hours that it has readings of.
+    """
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.totals = handle.getValueState("totals", "n long, total double, least double, most double, rain double")
+        self.seen = handle.getMapState("seen", "hour long", "epochs array<long>")
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        rows = pd.concat(list(rows)).sort_values("received_at", kind="stable").drop_duplicates("epoch")
+        end = int(rows["day_end"].iloc[0]) * 1000
+        if end <= timerValues.getCurrentWatermarkInMs():
+            return  # late rows don't reopen a closed day
+        new = []
+        for hour, part in rows.groupby(rows["epoch"] // HOUR):
+            seen = list(self.seen.getValue((int(hour),))[0]) if self.seen.containsKey((int(hour),)) else []
+            part = part[~part["epoch"].isin(seen)]
+            if len(part):
+                self.seen.updateValue((int(hour),), (seen + part["epoch"].tolist(),))
+                new.append(part)
+        if self.totals.exists():
+            n, total, least, most, rain = self.totals.get()
+        else:
+            n, total, least, most, rain = 0, 0.0, math.inf, -math.inf, 0.0
+            self.handle.registerTimer(end)
+        for part in new:
+            temp = part["temp"].dropna().tolist()
+            n, total = n + len(temp), total + sum(temp)
+            least, most = min([least, *temp]), max([most, *temp])
+            rain += float(part["rain_1h_mm"].sum())
+        self.totals.update((n, total, least, most, rain))
+        yield from ()
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        n, total, least, most, rain = self.totals.get()
+        self.totals.clear()
+        self.seen.clear()
+        values = (least, total / n, most) if n else (None, None, None)
+        yield pd.DataFrame([(*key, n, *values, rain)], columns=[c.split()[0] for c in DAY_OUT.split(", ")])
+
+    def close(self) -> None:
+        pass
 
 
 def local_day_end(zone: str = "zone", date: str = "date") -> F.Column:
@@ -170,9 +200,19 @@ def daily_summary_stream(
     j = j.withColumn("date", F.to_date(local_wallclock("epoch", "zone")))
     j = j.withColumn("day_end", local_day_end())
     keyed = j.select("station_id", "date", "epoch", "temp", "rain_1h_mm", "received_at", "day_end", "event_time")
-    out_df = (
+    days = (
         keyed.withWatermark("event_time", lateness)
         .groupBy("station_id", "date")
-        .applyInPandasWithState(_day_state, DAY_OUT, DAY_STATE, "append", GroupStateTimeout.EventTimeTimeout)
+        .transformWithStateInPandas(DaySummary(), DAY_OUT, "append", "EventTime")
     )
-    run_until_done(_sink(out_df, out, checkpoint))
+    # Map state and timers need this store; a stream keeps the setting that it starts with.
+    before = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        query = _sink(days, out, checkpoint)
+    finally:
+        if before is None:
+            spark.conf.unset(STATE_STORE)
+        else:
+            spark.conf.set(STATE_STORE, before)
+    run_until_done(query)

@@ -126,6 +126,36 @@ def test_stream_dedup_counts_a_repeat_once(spark):
     assert sorted(r.epoch for r in spark.read.parquet(out).collect()) == [10_000, 11_800]
 
 
+def test_stream_dedup_keeps_the_copy_received_first(spark):
+    base = tempfile.mkdtemp(prefix="isobar-test-")
+    landing = os.path.join(base, "landing")
+    at = lambda day: dt.datetime(2021, 1, day)
+    # The file that is read first holds the later copies.
+    first = [("f", i, at(3), _body(1, "A", 10_000 + 60 * i, 1.0)) for i in range(5)] + [("f", 9, at(1), _body(1, "A", 10_060, 1.0))]
+    _land(spark, landing, [first, [("g", i, at(2), _body(1, "A", 10_000 + 60 * i, 1.0)) for i in range(6)]])
+    out = os.path.join(base, "out")
+    feed.dedup_feed(spark, landing, out, os.path.join(base, "ck"))
+    feed.dedup_feed(spark, landing, out, os.path.join(base, "ck"))
+    found = {r.epoch: r.received_at for r in spark.read.parquet(out).collect()}
+    assert found == {10_000 + 60 * i: at(1 if i == 1 else 2) for i in range(6)} and spark.read.parquet(out).count() == 6
+
+
+def test_daily_summary_goes_on_after_a_restart(spark):
+    base = tempfile.mkdtemp(prefix="isobar-test-")
+    landing, out = os.path.join(base, "landing"), os.path.join(base, "out")
+    day, t = 1_609_459_200, dt.datetime(2021, 1, 1)
+    zones = spark.createDataFrame([("A", "UTC")], "station string, zone string")
+    lookup = station_lookup(spark.createDataFrame([], "alias string, station string"), zones)
+    # Two of three readings come again after the restart, one without a temperature.
+    parts = [[(0, 4.0), (1800, None)], [(0, 4.0), (1800, None), (7200, -2.0)], [(5 * 86_400, 0.0)], [(9 * 86_400, 1.0)]]
+    for i, part in enumerate(parts):
+        rows = [("f", k, t, _body(1, "A", day + s, v, rain=1.0)) for k, (s, v) in enumerate(part)]
+        spark.createDataFrame(rows, payloads.LANDED_SCHEMA).write.parquet(os.path.join(landing, f"batch={i:03d}"))
+        feed.daily_summary_stream(spark, landing, lookup, out, os.path.join(base, "ck"))
+    found = sorted(spark.read.parquet(out).collect())
+    assert [tuple(r)[1:] for r in found] == [(dt.date(2021, 1, 1), 2, -2.0, 1.0, 4.0, 3.0), (dt.date(2021, 1, 6), 1, 0.0, 0.0, 0.0, 1.0)]
+
+
 def test_daily_summary_emits_closed_days_once(spark):
     base = tempfile.mkdtemp(prefix="isobar-test-")
     landing = os.path.join(base, "landing")

@@ -107,32 +107,40 @@ def test_mackinnon_p_value_point():
     assert abs(mackinnon_p(-3.514) - 0.0076) < 5e-4
 
 
-def test_adf_matches_brute_force(spark):
-    from isobar.operators.adf import adf_test
+def _adf(y, cap=10**9):
+    """Chosen lag, statistic and rows used, with one least-squares fit for each lag order."""
+    m, dy = len(y), np.diff(y)
+    most = int(min(np.ceil(12 * (m / 100) ** 0.25), m // 2 - 2, cap))
+
+    def fit(p, first):
+        X = np.array([[1.0, y[t - 1], *(dy[t - 1 - k] for k in range(1, p + 1))] for t in range(first, m)])
+        Y = dy[first - 1 :]
+        beta, *_ = np.linalg.lstsq(X, Y, rcond=None)
+        ssr, rows = float(((Y - X @ beta) ** 2).sum()), len(Y)
+        ratio = beta[1] / np.sqrt(ssr / (rows - X.shape[1]) * np.linalg.inv(X.T @ X)[1, 1])
+        return rows * (np.log(2 * np.pi) + np.log(ssr / rows) + 1) + 2 * X.shape[1], p, ratio, rows
+
+    lag = min(fit(p, most + 1) for p in range(most + 1))[1]
+    return lag, *fit(lag, lag + 1)[2:]
+
+
+def test_adf_matches_brute_force(spark, monkeypatch):
+    from isobar.operators import adf
 
     rng = np.random.default_rng(11)
-    n = 900
-    y = np.zeros(n)
-    for t in range(1, n):
-        y[t] = 0.9 * y[t - 1] + rng.normal()
-    out = adf_test(_series(spark, y), max_lag=12).where("slice = 'all'").first()
-    m = n
-    lag_max = int(min(np.ceil(12 * (m / 100) ** 0.25), m // 2 - 2, 12))
-    dy = np.diff(y)
-    rows = range(lag_max + 1, m)  # 0-based positions t with all lags inside
-    best = None
-    for p in range(lag_max + 1):
-        X = np.array([[1.0, y[t - 1], *[dy[t - 1 - k] for k in range(1, p + 1)]] for t in rows])
-        Y = np.array([dy[t - 1] for t in rows])
-        beta, *_ = np.linalg.lstsq(X, Y, rcond=None)
-        ssr = float(((Y - X @ beta) ** 2).sum())
-        nobs = len(Y)
-        aic = nobs * (np.log(2 * np.pi) + np.log(ssr / nobs) + 1) + 2 * X.shape[1]
-        if best is None or aic < best[0]:
-            se = np.sqrt(ssr / (nobs - X.shape[1]) * np.linalg.inv(X.T @ X)[1, 1])
-            best = (aic, p, beta[1] / se)
-    assert out.lag == best[1]
-    assert abs(out.adf_stat - best[2]) < 1e-8
+    y = np.zeros(2_500)
+    for t in range(1, len(y)):
+        y[t] = 0.9 * y[t - 1] + 0.3 * (y[t - 1] - y[t - 2]) + rng.normal()
+    series = _series(spark, y)
+    epochs = np.array([r.epoch for r in series.orderBy("position").collect()])
+    for block, cap in ((8_192, None), (70, None), (1_000, 12)):
+        monkeypatch.setattr(adf, "BLOCK_ROWS", block)
+        found = adf.adf_test(series, max_lag=cap).collect()
+        assert {r.slice for r in found} == {"all", "year", "month", "13day", "day"}
+        for r in found:
+            start = int(np.searchsorted(epochs, r.slice_start))
+            lag, ratio, rows = _adf(y[start : start + r.n], cap or 10**9)
+            assert (r.lag, r.n_used) == (lag, rows) and abs(r.adf_stat - ratio) < 1e-6 * max(1, abs(ratio)), r
 
 
 def test_shapiro_wilk_textbook_example(spark):

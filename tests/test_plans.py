@@ -82,10 +82,10 @@ def test_bounded_broadcast_falls_back_above_the_limit(spark):
 
 
 def test_adf_never_shuffles_lagged_rows_by_slice(spark, data_dir):
-    # Series starts and per-slice bounds reach the wide lagged rows by
-    # broadcast, so the plan holds no shuffle join.
+    # Rows go to Python once, by position block; lags are made there, so the
+    # plan holds no lagged columns and no shuffle join.
     plan = _plan(stats.adf_test(spark, os.path.join(data_dir, "sf0.001")))
-    assert "BroadcastHashJoin" in plan
+    assert plan.count("FlatMapCoGroupsInPandas") == 1 and "lag(" not in plan
     assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
 
 
