@@ -1,28 +1,31 @@
 """Quotation linking: rebuild reply-ordered conversations from the quotes in their messages.
 
-Lines that start with ``>`` are quotes; the number of marks is their level. Every line is
-hashed after folding case and white space. A quoted line is joined to the message of the
-same list that first wrote that line itself. The message that wrote most of a level's text
-is what that level quotes, and the lowest level found is what the message replies to.
-Replies are followed to the first message by doubling steps.
+Lines that start with ``>`` are quotes; the number of marks is their level. The text of each
+level is one passage, hashed after folding case and white space. A message replies to the
+latest earlier message of its list whose own text is the passage that it quotes. Where several
+wrote the same text, those count first that also quoted what stands on the next level. A
+message that quotes only parts is linked line by line: it replies to the message that wrote
+most of the lowest level's text. Replies are followed to the first message by doubling steps.
 
 Defined cases: a null text counts as empty. Rows that share list and message id are one
 message, the least by time, sender and text. Messages without a list or an id have no links
 and start their own conversation. A message only replies to an earlier one, so links never
-form a circle; a null time is the earliest. Of equally good originals the latest counts.
+form a circle; a null time is the earliest. Times are numbers or timestamps.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from isobar.session import materialize
 
 
 KEY = ["list_id", "message_id"]
+# Stretches of time that are searched on their own.
+SECTIONS = 256
 
 
 def _level(line: Column) -> Column:
@@ -38,22 +41,68 @@ def _folded(line: Column) -> Column:
 def own_text(text: Column) -> Column:
     """A message without its quotes, the lines that announce them, and white space around it."""
     lines = F.split(text, r"\r?\n")
-    announces = lambda line, i: line.rlike(r"^.{0,200}:\s*$") & (_level(F.coalesce(F.get(lines, i + 1), F.lit(""))) > 0)
+    announces = lambda line, i: line.rlike(r":\s*$") & (_level(F.coalesce(F.get(lines, i + 1), F.lit(""))) > 0)
     kept = F.filter(lines, lambda line, i: (_level(line) == 0) & ~announces(line, i))
     return F.regexp_replace(F.array_join(kept, "\n"), r"^\s+|\s+$", "")
 
 
+def passages(text: Column, levels: int = 3) -> list[Column]:
+    """What a message says at each quote level from 0 on, without the lines that announce a quote."""
+    lines = F.transform(F.split(text, r"\r?\n"), lambda line: F.struct(_level(line).alias("level"), _folded(line).alias("words")))
+    lines = F.filter(lines, lambda line: line["words"] != "")
+    announces = lambda line, i: line["words"].endswith(":") & (F.coalesce(F.get(lines, i + 1)["level"], F.lit(0)) > line["level"])
+    lines = F.filter(lines, lambda line, i: ~announces(line, i))
+
+    def said(level: int) -> Column:
+        here = F.filter(lines, lambda line: line["level"] == level)
+        return F.array_join(F.transform(here, lambda line: line["words"]), "\n")
+
+    return [said(level) for level in range(levels)]
+
+
+def latest_before(rows: DataFrame) -> DataFrame:
+    """The quoting rows (``origin`` is null) with the latest earlier ``origin`` of the same list and code.
+
+    Times are cut into sections. A window finds the latest origin inside a section, another one
+    over the sections' latest, so a text that very many messages share spreads over tasks.
+    """
+    first, last = rows.agg(F.min(F.col("sent").cast("double")), F.max(F.col("sent").cast("double"))).first()
+    section = F.floor((F.col("sent").cast("double") - (first or 0)) / (((last or 0) - (first or 0)) / SECTIONS or 1))
+    rows = rows.withColumn("section", F.coalesce(section, F.lit(-1)))
+    group = ["list_id", "code"]
+    earlier = Window.partitionBy(*group).orderBy("section").rowsBetween(Window.unboundedPreceding, -1)
+    sections = rows.groupBy(*group, "section").agg(F.max("origin").alias("o"), F.count_if(F.col("origin").isNull()).alias("asked"))
+    sections = sections.withColumn("before", F.max("o").over(earlier)).where("asked > 0 and before is not null").drop("o", "asked")
+    # A message doesn't answer itself: at equal places the quoting row comes first.
+    inside = Window.partitionBy(*group, "section").orderBy("sent", "message_id", F.col("origin").isNotNull()).rowsBetween(Window.unboundedPreceding, -1)
+    found = rows.withColumn("here", F.max("origin").over(inside)).where("origin is null").join(sections, [*group, "section"], "left")
+    return found.withColumn("origin", F.coalesce("here", "before")).where("origin is not null").drop("here", "before", "section", "code")
+
+
 def reply_links(messages: DataFrame) -> DataFrame:
-    """The message that each message replies to: list_id, message_id, sent, parent_id, parent_sent."""
+    """The message that each message replies to: list_id, message_id, sent, parent_id."""
+    at, none = F.struct("sent", "message_id"), F.lit(None).cast(messages.select(F.struct("sent", "message_id")).schema[0].dataType)
+    own, quoted, deeper = passages(F.col("text"))
+    said = materialize(messages.select(*KEY, "sent", own.alias("own"), quoted.alias("quoted"), deeper.alias("deeper")))
+    row = lambda code, origin, rank: F.struct(F.xxhash64(*code).alias("code"), origin.alias("origin"), F.lit(rank).alias("rank"))
+    rows = F.array(
+        F.when(F.col("own") != "", row(["own"], at, 1)), F.when(F.col("own") != "", row(["own", "quoted"], at, 2)),
+        F.when(F.col("quoted") != "", row(["quoted"], none, 1)), F.when(F.col("quoted") != "", row(["quoted", "deeper"], none, 2)),
+    )
+    rows = said.select(*KEY, "sent", F.explode(F.filter(rows, lambda r: r.isNotNull())).alias("r")).select(*KEY, "sent", "r.*")
+    whole = latest_before(rows).groupBy(*KEY, "sent").agg(F.max(F.struct("rank", "origin"))["origin"]["message_id"].alias("parent_id"))
+    whole = materialize(whole)
+    rest = materialize(said.where("quoted <> '' or deeper <> ''").select(KEY).join(whole, KEY, "left_anti"))
+    if not rest.take(1):
+        return whole
     line = messages.select(*KEY, "sent", F.explode(F.split("text", r"\r?\n")).alias("line"))
-    line = line.select(*KEY, "sent", _level(F.col("line")).alias("level"), _folded(F.col("line")).alias("words"))
-    line = line.where("words <> ''").select(*KEY, "sent", "level", F.length("words").alias("size"), F.xxhash64("words").alias("code"))
-    at = F.struct("sent", "message_id")
-    first = materialize(line.where("level = 0").groupBy("list_id", "code").agg(F.min(at).alias("origin")))
-    quoted = line.where("level > 0").join(first, ["list_id", "code"]).where(F.col("origin") < at)
-    votes = quoted.groupBy(*KEY, "sent", "level", "origin").agg(F.sum("size").alias("size"))
-    best = votes.groupBy(*KEY, "sent").agg(F.max(F.struct((-F.col("level")).alias("near"), "size", "origin"))["origin"].alias("origin"))
-    return best.select(*KEY, "sent", F.col("origin.message_id").alias("parent_id"))
+    line = line.select(*KEY, "sent", _level(F.col("line")).alias("level"), _folded(F.col("line")).alias("words")).where("words <> ''")
+    line = line.select(*KEY, "sent", "level", F.length("words").alias("size"), F.xxhash64("words").alias("code"))
+    asked = line.where("level > 0").join(rest, KEY, "left_semi").withColumn("origin", none)
+    votes = latest_before(line.where("level = 0").withColumn("origin", at).unionByName(asked))
+    votes = votes.groupBy(*KEY, "sent", "level", "origin").agg(F.sum("size").alias("size"))
+    best = votes.groupBy(*KEY, "sent").agg(F.max(F.struct((-F.col("level")).alias("near"), "size", "origin"))["origin"]["message_id"].alias("parent_id"))
+    return whole.unionByName(best)
 
 
 def build_conversations(messages: DataFrame) -> DataFrame:

@@ -142,3 +142,33 @@ def test_long_threads_and_mail_without_quotes(spark):
     plain = build_conversations(mail.where("message_id = 0")).collect()
     assert sorted((r.list_id, r.conversation_id, r.depth) for r in plain) == [(1, 0, 0), (2, 0, 0)]
     assert build_conversations(mail.limit(0)).count() == 0
+
+
+def test_replies_to_a_text_that_many_wrote(spark):
+    # Made-up mail: two threads in one list, with the same thanks in both.
+    rows = [
+        (1, 1, 1, "a", "Here is the plan."), (1, 2, 2, "b", "> Here is the plan.\nThanks!"), (1, 3, 3, "c", "Lunch at noon?"), (1, 4, 4, "b", "C wrote:\n> Lunch at noon?\nThanks!"),
+        (1, 5, 5, "d", "> thanks!\nFor what?"), (1, 6, 6, "a", "B wrote:\n> A wrote:\n> > Here is the plan.\n> Thanks!\nYou are welcome."), (2, 7, 7, "e", "> Thanks!\nNo such text here."),
+        (1, 8, 8, "b", "Thanks!\n> Thanks!"), (1, 9, 9, "e", "> Lunch at\n> You are welcome.\nA part."), (1, 10, None, "f", "> Here is the plan.\nNo time."),
+    ]
+    mail = spark.createDataFrame(rows, "list_id long, message_id long, sent long, sender string, text string")
+    found = {r.message_id: (r.conversation_id, r.parent_id) for r in build_conversations(mail).collect()}
+    assert found == {1: (1, None), 2: (1, 1), 3: (3, None), 4: (3, 3), 5: (3, 4), 6: (1, 2), 7: (7, None), 8: (3, 4), 9: (1, 6), 10: (10, None)}
+
+
+def test_replies_match_a_search_through_all_earlier_messages(spark):
+    # Made-up mail from few different texts, so that most texts have several writers.
+    draw = np.random.default_rng(8)
+    rows, texts = [], {}
+    for i in range(300):
+        own, to = f"text {draw.integers(12)}\nand more", int(draw.integers(i)) if i and draw.random() < 0.8 else None
+        quoted, deeper = texts[to][:2] if to is not None else ("", "")
+        texts[i] = own, quoted, deeper
+        mark = lambda text, with_: "".join(f"{with_} {line}\n" for line in text.split("\n") if text)
+        rows.append((1, i, i * i, "a", mark(quoted, ">") + mark(deeper, "> >") + own))
+    expected = {}
+    for i, (_, quoted, deeper) in texts.items():
+        same = [k for k in range(i) if texts[k][0] == quoted]
+        expected[i] = max([k for k in same if texts[k][1] == deeper] or same, default=None)
+    found = build_conversations(spark.createDataFrame(rows, "list_id long, message_id long, sent long, sender string, text string"))
+    assert {r.message_id: r.parent_id for r in found.collect()} == expected
