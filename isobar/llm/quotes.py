@@ -38,26 +38,31 @@ def _folded(line: Column) -> Column:
     return F.lower(F.trim(F.regexp_replace(F.regexp_replace(line, r"^[ \t>]*", ""), r"\s+", " ")))
 
 
-def own_text(text: Column) -> Column:
-    """A message without its quotes, the lines that announce them, and white space around it."""
-    lines = F.split(text, r"\r?\n")
-    announces = lambda line, i: line.rlike(r":\s*$") & (_level(F.coalesce(F.get(lines, i + 1), F.lit(""))) > 0)
-    kept = F.filter(lines, lambda line, i: (_level(line) == 0) & ~announces(line, i))
-    return F.regexp_replace(F.array_join(kept, "\n"), r"^\s+|\s+$", "")
+def with_own_text(messages: DataFrame) -> DataFrame:
+    """``messages`` with ``body``: the text without its quotes, the lines that announce them, and white space around it."""
+    lines = F.transform(F.split("text", r"\r?\n"), lambda line: F.struct(_level(line).alias("level"), line.alias("line")))
+    announces = lambda x, i: x["line"].rlike(r":\s*$") & (F.coalesce(F.get("body", i + 1)["level"], F.lit(0)) > 0)
+    rows = messages.withColumn("body", lines)
+    kept = F.transform(F.filter("body", lambda x, i: (x["level"] == 0) & ~announces(x, i)), lambda x: x["line"])
+    return rows.withColumn("body", F.regexp_replace(F.array_join(kept, "\n"), r"^\s+|\s+$", "")).drop("text")
 
 
-def passages(text: Column, levels: int = 3) -> list[Column]:
-    """What a message says at each quote level from 0 on, without the lines that announce a quote."""
-    lines = F.transform(F.split(text, r"\r?\n"), lambda line: F.struct(_level(line).alias("level"), _folded(line).alias("words")))
-    lines = F.filter(lines, lambda line: line["words"] != "")
-    announces = lambda line, i: line["words"].endswith(":") & (F.coalesce(F.get(lines, i + 1)["level"], F.lit(0)) > line["level"])
-    lines = F.filter(lines, lambda line, i: ~announces(line, i))
+def passages(messages: DataFrame) -> DataFrame:
+    """What each message says itself (``own``), quotes (``quoted``), and what that quoted (``deeper``).
+
+    Lines that announce a quote are left out. Each step is a column of its own, so that lines
+    are taken apart once.
+    """
+    split = F.transform(F.split("text", r"\r?\n"), lambda line: F.struct(_level(line).alias("level"), _folded(line).alias("words")))
+    rows = messages.select(*KEY, "sent", F.filter(split, lambda line: line["words"] != "").alias("lines"))
+    deeper_next = lambda line, i: F.coalesce(F.get("lines", i + 1)["level"], F.lit(0)) > line["level"]
+    rows = rows.withColumn("lines", F.filter("lines", lambda line, i: ~(line["words"].endswith(":") & deeper_next(line, i))))
 
     def said(level: int) -> Column:
-        here = F.filter(lines, lambda line: line["level"] == level)
+        here = F.filter("lines", lambda line: line["level"] == level)
         return F.array_join(F.transform(here, lambda line: line["words"]), "\n")
 
-    return [said(level) for level in range(levels)]
+    return rows.select(*KEY, "sent", *(said(k).alias(name) for k, name in enumerate(("own", "quoted", "deeper"))))
 
 
 def latest_before(rows: DataFrame) -> DataFrame:
@@ -82,8 +87,7 @@ def latest_before(rows: DataFrame) -> DataFrame:
 def reply_links(messages: DataFrame) -> DataFrame:
     """The message that each message replies to: list_id, message_id, sent, parent_id."""
     at, none = F.struct("sent", "message_id"), F.lit(None).cast(messages.select(F.struct("sent", "message_id")).schema[0].dataType)
-    own, quoted, deeper = passages(F.col("text"))
-    said = materialize(messages.select(*KEY, "sent", own.alias("own"), quoted.alias("quoted"), deeper.alias("deeper")))
+    said = materialize(passages(messages))
     row = lambda code, origin, rank: F.struct(F.xxhash64(*code).alias("code"), origin.alias("origin"), F.lit(rank).alias("rank"))
     rows = F.array(
         F.when(F.col("own") != "", row(["own"], at, 1)), F.when(F.col("own") != "", row(["own", "quoted"], at, 2)),
@@ -129,8 +133,8 @@ def build_conversations(messages: DataFrame) -> DataFrame:
         ended.append(step.where("ended"))
         walk = step.where("not ended")
     placed = links.join(reduce(DataFrame.unionByName, ended, walk).drop("ended"), KEY)
-    bodies = named.select(*KEY, "sent", "sender", own_text(F.col("text")).alias("body")).join(placed, KEY, "left")
-    alone = messages.where("list_id is null or message_id is null").select(*KEY, "sent", "sender", own_text(F.col("text")).alias("body"))
+    bodies = with_own_text(named.select(*KEY, "sent", "sender", "text")).join(placed, KEY, "left")
+    alone = with_own_text(messages.where("list_id is null or message_id is null"))
     rows = bodies.unionByName(alone, allowMissingColumns=True)
     return rows.select(
         "list_id", F.coalesce("up", "message_id").alias("conversation_id"), F.coalesce("depth", F.lit(0)).alias("depth"),

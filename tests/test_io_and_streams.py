@@ -7,6 +7,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from isobar.operators.zones import station_lookup
+from isobar.plans.archive import merge_feed_into_archive
 from isobar.schema import OBSERVATION_SCHEMA, READING_FIELDS
 from isobar.sources import archive, payloads
 from isobar.sources.tsv import HEADER_LINE, format_line, read_observation_tsv
@@ -102,6 +103,24 @@ def test_flatten_keeps_nulls_and_defaults_fill_zeros(spark):
     assert [r.line_no for r in payloads.quarantine(landed).collect()] == [2, 3]
 
 
+def test_merging_again_adds_only_new_readings(spark, small_root, tmp_path):
+    root, out = tmp_path / "tables", tmp_path / "merged"
+    obs = spark.read.parquet(f"{small_root}/observations.parquet").limit(300)
+    obs.write.parquet(str(root / "observations.parquet"))
+    t = dt.datetime(2021, 1, 1)
+    landed = lambda *rows: spark.createDataFrame(rows, payloads.LANDED_SCHEMA).write.mode("append").parquet(str(root / "payloads.parquet"))
+    landed(("f", 1, t, _body(-1, "A", 1_600_000_000, 1.0)), ("f", 2, t, "{"), ("f", 3, t, _body(-1, "A", 1_600_000_000, 1.0)))
+    files = lambda: {f: f.stat().st_mtime_ns for f in out.rglob("*.parquet")}
+    rows = lambda: sorted(merge_feed_into_archive(spark, str(root), str(out)).select("station_id", "epoch", "origin", "utc_year").collect())
+    first, before = rows(), files()
+    assert sum(r.origin == "feed" for r in first) == 1
+    assert rows() == first and spark.read.parquet(str(out / "quarantine")).count() == 1
+    assert {f: m for f, m in files().items() if f in before} == before
+    landed(("g", 1, t, _body(-1, "A", 1_640_000_000, 2.0)), ("g", 2, t, _body(-1, "A", 1_600_000_000, 1.0)))
+    assert [r.epoch for r in rows() if r not in first] == [1_640_000_000] and len(rows()) == len(first) + 1
+    assert {f: m for f, m in files().items() if f in before} == before
+
+
 def test_ingest_stream_equals_batch_and_restart_does_not_repeat(spark):
     base = tempfile.mkdtemp(prefix="isobar-test-")
     landing = os.path.join(base, "landing")
