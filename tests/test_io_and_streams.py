@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from isobar.operators.zones import station_lookup
 from isobar.plans.archive import merge_feed_into_archive
+from isobar.plans.refresh import refresh_climate_report
 from isobar.schema import OBSERVATION_SCHEMA, READING_FIELDS
 from isobar.sources import archive, payloads
 from isobar.sources.tsv import HEADER_LINE, format_line, read_observation_tsv
@@ -121,6 +122,18 @@ def test_merging_again_adds_only_new_readings(spark, small_root, tmp_path):
     assert {f: m for f, m in files().items() if f in before} == before
 
 
+def test_refreshing_a_report_again_changes_no_figure(spark, small_root, tmp_path):
+    out = tmp_path / "report"
+    report = lambda: sorted(map(tuple, refresh_climate_report(spark, small_root, str(out)).collect()))
+    first = report()
+    files = {f: f.stat().st_mtime_ns for f in out.rglob("*.parquet")}
+    assert report() == first and {r[-1] for r in first} == {True, False}
+    kept = {f.parent for f, m in files.items() if f.exists() and f.stat().st_mtime_ns == m}
+    # Months without new readings keep their files.
+    still = {r[1:3] for r in first} - {r[1:3] for r in first if r[-1]}
+    assert {(int(p.parent.name[5:]), int(p.name[6:])) for p in kept} == still
+
+
 def test_ingest_stream_equals_batch_and_restart_does_not_repeat(spark):
     base = tempfile.mkdtemp(prefix="isobar-test-")
     landing = os.path.join(base, "landing")
