@@ -18,6 +18,7 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import accumulate
@@ -31,6 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
+from tokenizers import Tokenizer
 
 from isobar.llm.frames import table
 from isobar.llm.words import runs
@@ -38,6 +40,7 @@ from isobar.session import materialize
 
 # How the byte tokenizer cuts a text before it merges bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+LONG_SPACE = re.compile(r"\s{1000}")
 SPACE_MARK = "▁"
 
 
@@ -50,6 +53,7 @@ class Tokenizers(NamedTuple):
     b_bytes: list[bytes]
     a_size: list[int]
     b_size: list[int]
+    a_file: bytes
 
 
 class Alignment(NamedTuple):
@@ -76,7 +80,21 @@ def load(byte_bpe: bytes, pieces: bytes) -> Tokenizers:
         a_bytes[i] = token
     b = sentencepiece.SentencePieceProcessor(model_proto=pieces)
     b_bytes = [bytes([int(p[3:5], 16)]) if b.is_byte(i) else p.replace(SPACE_MARK, " ").encode() for i, p in enumerate(map(b.id_to_piece, range(len(b))))]
-    return Tokenizers(tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}), b, a_bytes, b_bytes, list(map(len, a_bytes)), list(map(len, b_bytes)))
+    return Tokenizers(tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}), b, a_bytes, b_bytes, list(map(len, a_bytes)), list(map(len, b_bytes)), byte_bpe)
+
+
+@lru_cache(maxsize=2)
+def _patient(byte_bpe: bytes) -> Tokenizer:
+    found = Tokenizer.from_str(byte_bpe.decode())
+    found.encode_special_tokens = True
+    return found
+
+
+def byte_tokens(text: str, both: Tokenizers) -> list[int]:
+    """Ids of the byte tokenizer. Its fast form can't cut very long white space; such texts take the slower one."""
+    if LONG_SPACE.search(text):
+        return _patient(both.a_file).encode(text, add_special_tokens=False).ids
+    return both.a.encode_ordinary(text)
 
 
 def common_ends(a: list[int], b: list[int]) -> tuple[list[int], list[int]]:
@@ -109,7 +127,7 @@ def common_ends(a: list[int], b: list[int]) -> tuple[list[int], list[int]]:
 def align(text: str, both: Tokenizers) -> Alignment:
     """The tokens of both tokenizers, and how many tokens of each come before the end of each group."""
     # The byte tokenizer gives back any text; the piece tokenizer may change it.
-    a, b = (both.a.encode_ordinary(" " + text), both.b.encode(text)) if text else ([], [])
+    a, b = (byte_tokens(" " + text, both), both.b.encode(text)) if text else ([], [])
     if b"".join(map(both.b_bytes.__getitem__, b)) != (" " + text).encode():
         a, b = [], []
     ends = [list(accumulate(map(size.__getitem__, ids))) for size, ids in ((both.a_size, a), (both.b_size, b))]

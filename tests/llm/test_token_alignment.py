@@ -7,7 +7,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from isobar.llm.token_alignment import (
-    Alignment, align_tokens, common_ends, count_links, describe_alignments, groups_text, links, load, score_links,
+    Alignment, _patient, align, align_tokens, byte_tokens, common_ends, count_links, describe_alignments, groups_text, links, load, score_links,
 )
 
 FILES = [os.path.join(os.environ["TOKENIZER_DIR"], f) for f in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
@@ -47,6 +47,16 @@ def test_groups_cover_the_same_bytes(spark):
     assert score_links(linked.limit(0), count_links(linked)).count() == 0
 
 
+def test_very_long_runs_of_one_character():
+    both = load(*(open(f, "rb").read() for f in FILES))
+    for text in (" " * 300_000 + "x", "\n" * 300_000, "word" + " \t" * 2_000 + "word", "a" * 300_000, "." * 300_000):
+        found = align(text, both)
+        assert b"".join(both.a_bytes[i] for i in found.a_ids) == (" " + text).encode() and len(found.a_ends)
+    # Both forms of the byte tokenizer cut white space alike.
+    for text in (" a" + " " * 900 + "b\n\n c", " " * 999, " x" + "\n" * 500 + " \t y"):
+        assert byte_tokens(text, both) == _patient(both.a_file).encode(text, add_special_tokens=False).ids
+
+
 def test_text_of_groups():
     assert groups_text(Alignment(*map(np.array, ([1, 20, 0], [4, 5, 60_000], [2, 3], [1, 3])))) == b"1,20|4;0|5,60000"
     assert groups_text(Alignment(*map(np.array, ([70_000], [4], [1], [1])))) == b"70000|4"
