@@ -71,3 +71,39 @@ def test_learned_secrets_and_viterbi(spark):
     ways = [[int(c) for c in np.base_repr(n, 3).zfill(5)] for n in range(3**5)]
     total = lambda w: sum(scores[range(5), w]) + sum(step[a, b] for a, b in zip([0, *w], [*w, 0]))
     assert list(secret_scan.viterbi(scores, step, np.array([False] + [True] * 4))) == max(ways, key=total)
+
+
+def test_secrets_of_an_untaught_kind_are_found_whole(spark):
+    # Made-up secrets: only assigned ones are taught, of letters and digits with marks; no hexadecimal strings or access keys.
+    draw = np.random.default_rng(5)
+    letters = list("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789")
+    keys = letters[:26] + letters[-10:]
+    secret = lambda among, parts: "/".join("".join(draw.choice(among, draw.integers(12, 24))) for _ in range(parts))
+    word = lambda: "".join(draw.choice(list("aeioulnrst"), draw.integers(2, 12)))
+    text = lambda middle: " ".join([*(word() for _ in range(30)), middle, *(word() for _ in range(30))])
+    rows = [(i, text(f'password: "{secret(letters if i % 2 else keys, 1 + i % 3)}"'), None, None) for i in range(200)] + [(i, text(f"call {i:04d}-555"), None, None) for i in range(200, 400)]
+    model = secret_scan.fit(spark.createDataFrame(rows, SCHEMA))
+    broken = secret(letters, 3).replace("/", "!")
+    key = "AKIA" + "".join(draw.choice(keys, 12))  # too short for the pattern
+    new = [(1, text(f"see {broken} there"), None, None), (2, text(f"see {key} there"), None, None), (3, text("plain"), None, None)]
+    found = {
+        r.doc_id: [(s.kind, r.text[s.start : s.end]) for s in r.secrets]
+        for r in secret_scan.find_secrets(spark.createDataFrame(new, SCHEMA), model).collect()
+    }
+    assert found == {1: [("learned", broken)], 2: [("learned", key)], 3: []}
+
+
+def test_tokens_that_cut_a_text_are_outside_on_the_best_path():
+    draw = np.random.default_rng(8)
+    cut = 0
+    for _ in range(200):
+        scores, step = draw.normal(size=(40, 3)) * 4 + [3, 0, 0], draw.normal(size=(3, 3))
+        step[0, 2] = -50
+        whole = secret_scan.viterbi(scores, step, np.array([False] + [True] * 39))
+        sure = secret_scan.surely_outside(scores, step)
+        cut += sure.sum()
+        assert not whole[sure].any()
+        rest = np.flatnonzero(~sure)
+        parts = secret_scan.viterbi(scores[rest], step, np.append(False, np.diff(rest) == 1)[: len(rest)])
+        assert list(parts) == list(whole[rest])
+    assert cut > 200
