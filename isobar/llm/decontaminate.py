@@ -199,9 +199,12 @@ def find_benchmark_items(
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` that hold no benchmark item."""
-    gone = find_benchmark_items(docs, items, id_col, text_col).select(id_col).distinct()
-    return docs.join(gone, id_col, "left_anti").select(*docs.columns)
+    """``docs`` that hold no benchmark item; documents without an id are told apart by their text."""
+    key = F.coalesce(F.col(id_col).cast("string"), F.concat(F.lit("text "), F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256)))
+    keyed = docs.select(key.alias("key"), F.col(text_col).alias("text"))
+    gone = find_benchmark_items(keyed, items, "key", "text").select("key").distinct()
+    rows = docs.select(F.struct(*docs.columns).alias("row"), key.alias("key"))
+    return rows.join(gone, "key", "left_anti").select("row.*")
 
 
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:

@@ -121,11 +121,13 @@ def find_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one row for each distinct text: the one with the largest id."""
     judged, twice = _judge(docs, id_col, text_col)
-    gone = judged.where("not kept and not id <=> keep_id").select(F.col("id").alias("_id"), F.col("sha").alias("_gone"))
-    rows = docs.withColumn("_sha", F.unhex(digest(text_col)))
-    rows = rows.withColumn("_again", may_repeat(docs.sparkSession, twice, F.xxhash64("_sha")))
-    again = rows.where("_again").join(gone, F.col("_sha").eqNullSafe(F.col("_gone")) & F.col(id_col).eqNullSafe(F.col("_id")), "left_anti")
-    return rows.where("not _again").unionByName(again.dropDuplicates([id_col, "_sha"])).select(*docs.columns)
+    gone = judged.where("not kept and not id <=> keep_id").select("id", "sha")
+    # Whole rows travel in one column, so no name of theirs can clash.
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(id_col).alias("id"), F.unhex(digest(text_col)).alias("sha"))
+    rows = rows.withColumn("again", may_repeat(docs.sparkSession, twice, F.xxhash64("sha")))
+    again = rows.where("again")
+    again = again.join(gone, again["sha"].eqNullSafe(gone["sha"]) & again["id"].eqNullSafe(gone["id"]), "left_anti")
+    return rows.where("not again").unionByName(again.dropDuplicates(["id", "sha"])).select("row.*")
 
 
 def exact_copies(spark: SparkSession, root: str) -> DataFrame:

@@ -39,6 +39,8 @@ BLOCK_CAPTURES = 1000
 DIRECTORY_ENTRIES = 1 << 16
 # Neighbouring captures are read together up to this size.
 READ_BYTES = 8 << 20
+# Stored bytes that a task reads.
+TASK_BYTES = 16 << 20
 CRAWL_DATE = "1970-01-01T00:00:00Z"
 FIELDS = "key string, page_id long, file string, offset long, length long"
 CAPTURE = pa.schema([("key", pa.string()), ("page_id", pa.int64()), ("file", pa.string()), ("offset", pa.int64()), ("length", pa.int64())])
@@ -117,7 +119,7 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
     pages = pages.withColumn("digest", F.sha1("body"))
     large = materialize(pages.where(F.octet_length("body") >= REVISIT_BYTES).select("page_id", "digest"))
     first = materialize(large.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1").drop("n"))
-    revisits = materialize(large.join(first, "digest").where("page_id <> refers_to").select("page_id", "refers_to").distinct())
+    revisits = materialize(large.join(first, "digest").where("page_id <> refers_to").select("page_id", "digest", "refers_to").distinct())
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         at = 0  # a task writes one file
@@ -129,9 +131,9 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
                     at += len(out[-1]) + len(GAP)
                 yield pa.RecordBatch.from_pydict({"value": out})
 
-    # Rows without a large body can't be in the small table twice, so this join keeps every row once.
-    rows = pages.join(bounded_broadcast(revisits), "page_id", "left").select("page_id", "url", "body", "digest", "refers_to")
-    rows.mapInArrow(pack, "value binary").select(F.col("value").cast("string")).write.options(**TEXT).text(folder)
+    # Page and digest are there at most once, so this join keeps every row once, also where pages share an id.
+    rows = pages.join(bounded_broadcast(revisits), ["page_id", "digest"], "left").select("page_id", "url", "body", "digest", "refers_to")
+    rows.mapInArrow(pack, "value binary").select(F.col("value").cast("string")).write.options(**TEXT, maxRecordsPerFile=0).text(folder)
 
 
 class Index(NamedTuple):
@@ -222,7 +224,7 @@ def read_captures(captures: DataFrame) -> DataFrame:
                 start, hi = rows[lo], lo + 1
                 if start["file"] != name:
                     name = start["file"]
-                    store, path = pa.fs.FileSystem.from_uri(name)
+                    store, path = pa.fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", name))
                     source = store.open_input_file(path)
                 end = start["offset"] + start["length"]
                 # Records that follow each other are read at once.
@@ -233,8 +235,9 @@ def read_captures(captures: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_pylist([unpack(data[r["offset"] - start["offset"] :][: r["length"]]) for r in rows[lo:hi]], RECORD)
                 lo = hi
 
-    near = F.expr("offset div 67108864")
-    return captures.repartition("file", near).sortWithinPartitions("file", "offset").mapInArrow(
+    captures = materialize(captures)
+    stored = captures.agg(F.sum("length")).first()[0] or 0
+    return captures.repartition(stored // TASK_BYTES + 1, "file", F.expr(f"offset div {TASK_BYTES}")).sortWithinPartitions("file", "offset").mapInArrow(
         fetch, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary"
     )
 

@@ -41,6 +41,19 @@ def test_pages_with_long_urls_are_found(spark, tmp_path):
     assert {r.page_id: r.key for r in found} == {i: warc.url_key(u) for i, u in enumerate(urls)}
 
 
+def test_rows_that_share_a_page_id_keep_their_own_bodies(spark, tmp_path):
+    a, b = "a" * 1500, "b" * 1500
+    pages = spark.createDataFrame([(1, "http://a.org/", a, ""), (1, "http://a.org/", b, ""), (2, "http://b.org/", a, ""), (3, None, "b", "")], PAGES)
+    spark.conf.set("spark.sql.files.maxRecordsPerFile", 1)
+    try:
+        warc.write_archives(pages.coalesce(1), str(tmp_path / "warc"))
+    finally:
+        spark.conf.unset("spark.sql.files.maxRecordsPerFile")
+    found = warc.read_captures(warc.find_captures(warc.build_index(spark, str(tmp_path / "warc")), pages)).collect()
+    rows = sorted((r.page_id, r.record_type, r.refers_to or 0, bytes(r.payload or b"").decode()) for r in found)
+    assert rows == [(1, "response", 0, b), (1, "revisit", 2, ""), (2, "response", 0, a), (3, "response", 0, "b")]
+
+
 def test_url_rules(spark):
     rules = spark.createDataFrame([("net", "/", "block"), ("example.net", "/en/", "allow"), (None, "/", "block")], "host string, path string, verdict string")
     urls = ["http://A.Example.NET/en/1?q", "http://x.net/de", "http://net", "http://annet/", None, "no scheme", "http://x.net/" + "a." * 50_000]
@@ -90,6 +103,15 @@ def test_benchmark_items(spark):
     assert find_benchmark_items(docs, items.limit(0)).count() == 0
 
 
+def test_contaminated_documents_without_an_id_go(spark):
+    item = "how many sheep does the old farmer sell before noon if all of them are white"
+    rows = [(None, item, 1), (None, "nothing of the kind", 2), (4, "well: " + item, 3), (5, None, 4), (None, None, 5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, key int")
+    items = spark.createDataFrame([(7, item)], "item_id long, text string")
+    kept = drop_contaminated(docs, items)
+    assert kept.columns == docs.columns and sorted(r.key for r in kept.collect()) == [2, 4, 5]
+
+
 def test_benchmark_items_with_an_edited_or_merged_value(spark):
     # Made-up questions: one of two equal names is edited, and two different numbers become equal.
     names = "The farmer sells all of his old sheep at noon and The baker buys some of them before the rain starts"

@@ -73,3 +73,11 @@ def test_components_of_chains_and_stars(spark):
     found = components(spark.createDataFrame(links, "a long, b long")).collect()
     expected = {i: 0 for i in range(51)} | {i: 100 for i in range(100, 140)} | {55: 55, 60: 55}
     assert {r.node: r.component for r in found} == expected
+
+
+def test_exact_copies_go_whatever_other_columns_are_called(spark):
+    rows = [(1, "a", "p", 1, "x"), (2, "a", "q", 2, "x"), (None, "a", "r", 3, "x"), (3, "b", "s", 4, "x"), (3, "b", "s", 4, "x"), (4, None, "t", 5, "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _id string, row int, sha string")
+    kept = drop_exact_copies(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id, r["_id"], r.row, r.sha) for r in kept.collect()) == [(2, "q", 2, "x"), (3, "s", 4, "x"), (4, "t", 5, "x")]
