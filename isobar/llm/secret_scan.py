@@ -53,6 +53,7 @@ OUTSIDE, BEGIN, INSIDE = 0, 1, 2
 WORDS = 1 << 10
 SHAPES = 128
 FEATURES = SHAPES + 2 * WORDS
+COLUMNS = 10
 # Columns of the features for the byte before a token and the words around it, and their values where there is nothing.
 BESIDE, NOTHING_BESIDE = [6, 7, 8], [94, SHAPES, SHAPES + WORDS]
 # Texts that the field is fitted on, a quarter of them for each pattern, and gradient steps.
@@ -320,7 +321,7 @@ def fit(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", train_r
     state = np.frombuffer(b"".join(r["state"] for r in rows), np.int8)
     joined = np.ones(len(state), bool)
     joined[np.cumsum([0, *(len(r["state"]) for r in rows)])[:-1]] = False
-    features = np.frombuffer(b"".join(r["features"] for r in rows), np.int16).reshape(len(state), -1)
+    features = np.frombuffer(b"".join(r["features"] for r in rows), np.int16).reshape(-1, COLUMNS)
     # Every lesson is taught again without what stands beside its tokens, so that their shape alone can tell a secret.
     alone = features.copy()
     alone[:, BESIDE] = NOTHING_BESIDE

@@ -93,6 +93,15 @@ def test_secrets_of_an_untaught_kind_are_found_whole(spark):
     assert found == {1: [("learned", broken)], 2: [("learned", key)], 3: []}
 
 
+def test_secret_scan_without_examples(spark):
+    # The password is made up.
+    model = secret_scan.fit(spark.createDataFrame([], SCHEMA))
+    docs = spark.createDataFrame([(1, "plain words, password=hunter22", None, None), (2, "", None, None), (3, None, None, None)], SCHEMA)
+    found = {r.doc_id: [(s.kind, s.start, s.end) for s in r.secrets] for r in secret_scan.find_secrets(docs, model).collect()}
+    assert found == {1: [("assign", 13, 30)], 2: [], 3: []}
+    assert secret_scan.find_secrets(docs.limit(0), model).count() == 0
+
+
 def test_tokens_that_cut_a_text_are_outside_on_the_best_path():
     draw = np.random.default_rng(8)
     cut = 0
