@@ -3,8 +3,10 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
-from isobar.plans import cleaning, climate, models, series, stats
+from isobar.operators import series as sr
+from isobar.plans import cleaning, climate, common, models, series, stats
 
 JOBS = [
     climate.daily_temperature, climate.monthly_climate_report, climate.cold_days, climate.histogram,
@@ -100,3 +102,36 @@ def test_partitioned_writes_are_rebalanced(spark, tmp_path):
     write_archive(df, out)
     back = read_archive(spark, out, df.schema)
     assert sorted((r.station, r.line_no, r.epoch) for r in back.collect()) == sorted(rows)
+
+
+def _hours(spark, n):
+    """Readings of three stations every two hours, each fifth without a temperature."""
+    i = F.col("id")
+    return spark.range(n).select(
+        F.lit("a/x.tab").alias("source_file"), i.alias("line_no"), (i % 3).alias("station_id"), (F.floor(i / 3) * 7_200).alias("epoch"),
+        F.when(i % 5 != 0, i.cast("double")).alias("temp"),
+    )
+
+
+def _most_rows_in_a_task(df):
+    return df.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
+def test_fills_sort_a_bounded_number_of_rows_in_a_task(spark, monkeypatch):
+    rows = _hours(spark, 6_000)
+    usual = sr.fill_linear(sr.with_positions(rows), ["temp"])
+    monkeypatch.setattr(sr, "ROWS_PER_TASK", 100)
+    tasks = sr.tasks_for(rows)
+    assert tasks == 60
+    filled = sr.fill_linear(sr.with_positions(rows, tasks=tasks), ["temp"], tasks=tasks)
+    assert _most_rows_in_a_task(filled) <= 300
+    assert sorted(filled.select(*usual.columns).collect()) == sorted(usual.collect())
+
+
+def test_readings_are_deduplicated_in_tasks_of_bounded_size(spark, monkeypatch, tmp_path):
+    once = _hours(spark, 6_000)
+    once.unionByName(once.withColumn("source_file", F.lit("b/x.tab"))).write.parquet(str(tmp_path / "observations.parquet"))
+    monkeypatch.setattr(sr, "ROWS_PER_TASK", 200)
+    found = common.readings(spark, str(tmp_path))
+    assert _most_rows_in_a_task(found) <= 300
+    assert sorted(found.select("station_id", "epoch", "source_file").collect()) == sorted(once.select("station_id", "epoch", "source_file").collect())
