@@ -30,6 +30,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from isobar.operators import series as sr
 from isobar.operators.joins import bounded_broadcast
+from isobar.session import materialize
 
 KEYS = ("station_id",)
 # Rounds over all seasons, and steps inside one STL run.
@@ -41,13 +42,14 @@ BLOCK_ROWS = 1 << 20
 def regular_series(readings: DataFrame, value: str = "temp", step: int = 1_800, keys: Sequence[str] = KEYS) -> DataFrame:
     """Grid points a + k*step valued by time interpolation of the readings."""
     keys = list(keys)
-    grid = sr.time_grid(readings.select(*keys, "epoch"), step, keys)
+    grid = sr.time_grid(readings.select(*keys, "epoch"), step, keys, tasks=sr.tasks_for(readings))
     extra = grid.where(~F.col("observed")).select(*keys, "epoch", F.lit(None).cast("double").alias(value), F.lit(True).alias("_on"))
     starts = bounded_broadcast(sr.series_starts(readings, keys).select(*keys, "first_epoch"))
     obs = readings.join(starts, keys).select(
         *keys, "epoch", value, (((F.col("epoch") - F.col("first_epoch")) % step) == 0).alias("_on")
     )
-    filled = sr.fill_linear(obs.unionByName(extra), [value], keys, axis="epoch")
+    rows = materialize(obs.unionByName(extra))
+    filled = sr.fill_linear(rows, [value], keys, axis="epoch", tasks=sr.tasks_for(rows))
     return filled.where("_on").select(*keys, "epoch", value)
 
 
@@ -169,7 +171,8 @@ def decompose(regular: DataFrame, periods: Sequence[int] = (48, 672), value: str
     """
     keys, periods = list(keys), sorted(periods)
     borrowed = reach(periods)
-    rows = sr.with_positions(regular.where(F.col(value).isNotNull()), keys).select(*keys, "epoch", "position", "n", F.col(value).cast("double").alias("value"))
+    known = materialize(regular.where(F.col(value).isNotNull()))
+    rows = sr.with_positions(known, keys, tasks=sr.tasks_for(known)).select(*keys, "epoch", "position", "n", F.col(value).cast("double").alias("value"))
     spot = F.col("position") - 1
     nearest = [F.floor(x / block_rows) for x in (F.greatest(spot - borrowed, F.lit(0)), F.least(spot + borrowed, F.col("n") - 1))]
     rows = rows.withColumn("_block", F.explode(F.sequence(*nearest)))
