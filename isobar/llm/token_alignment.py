@@ -200,6 +200,21 @@ def count_links(aligned: DataFrame) -> DataFrame:
     return counts.select("*", b).join(most, "b").select("pair", "n", (F.col("n") == F.col("most")).alias("best"))
 
 
+def link_sums(links: pa.ListArray, pair: np.ndarray, n: np.ndarray, best: np.ndarray, rows: int = 256) -> np.ndarray:
+    """For each text, how many of its links are ``best``, and the sum of their ``n``; ``pair`` is sorted.
+
+    The texts are taken ``rows`` at a time, as a batch can hold millions of links.
+    """
+    sums = np.zeros((2, len(links)), np.int64)
+    for first in range(0, len(links), rows):
+        part = links.slice(first, rows)
+        at = np.searchsorted(pair, part.flatten().to_numpy())
+        cut = part.offsets.to_numpy() - part.offsets[0].as_py()
+        for total, x in zip(sums, (best, n)):
+            total[first : first + rows] = np.diff(np.concatenate([[0], np.cumsum(x[at], dtype=np.int64)])[cut])
+    return sums
+
+
 def score_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
     """``aligned`` with ``n_best`` and ``count_sum``: its links whose pair is the most frequent for their ``b``, and the sum of their counts."""
     found = counts.orderBy("pair").toArrow()
@@ -207,11 +222,8 @@ def score_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
 
     @F.arrow_udf("struct<n_best: long, count_sum: long>")
     def add(links: pa.Array) -> pa.Array:
-        pair, n, best = shared.value
-        at = np.searchsorted(pair, links.flatten().to_numpy())
-        cut = links.offsets.to_numpy() - links.offsets[0].as_py()
-        sums = [np.diff(np.concatenate([[0], np.cumsum(x[at], dtype=np.int64)])[cut]) for x in (best, n)]
-        return pa.StructArray.from_arrays(list(map(pa.array, sums)), ["n_best", "count_sum"])
+        n_best, count_sum = link_sums(links, *shared.value)
+        return pa.StructArray.from_arrays([pa.array(n_best), pa.array(count_sum)], ["n_best", "count_sum"])
 
     return aligned.withColumn("_sums", add("links")).select("*", "_sums.*").drop("_sums")
 

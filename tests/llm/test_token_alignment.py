@@ -1,13 +1,15 @@
 """Token groups of two tokenizers against a plain comparison of all token ends."""
 
 import os
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 
 from isobar.llm.token_alignment import (
-    Alignment, _patient, align, align_tokens, byte_tokens, common_ends, count_links, describe_alignments, groups_text, links, load, score_links,
+    Alignment, _patient, align, align_tokens, byte_tokens, common_ends, count_links, describe_alignments, groups_text, link_sums, links, load, score_links,
 )
 
 FILES = [os.path.join(os.environ["TOKENIZER_DIR"], f) for f in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
@@ -60,3 +62,20 @@ def test_very_long_runs_of_one_character():
 def test_text_of_groups():
     assert groups_text(Alignment(*map(np.array, ([1, 20, 0], [4, 5, 60_000], [2, 3], [1, 3])))) == b"1,20|4;0|5,60000"
     assert groups_text(Alignment(*map(np.array, ([70_000], [4], [1], [1])))) == b"70000|4"
+
+
+def test_link_sums_copy_few_links_at_a_time():
+    rng = np.random.default_rng(5)
+    pair, n = np.arange(50) * 3, rng.integers(1, 9, 50)
+    best = n > 5
+    sizes = rng.integers(0, 900, 4_000)
+    flat = rng.choice(pair, sizes.sum())
+    links = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32), flat)
+    tracemalloc.start()
+    found = link_sums(links[7:], pair, n, best)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < flat.nbytes
+    parts = np.split(flat // 3, np.cumsum(sizes)[:-1])[7:]
+    assert found.tolist() == [[int(x[p].sum()) for p in parts] for x in (best, n)]
+    assert link_sums(links[:0], pair, n, best).shape == (2, 0)
