@@ -206,3 +206,15 @@ def test_daily_summary_emits_closed_days_once(spark):
     r = rows[0]
     assert (r.date, r.n_temp, r.temp_min, r.temp_max, r.rain_1h_total) == (dt.date(2021, 1, 1), 24, 0.0, 23.0, 12.0)
     assert abs(r.temp_mean - 11.5) < 1e-12
+
+
+def test_lines_are_numbered_without_a_shuffle_of_the_text(spark, tmp_path):
+    (tmp_path / "x.tab").write_text(HEADER_LINE + "\n" + "0\n" * 3)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = read_observation_tsv(spark, str(tmp_path))
+        assert df.count() == 3
+        assert "SortMergeJoin" not in df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
