@@ -135,3 +135,13 @@ def test_readings_are_deduplicated_in_tasks_of_bounded_size(spark, monkeypatch,
     found = common.readings(spark, str(tmp_path))
     assert _most_rows_in_a_task(found) <= 300
     assert sorted(found.select("station_id", "epoch", "source_file").collect()) == sorted(once.select("station_id", "epoch", "source_file").collect())
+
+
+def test_merged_and_cleaned_rows_are_shuffled_once(spark, small_root):
+    from isobar.sources import archive, payloads
+
+    obs = spark.read.parquet(f"{small_root}/observations.parquet")
+    feed = payloads.feed_rows(spark.createDataFrame([], payloads.LANDED_SCHEMA))
+    for rows in (archive.clean_file_rows(obs), archive.merge_feed(obs, feed, by_range=True)):
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange rangepartitioning") == plan.count("Exchange ") == 1
