@@ -4,6 +4,7 @@ import datetime as dt
 import os
 import tempfile
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from isobar.operators.zones import station_lookup
@@ -218,3 +219,26 @@ def test_lines_are_numbered_without_a_shuffle_of_the_text(spark, tmp_path):
         assert "SortMergeJoin" not in df._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_a_day_takes_few_state_calls_whatever_its_readings():
+    calls = []
+
+    class State:
+        def __init__(self):
+            self.rows = []
+
+        def __getattr__(self, name):
+            calls.append(name)
+            return {"exists": lambda: bool(self.rows), "get": lambda: self.rows[0], "update": lambda v: self.rows.__setitem__(slice(None), [v]), "appendValue": self.rows.append}[name]
+
+    day = feed.DaySummary()
+    day.totals, day.seen, day.handle = State(), State(), type("Handle", (), {"registerTimer": lambda self, at: None})()
+    day.seen.__dict__["get"] = lambda: iter(day.seen.rows)
+    clock = type("Clock", (), {"getCurrentWatermarkInMs": lambda self: 0})()
+    t = dt.datetime(2021, 1, 1)
+    # Made-up readings, one each half hour; the second batch repeats the first.
+    rows = pd.DataFrame([(1800 * i, 1.0, 0.5, t, 86_400) for i in range(48)], columns=["epoch", "temp", "rain_1h_mm", "received_at", "day_end"])
+    for _ in range(2):
+        assert list(day.handleInputRows((1, t), iter([rows]), clock)) == []
+    assert day.totals.rows == [(48, 48.0, 1.0, 1.0, 24.0)] and len(calls) <= 6
