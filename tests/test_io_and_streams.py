@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import pathlib
 import tempfile
 
 import pandas as pd
@@ -148,6 +149,20 @@ def test_ingest_stream_equals_batch_and_restart_does_not_repeat(spark):
     assert spark.read.parquet(args[2]).count() == 1
 
 
+def test_a_batch_adds_one_file_to_a_folder_and_parses_a_body_once(spark):
+    base = tempfile.mkdtemp(prefix="isobar-test-")
+    landing, t = os.path.join(base, "landing"), dt.datetime(2021, 1, 1)
+    _land(spark, landing, [[(f"f{k}", i, t, _body(i, "AB"[i], 1000 + k, 1.0)) for i in range(2)] for k in range(4)])
+    out = os.path.join(base, "a")
+    feed.ingest_feed(spark, landing, out, os.path.join(base, "q"), os.path.join(base, "ck"), files_per_batch=4)
+    assert spark.read.parquet(out).count() == 8
+    assert sorted(len(list(d.glob("*.parquet"))) for d in pathlib.Path(out).glob("station=*/utc_year=*")) == [1, 1]
+    landed = spark.read.parquet(landing)
+    for df in (payloads.archive_rows(landed), payloads.quarantine(landed)):
+        # One for the fields and one for what follows the object.
+        assert df._jdf.queryExecution().executedPlan().toString().count("from_json(") == 2
+
+
 def test_stream_dedup_counts_a_repeat_once(spark):
     base = tempfile.mkdtemp(prefix="isobar-test-")
     landing = os.path.join(base, "landing")
