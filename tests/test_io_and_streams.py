@@ -188,6 +188,24 @@ def test_stream_dedup_keeps_the_copy_received_first(spark):
     assert found == {10_000 + 60 * i: at(1 if i == 1 else 2) for i in range(6)} and spark.read.parquet(out).count() == 6
 
 
+def test_stream_dedup_costs_the_same_tasks_and_states_for_any_number_of_stations(spark):
+    base = tempfile.mkdtemp(prefix="isobar-test-")
+    landing, t = os.path.join(base, "landing"), dt.datetime(2021, 1, 1)
+    # Made-up stations; the second file repeats the readings of the first.
+    _land(spark, landing, [[(f, i, t, _body(i, f"S{i}", 10_000, 1.0)) for i in range(600)] for f in "fg"])
+    out, before = os.path.join(base, "out"), spark.conf.get(feed.SHUFFLE_TASKS)
+    most = 2 * spark.sparkContext.defaultParallelism
+    spark.conf.set(feed.SHUFFLE_TASKS, most + 5)
+    try:
+        feed.dedup_feed(spark, landing, out, os.path.join(base, "ck"), files_per_batch=1)
+        assert spark.conf.get(feed.SHUFFLE_TASKS) == str(most + 5)
+    finally:
+        spark.conf.set(feed.SHUFFLE_TASKS, before)
+    assert sorted(r.station_id for r in spark.read.parquet(out).collect()) == list(range(600))
+    state = feed.run_until_done.last_progress[0]["stateOperators"][0]
+    assert state["numShufflePartitions"] == most and state["numRowsTotal"] <= feed.GROUPS
+
+
 def test_daily_summary_goes_on_after_a_restart(spark):
     base = tempfile.mkdtemp(prefix="isobar-test-")
     landing, out = os.path.join(base, "landing"), os.path.join(base, "out")
