@@ -4,7 +4,8 @@ Two tokenizers cut the same text at different places. Where both cut, a group of
 Most groups are one token against one, and then the index shift between the two lists of token
 ends stays as it is. So the lists are compared at the current shift in stretches of doubling
 length, which jumps over such runs. Where they differ, single steps find the next common end,
-and the shift is updated.
+and the shift is updated. Each tokenizer encodes many texts before the other one does, as it
+is faster while its tables stay in the processor's cache.
 
 The texts are those that both tokenizers give back unchanged, with the one space that the piece
 tokenizer puts in front. Special tokens have no meaning inside a text.
@@ -21,7 +22,6 @@ import os
 import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -51,8 +51,8 @@ class Tokenizers(NamedTuple):
     b: sentencepiece.SentencePieceProcessor
     a_bytes: list[bytes]
     b_bytes: list[bytes]
-    a_size: list[int]
-    b_size: list[int]
+    a_size: np.ndarray
+    b_size: np.ndarray
     a_file: bytes
 
 
@@ -80,7 +80,7 @@ def load(byte_bpe: bytes, pieces: bytes) -> Tokenizers:
         a_bytes[i] = token
     b = sentencepiece.SentencePieceProcessor(model_proto=pieces)
     b_bytes = [bytes([int(p[3:5], 16)]) if b.is_byte(i) else p.replace(SPACE_MARK, " ").encode() for i, p in enumerate(map(b.id_to_piece, range(len(b))))]
-    return Tokenizers(tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}), b, a_bytes, b_bytes, list(map(len, a_bytes)), list(map(len, b_bytes)), byte_bpe)
+    return Tokenizers(tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}), b, a_bytes, b_bytes, *(np.array(list(map(len, x))) for x in (a_bytes, b_bytes)), byte_bpe)
 
 
 @lru_cache(maxsize=2)
@@ -97,41 +97,66 @@ def byte_tokens(text: str, both: Tokenizers) -> list[int]:
     return both.a.encode_ordinary(text)
 
 
-def common_ends(a: list[int], b: list[int]) -> tuple[list[int], list[int]]:
-    """Where two rising lists with the same last value hold equal values: the positions after them in each list."""
+def equal_runs(a: np.ndarray, b: np.ndarray) -> tuple[list[int], list[int], list[int]]:
+    """Stretches in which two rising arrays with the same last value are equal: where each begins in ``a`` and in ``b``, and its length."""
     end = len(a)
-    a, b = [*a, -1], [*b, -2]  # the lists differ behind their ends, which stops every run there
-    a_ends, b_ends = [], []
+    # The arrays differ behind their ends, which stops every run there.
+    a_data, b_data = np.append(a, -1).astype("<i4").tobytes(), np.append(b, -2).astype("<i4").tobytes()
+    a, b = memoryview(a_data).cast("i"), memoryview(b_data).cast("i")
+    number = int.from_bytes
+    a_starts, b_starts, sizes = [], [], []
     i = j = 0
     while i < end:
         if a[i] == b[j]:
-            shift, to, step = j - i, i + 1, 4
-            while a[to : to + step] == b[to + shift : to + shift + step]:
-                to, step = to + step, 2 * step
-            while step > 8:  # halve the stretch that differs
-                step //= 2
-                if a[to : to + step] == b[to + shift : to + shift + step]:
-                    to += step
-            while a[to] == b[to + shift]:
-                to += 1
-            a_ends += range(i + 1, to + 1)
-            b_ends += range(j + 1, to + shift + 1)
-            i, j = to, to + shift
+            at, to, step = 4 * i, 4 * j, 64
+            while not (differ := number(a_data[at : at + step], "little") ^ number(b_data[to : to + step], "little")):
+                at, to, step = at + step, to + step, 2 * step
+            # The lowest bit that differs lies in the first value that does.
+            size = at // 4 - i + ((differ & -differ).bit_length() - 1) // 32
+            a_starts.append(i)
+            b_starts.append(j)
+            sizes.append(size)
+            i, j = i + size, j + size
         elif a[i] < b[j]:
             i += 1
         else:
             j += 1
-    return a_ends, b_ends
+    return a_starts, b_starts, sizes
 
 
-def align(text: str, both: Tokenizers) -> Alignment:
-    """The tokens of both tokenizers, and how many tokens of each come before the end of each group."""
+def shared_ends(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where two rising arrays with the same last value hold equal values: the positions after them in each array."""
+    a_starts, b_starts, sizes = (np.array(x, np.int64) for x in equal_runs(a, b))
+    before = np.cumsum(sizes) - sizes
+    count = np.arange(1, sizes.sum() + 1)
+    return count + np.repeat(a_starts - before, sizes), count + np.repeat(b_starts - before, sizes)
+
+
+def common_ends(a: list[int], b: list[int]) -> tuple[list[int], list[int]]:
+    """``shared_ends`` of lists."""
+    a_ends, b_ends = shared_ends(np.array(a), np.array(b))
+    return a_ends.tolist(), b_ends.tolist()
+
+
+def piece_tokens(text: str, both: Tokenizers) -> list[int]:
+    """Ids of the piece tokenizer; none if it changes the text."""
+    ids = both.b.encode(text)
+    return ids if b"".join(map(both.b_bytes.__getitem__, ids)) == (" " + text).encode() else []
+
+
+def align_texts(texts: list[str], both: Tokenizers) -> Iterator[Alignment]:
+    """For each text the tokens of both tokenizers, and how many tokens of each come before the end of each group."""
     # The byte tokenizer gives back any text; the piece tokenizer may change it.
-    a, b = (byte_tokens(" " + text, both), both.b.encode(text)) if text else ([], [])
-    if b"".join(map(both.b_bytes.__getitem__, b)) != (" " + text).encode():
-        a, b = [], []
-    ends = [list(accumulate(map(size.__getitem__, ids))) for size, ids in ((both.a_size, a), (both.b_size, b))]
-    return Alignment(*(np.array(x, np.int32) for x in (a, b, *common_ends(*ends))))
+    b_ids = [np.array(piece_tokens(t, both) if t else [], np.int32) for t in texts]
+    a_ids = [np.array(byte_tokens(" " + t, both) if len(b) else [], np.int32) for t, b in zip(texts, b_ids)]
+    for a, b in zip(a_ids, b_ids):
+        ends = shared_ends(np.cumsum(both.a_size[a]), np.cumsum(both.b_size[b]))
+        yield Alignment(a, b, *(x.astype(np.int32) for x in ends))
+
+
+def align(text: str, both: Tokenizers) -> Alignment:
+    """The alignment of one text."""
+    return next(align_texts([text], both))
 
 
 def describe_alignments(docs: DataFrame, byte_bpe: str, pieces: str, describe: Callable[[Alignment], tuple], schema: str, text_col: str = "text") -> DataFrame:
@@ -153,7 +178,7 @@ def describe_alignments(docs: DataFrame, byte_bpe: str, pieces: str, describe: C
         for batch in batches:
             for run in runs(batch.column(0)):  # pieces of about two million bytes, which keeps their tokens few
                 texts = [run.data[i:j].tobytes().decode() for i, j in zip(run.offsets, run.offsets[1:])]
-                found = zip(*(describe(align(t, both)) for t in texts), strict=True)
+                found = zip(*map(describe, align_texts(texts, both)), strict=True)
                 columns = [pa.array(c, t.type) for c, t in zip(found, types, strict=True)]
                 yield pa.RecordBatch.from_arrays(batch.slice(run.first, len(texts)).columns[1:] + columns, [*kept, *types.names])
 
@@ -167,20 +192,22 @@ def align_tokens(docs: DataFrame, byte_bpe: str, pieces: str, text_col: str = "t
 
 @lru_cache(maxsize=1)
 def _digits(ids: int) -> np.ndarray:
-    """The decimal digits of all numbers below ``ids`` as characters, with zero bytes behind."""
-    return np.arange(ids).astype("S").view(np.uint8).reshape(ids, -1)
+    """All numbers below ``ids`` as eight characters: their decimal digits with zero bytes behind."""
+    return np.arange(ids).astype("S8").view(np.uint64)
 
 
 def groups_text(found: Alignment) -> bytes:
-    """Groups as text: ids joined by commas, both sides by ``|``, and groups by ``;``."""
+    """Groups as text: ids joined by commas, both sides by ``|``, and groups by ``;``. Ids have up to seven digits."""
     a_size, b_size = (np.diff(ends, prepend=0) for ends in (found.a_ends, found.b_ends))
     a_at = np.arange(len(found.a_ids)) + np.repeat(found.b_ends - b_size, a_size)
     b_at = np.arange(len(found.b_ids)) + np.repeat(found.a_ends, b_size)
-    ids, mark = np.empty(len(a_at) + len(b_at), np.int64), np.full(len(a_at) + len(b_at), ord(","), np.uint8)
-    ids[a_at], ids[b_at] = found.a_ids, found.b_ids
+    text = np.empty(len(a_at) + len(b_at), np.uint64)
+    for at, ids in ((a_at, found.a_ids), (b_at, found.b_ids)):
+        text[at] = _digits(1 << 16)[ids] if ids.max(initial=0) < 1 << 16 else ids.astype("S8").view(np.uint64)
+    mark = text.view(np.uint8)[7::8]  # the last character of each id
+    mark[:] = ord(",")
     mark[a_at[found.a_ends - 1]], mark[b_at[found.b_ends - 1]] = ord("|"), ord(";")
-    text = np.column_stack([_digits(1 << 16)[ids] if ids.max(initial=0) < 1 << 16 else ids.astype("S").view(np.uint8).reshape(len(ids), -1), mark])
-    return text[text > 0][:-1].tobytes()
+    return text.tobytes().translate(None, b"\0")[:-1]
 
 
 def links(found: Alignment) -> np.ndarray:

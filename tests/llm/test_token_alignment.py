@@ -59,6 +59,18 @@ def test_very_long_runs_of_one_character():
         assert byte_tokens(text, both) == _patient(both.a_file).encode(text, add_special_tokens=False).ids
 
 
+def test_token_ends_are_kept_in_arrays():
+    both = load(*(open(f, "rb").read() for f in FILES))
+    text = "Some wonderful words, 1234 of them. " * 10_000  # made up for the test
+    align(text[:100], both)
+    tracemalloc.start()
+    found = align(text, both)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    # Lists of ends, with an object for each number, took 274 bytes a token; arrays take 170.
+    assert most < 220 * len(found.a_ids)
+
+
 def test_text_of_groups():
     assert groups_text(Alignment(*map(np.array, ([1, 20, 0], [4, 5, 60_000], [2, 3], [1, 3])))) == b"1,20|4;0|5,60000"
     assert groups_text(Alignment(*map(np.array, ([70_000], [4], [1], [1])))) == b"70000|4"
