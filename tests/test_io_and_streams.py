@@ -124,6 +124,22 @@ def test_merging_again_adds_only_new_readings(spark, small_root, tmp_path):
     assert {f: m for f, m in files().items() if f in before} == before
 
 
+def test_merging_parses_a_body_once(spark, small_root, tmp_path, monkeypatch):
+    t = dt.datetime(2021, 1, 1)
+    # Made-up lines: a reading twice, one that names no station, one without an instant, and text that is no single object.
+    bodies = [_body(-1, "A", 100, 1.0), _body(-1, "A", 100, 1.0), _body(-1, None, 200, None), _body(None, "A", 100, 1.0), _body(-1, "A", None, 1.0), "{", "", "{} {}", None]
+    landed = spark.createDataFrame([("f", i, t, b) for i, b in enumerate(bodies)], payloads.LANDED_SCHEMA)
+    landed.write.parquet(str(tmp_path / "payloads.parquet"))
+    spark.read.parquet(f"{small_root}/observations.parquet").limit(9).write.parquet(str(tmp_path / "observations.parquet"))
+    parsed, parse = [], payloads.parse_body
+    monkeypatch.setattr(payloads, "parse_body", lambda body: parsed.append(1) or parse(body))
+    rows = merge_feed_into_archive(spark, str(tmp_path), str(tmp_path / "out"))
+    assert len(parsed) == 1
+    assert sorted((r.epoch, r.station, r.temp) for r in rows.where("origin = 'feed'").collect()) == [(100, "A", 1.0), (200, None, None)]
+    left = spark.read.parquet(str(tmp_path / "out/quarantine")).orderBy("line_no").collect()
+    assert [(r.line_no, r.body) for r in left] == [*enumerate(bodies)][3:]
+
+
 def test_refreshing_a_report_again_changes_no_figure(spark, small_root, tmp_path):
     out = tmp_path / "report"
     report = lambda: sorted(map(tuple, refresh_climate_report(spark, small_root, str(out)).collect()))
