fill_outages_climatology: convert times once and keep rows in place while filling

Symptom: The fill read and shuffled the same readings again for positions and for neighbouring values, and converted each reading's time to local time several times.
Evidence: Over 4.1 million rows, null checks pushed ahead of the join to the hourly means repeated the time conversion three times, a local date was computed and not used, and the last step shuffled all rows four times. In all: 1337 CPU seconds a GB, 47.7 million rows read, 629 MB shuffled.
Fix: Calendar fields can't be null in that join, the unused date is gone, the fill goes on with rows where their positions were made, the table of known values needs no sort, and gaps and first readings come from one stored table. The other fills share these steps.
Effect: at 1 GB of input CPU 1833 -> 1338 s, shuffle 7.41 -> 5.26 GB, spill 0.00 -> 0.00 GB, read 3.02 -> 2.80 GB, longest task 32 -> 14 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 9366 -> 6354 s, shuffle 47.32 -> 34.41 GB, spill 0.48 -> 0.53 GB, read 18.02 -> 16.68 GB, longest task 61 -> 25 s, peak JVM execution memory of a task 840 -> 872 MB; with hot keys, at 1 GB of input CPU 1907 -> 1289 s, shuffle 7.41 -> 5.26 GB, spill 0.00 -> 0.00 GB, read 3.02 -> 2.80 GB, longest task 35 -> 13 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -22,6 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from isobar.operators.joins import small_table
+
 DAY = 86_400
 POSITION_BLOCK = 8_192
 KEYS = ("station_id",)
@@ -53,13 +55,16 @@ def time_block(epoch="epoch", seconds: int = DAY) -> Column:
 
 
 def with_positions(
-    df: DataFrame, keys: Sequence[str] = KEYS, order: str = "epoch", block_seconds: int = DAY, tasks: int | None = None
+    df: DataFrame, keys: Sequence[str] = KEYS, order: str = "epoch", block_seconds: int = DAY, tasks: int | None = None,
+    keep_block: bool = False,
 ) -> DataFrame:
     """Add ``position`` (1-based, by ``order``) and ``n`` (series length).
 
     ``order`` must be unique within ``keys``. Counts per (keys, day block)
     are summed over earlier blocks in the small block table; each row then
     adds its rank inside its block. ``tasks`` comes from ``tasks_for``.
+    With ``keep_block`` the block stays as ``_blk``, so that ``fill_linear`` can go on
+    with the rows where they lie.
     """
     keys = list(keys)
     b = dealt(df.withColumn("_blk", time_block(order, block_seconds)), tasks, *keys, "_blk")
@@ -72,11 +77,14 @@ def with_positions(
         F.sum("_cnt").over(Window.partitionBy(*keys)).alias("n"),
     )
     inside = Window.partitionBy(*keys, "_blk").orderBy(order)
-    return (
-        b.join(offsets, [*keys, "_blk"])
-        .withColumn("position", (F.col("_off") + F.row_number().over(inside)).cast("long"))
-        .drop("_off", "_blk")
+    # Ranked before the join, which can use the order of the rows.
+    placed = (
+        b.withColumn("_rank", F.row_number().over(inside))
+        .join(offsets, [*keys, "_blk"])
+        .withColumn("position", (F.col("_off") + F.col("_rank")).cast("long"))
+        .drop("_off", "_rank")
     )
+    return placed if keep_block else placed.drop("_blk")
 
 
 def halo_blocks(
@@ -176,17 +184,24 @@ def fill_linear(
     ``last(ignorenulls)`` windows (both directions scan forward, which is
     linear), and across blocks through the per-block first/last known
     values carried along the small block table. ``tasks`` comes from ``tasks_for``.
+    Rows that ``with_positions`` left with their block are not dealt again.
     """
     keys = list(keys)
-    b = dealt(df.withColumn("_blk", time_block(order, block_seconds)), tasks, *keys, "_blk")
+    b = df if "_blk" in df.columns else dealt(df.withColumn("_blk", time_block(order, block_seconds)), tasks, *keys, "_blk")
     b = b.withColumns({c: F.when(F.isnan(c), F.lit(None).cast("double")).otherwise(F.col(c)) for c in cols})
 
     def known(c):
         return F.when(F.col(c).isNotNull(), F.struct(F.col(axis).alias("a"), F.col(c).alias("v")))
 
+    def edge(pick, c):
+        # Picked one by one, since Spark sorts all rows for an aggregate that holds structs.
+        at = F.when(F.col(c).isNotNull(), F.col(order))
+        a, v = pick(axis, at), pick(c, at)
+        return F.when(v.isNotNull(), F.struct(a.alias("a"), v.alias("v")))
+
     summary = b.groupBy(*keys, "_blk").agg(
-        *[F.max_by(known(c), F.when(F.col(c).isNotNull(), F.col(order))).alias(f"_last_{c}") for c in cols],
-        *[F.min_by(known(c), F.when(F.col(c).isNotNull(), F.col(order))).alias(f"_first_{c}") for c in cols],
+        *[edge(F.max_by, c).alias(f"_last_{c}") for c in cols],
+        *[edge(F.min_by, c).alias(f"_first_{c}") for c in cols],
     )
     up = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     down = Window.partitionBy(*keys).orderBy(F.desc("_blk")).rowsBetween(Window.unboundedPreceding, -1)
@@ -196,16 +211,14 @@ def fill_linear(
         *[F.last(f"_last_{c}", ignorenulls=True).over(up).alias(f"_in_{c}") for c in cols],
         *[F.last(f"_first_{c}", ignorenulls=True).over(down).alias(f"_out_{c}") for c in cols],
     )
-    j = b.join(carry, [*keys, "_blk"], "left")
     fwd = Window.partitionBy(*keys, "_blk").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     bwd = Window.partitionBy(*keys, "_blk").orderBy(F.desc(order)).rowsBetween(Window.unboundedPreceding, 0)
-    exprs = {}
-    for c in cols:
-        left = F.coalesce(F.last(known(c), ignorenulls=True).over(fwd), F.col(f"_in_{c}"))
-        right = F.coalesce(F.last(known(c), ignorenulls=True).over(bwd), F.col(f"_out_{c}"))
-        exprs[f"_L_{c}"] = left
-        exprs[f"_R_{c}"] = right
-    j = j.withColumns(exprs)
+    inside = {f"_L_{c}": F.last(known(c), ignorenulls=True).over(fwd) for c in cols}
+    inside |= {f"_R_{c}": F.last(known(c), ignorenulls=True).over(bwd) for c in cols}
+    j = b.withColumns(inside).join(carry, [*keys, "_blk"], "left")
+    j = j.withColumns(
+        {f"_L_{c}": F.coalesce(f"_L_{c}", f"_in_{c}") for c in cols} | {f"_R_{c}": F.coalesce(f"_R_{c}", f"_out_{c}") for c in cols}
+    )
     out = {}
     for c in cols:
         L, R = F.col(f"_L_{c}"), F.col(f"_R_{c}")
@@ -229,15 +242,18 @@ def block_extents(df: DataFrame, keys: Sequence[str] = KEYS, order: str = "epoch
     )
 
 
-def find_gaps(df: DataFrame, min_gap: int = DAY, keys: Sequence[str] = KEYS, order: str = "epoch") -> DataFrame:
+def find_gaps(
+    df: DataFrame, min_gap: int = DAY, keys: Sequence[str] = KEYS, order: str = "epoch", extents: DataFrame | None = None
+) -> DataFrame:
     """Consecutive readings more than ``min_gap`` seconds apart.
 
     Gaps that cross a day edge are found on the block table alone (the
     previous block's last reading against this block's first). Gaps inside
     a block need a window only when ``min_gap`` is shorter than a day.
+    ``extents`` is the block table, where the caller has it already.
     """
     keys = list(keys)
-    ext = block_extents(df, keys, order)
+    ext = block_extents(df, keys, order) if extents is None else extents
     prev = F.lag("_hi").over(Window.partitionBy(*keys).orderBy("_blk"))
     across = ext.select(*keys, prev.alias("gap_start"), F.col("_lo").alias("gap_end"))
     gaps = across.where(F.col("gap_start").isNotNull())
@@ -261,9 +277,12 @@ def missing_slots(
     The grid is anchored at the station's first reading ``a``: slots are
     a + k*step with gap_start < slot < gap_end. Slots are generated from the
     gap rows directly, one ``sequence`` per gap; no range join is needed.
+    Gaps and first readings both come from the block table, which is stored once.
     """
     keys = list(keys)
-    gaps = find_gaps(df, min_gap, keys, order).join(series_starts(df, keys, order).select(*keys, "first_epoch"), keys)
+    extents = small_table(block_extents(df, keys, order))
+    starts = series_starts(extents, keys, "_lo").select(*keys, "first_epoch")
+    gaps = find_gaps(df, min_gap, keys, order, extents).join(starts, keys)
     a, p, t = F.col("first_epoch"), F.col("gap_start"), F.col("gap_end")
     first = a + (F.floor((p - a) / F.lit(step)) + 1) * F.lit(step)
     last = a + (F.ceil((t - a) / F.lit(step)) - 1) * F.lit(step)

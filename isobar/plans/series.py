@@ -96,7 +96,7 @@ def _filled_by_row(rows: DataFrame, cols=TEMPS) -> DataFrame:
     """``rows``, stored first, with gaps in ``cols`` filled linearly by row position."""
     rows = materialize(rows)
     tasks = sr.tasks_for(rows)
-    return sr.fill_linear(sr.with_positions(rows, tasks=tasks), cols, tasks=tasks)
+    return sr.fill_linear(sr.with_positions(rows, tasks=tasks, keep_block=True), cols, tasks=tasks)
 
 
 def interpolate_linear(spark: SparkSession, root: str) -> DataFrame:
@@ -162,7 +162,9 @@ def _climatology_fill(spark, root, step=1_800, min_gap=sr.DAY) -> DataFrame:
     """
     local = _local_with_slots(spark, root, step, min_gap)
     observed = local.where(F.col("fill_source") == "observed")
-    donors = cl.hourly_climatology(observed).select(
+    # Fields that may be null would be checked before the join, each by converting every reading's time again.
+    hours = observed.withColumns({c: F.coalesce(c, F.lit(0)) for c in ("month", "day", "hour")})
+    donors = cl.hourly_climatology(hours).select(
         "station_id", "month", "day", "hour",
         F.col("temp_mean").alias("_d_mean"), F.col("temp_min").alias("_d_min"), F.col("temp_max").alias("_d_max"),
     )
@@ -177,7 +179,8 @@ def _climatology_fill(spark, root, step=1_800, min_gap=sr.DAY) -> DataFrame:
 
 def fill_outages_climatology(spark: SparkSession, root: str) -> DataFrame:
     """Outage slots valued from the same local month, day and hour in other years, then linear fill."""
-    return _filled_by_row(_climatology_fill(spark, root)).select("station_id", "epoch", "fill_source", *TEMPS)
+    rows = _climatology_fill(spark, root).select("station_id", "epoch", "fill_source", *TEMPS)
+    return _filled_by_row(rows).select(*rows.columns)
 
 
 def filled_daily_extremes(spark: SparkSession, root: str) -> DataFrame:

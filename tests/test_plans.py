@@ -145,3 +145,32 @@ def test_merged_and_cleaned_rows_are_shuffled_once(spark, small_root):
     for rows in (archive.clean_file_rows(obs), archive.merge_feed(obs, feed, by_range=True)):
         plan = rows._jdf.queryExecution().executedPlan().toString()
         assert plan.count("Exchange rangepartitioning") == plan.count("Exchange ") == 1
+
+
+def test_a_fill_by_row_goes_on_where_the_positions_were_made(spark):
+    # Made-up readings with unknown stations, NaN and a long run without values; the flag is only passed on.
+    i, temp = F.col("epoch") / 7_200, F.col("temp")
+    rows = _hours(spark, 3_000).select(
+        F.when(F.col("line_no") % 11 != 0, F.col("station_id")).alias("station_id"), "epoch", (i % 2 == 0).alias("flag"),
+        F.when(i.between(100, 300), None).when(i % 7 == 0, float("nan")).otherwise(temp).alias("temp"),
+    )
+    usual = sr.fill_linear(sr.with_positions(rows, tasks=9), ["temp"], tasks=9)
+    found = sr.fill_linear(sr.with_positions(rows, tasks=9, keep_block=True), ["temp"], tasks=9)
+    # Rows are dealt for the result, the block table and the counts of rows; and no aggregate sorts them.
+    assert _plan(found).count("REPARTITION_BY_NUM") <= 4 < _plan(usual).count("REPARTITION_BY_NUM")
+    assert "SortAggregate" not in _plan(found)
+    assert found.columns == usual.columns and found.count() == rows.where("station_id is not null").count()
+    assert sorted(map(str, found.collect())) == sorted(map(str, usual.collect()))
+
+
+def test_missing_slots_read_their_readings_once(spark, tmp_path):
+    _hours(spark, 600).where("line_no < 100 or line_no > 300").write.parquet(str(tmp_path / "rows"))
+    slots = sr.missing_slots(spark.read.parquet(str(tmp_path / "rows")))
+    # Gaps and starts are both taken from the stored block table.
+    assert not any(str(tmp_path) in f for f in slots.inputFiles()) and slots.count() > 0
+
+
+def test_the_climatology_fill_converts_a_time_once(spark, small_root):
+    rows = series._climatology_fill(spark, small_root).drop("date")
+    # Once for the readings that give the values and once for the slots that get them.
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("convert_timezone(") == 2
