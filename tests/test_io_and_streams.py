@@ -270,6 +270,19 @@ def test_lines_are_numbered_without_a_shuffle_of_the_text(spark, tmp_path):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
+def test_a_line_is_split_once_and_a_path_decoded_once_a_file(spark, tmp_path):
+    # Made-up lines: a station alone, an empty line, one with a field too many, and a file without readings.
+    (tmp_path / "a b+c.tab").write_text("\n".join([HEADER_LINE, "0\t A ", "", "0\tB" + "\t" * 25 + "more"]) + "\n")
+    (tmp_path / "none.tab").write_text(HEADER_LINE + "\n")
+    df = read_observation_tsv(spark, str(tmp_path))
+    assert [(r.source_file, r.line_no, r.station, r.temp) for r in df.orderBy("line_no").collect()] == [
+        ("a b+c.tab", 2, " A ", None), ("a b+c.tab", 3, None, None), ("a b+c.tab", 4, "B", None)]
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(line") == 1
+    # The path is decoded where the splits of the files are counted, below the join.
+    assert plan.index("UrlCodec.decode") > plan.index("Join Inner")
+
+
 def test_a_day_takes_few_state_calls_whatever_its_readings():
     calls = []
 
